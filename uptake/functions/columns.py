@@ -47,9 +47,12 @@ def tier_rank(uses, weeks, rules: TierRules = DEFAULT_RULES) -> Column:
 
 
 def tier_name(rank) -> Column:
-    """Tier label for a rank 1-4."""
-    labels = F.array(*[F.lit(t) for t in TIER_NAMES])
-    return F.element_at(labels, _col(rank).cast("int"))
+    """Tier label for a rank 1-4; NULL for a NULL rank."""
+    r = _col(rank)
+    expr = None
+    for i, t in enumerate(TIER_NAMES, start=1):
+        expr = F.when(r == i, F.lit(t)) if expr is None else expr.when(r == i, F.lit(t))
+    return expr
 
 
 def rank_of_tier(name) -> Column:
