@@ -39,41 +39,31 @@ def read_app_users(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 def parse_event_time(text) -> Column:
     """Typed time of a raw ``YYYY-MM-DD HH:MM:SS`` text, or NULL.
 
-    Leading and trailing spaces and tabs are ignored.  The calendar fields
-    are checked (no 30 February, no hour 25) by building the timestamp from
-    its parts, which needs no time zone.
+    Leading and trailing spaces and tabs are ignored.  The layout is checked
+    exactly first; the cast then rejects impossible calendar values (30
+    February, hour 25) and yields a timestamp without zone, so the session
+    time zone plays no part.
     """
     t = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(" \t"))
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(t, start, length).cast("int")
-
-    built = F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(8,6)")
-    )
-    return F.when(t.rlike(EVENT_TIME_PATTERN), built)
+    return F.when(t.rlike(EVENT_TIME_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def parse_signup_date(text) -> Column:
     """Typed date of a raw ``YYYY-MM-DD`` text (spaces trimmed), or NULL if it is not a real date."""
     t = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(" "))
-    built = F.try_make_timestamp_ntz(
-        F.substring(t, 1, 4).cast("int"), F.substring(t, 6, 2).cast("int"),
-        F.substring(t, 9, 2).cast("int"), F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"),
-    )
-    return F.when(t.rlike(SIGNUP_DATE_PATTERN), F.to_date(built))
+    return F.when(t.rlike(SIGNUP_DATE_PATTERN), t.try_cast("date"))
 
 
 def classify_events(raw: DataFrame) -> DataFrame:
     """Raw rows plus ``parsed_time`` (typed time or NULL) and ``reason`` (NULL when valid)."""
-    parsed = parse_event_time("event_time")
+    parsed = raw.select("user_id", "feature", "event_type", "event_time",
+                        parse_event_time("event_time").alias("parsed_time"))
     reason = (
         F.when(F.col("user_id").isNull(), F.lit(NULL_USER))
         .when(F.col("feature").isNull(), F.lit(NULL_FEATURE))
-        .when(parsed.isNull(), F.lit(BAD_TIME))
+        .when(F.col("parsed_time").isNull(), F.lit(BAD_TIME))
     )
-    return raw.select("user_id", "feature", "event_type", "event_time",
-                      parsed.alias("parsed_time"), reason.alias("reason"))
+    return parsed.withColumn("reason", reason)
 
 
 def valid_events(classified: DataFrame) -> DataFrame:
