@@ -17,7 +17,10 @@ from uptake.operators.grains import daily_counts, pair_window, upto_current, wee
 
 def first_use_summary(events: DataFrame) -> DataFrame:
     """One row per pair: first and last use date, lifetime uses, active days and span in days."""
-    daily = daily_counts(events)
+    return first_use_summary_from_days(daily_counts(events))
+
+
+def first_use_summary_from_days(daily: DataFrame) -> DataFrame:
     return daily.groupBy(*PAIR).agg(
         F.min("event_date").alias("first_use_date"),
         F.sum("daily_uses").alias("total_lifetime_uses"),

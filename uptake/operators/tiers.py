@@ -36,7 +36,11 @@ def pair_tier_stats(events: DataFrame, rules: TierRules = DEFAULT_RULES) -> Data
     The week rows are already partitioned by user, so the window and the
     aggregate share one distribution and add no exchange.
     """
-    weekly = weekly_counts(daily_counts(events))
+    return pair_tier_stats_from_days(daily_counts(events), rules)
+
+
+def pair_tier_stats_from_days(daily: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    weekly = weekly_counts(daily)
     w = pair_window("week_start")
     weekly = weekly.withColumn("prev_uses", F.lag("uses_this_week").over(w))
     pairs = weekly.groupBy(*PAIR).agg(
@@ -112,7 +116,11 @@ def pair_tiers_with_segment(events: DataFrame, users: DataFrame, rules: TierRule
     The pair rows and the de-duplicated users are both distributed by
     ``user_id``, so the left join needs no further exchange of the pairs.
     """
-    pairs = pair_tier_stats(events, rules)
+    return segment_pairs(pair_tier_stats(events, rules), users)
+
+
+def segment_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """Attach the user's segment to pair tier rows."""
     segments = users.select("user_id", F.col("user_type").alias("segment"))
     return pairs.join(segments, "user_id", "left").select(
         "user_id", "feature", "total_uses", "active_weeks", "first_use_date", "adoption_tier",
