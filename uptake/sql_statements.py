@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ("uptake.sources", "uptake.operators")
+PACKAGES = ("uptake.sources", "uptake.operators", "uptake.plans", "uptake.streaming")
 
 
 def load_all() -> dict[str, str]:
