@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.config import DEFAULT_RULES, TierRules
-from uptake.functions.columns import PAIR
+from uptake.functions.columns import PAIR, tier_name, tier_rank
 from uptake.operators.grains import daily_counts, pair_stats_from_weeks, weekly_counts
-from uptake.functions.columns import tier_name, tier_rank
-from uptake.plans.storage import read_manifest, record
+from uptake.plans.storage import record, recorded_items
 from uptake.sources import raw
 
 PAIR_COLUMNS = ("user_id", "feature", "total_uses", "active_days", "active_weeks",
@@ -31,8 +30,7 @@ PAIR_COLUMNS = ("user_id", "feature", "total_uses", "active_days", "active_weeks
 
 
 def merged_batches(spark: SparkSession, state_dir: str) -> list[int]:
-    rows = read_manifest(spark, os.path.join(state_dir, "_merged")).select("item").collect()
-    return sorted(int(r["item"]) for r in rows)
+    return sorted(int(item) for item in recorded_items(spark, os.path.join(state_dir, "_merged")))
 
 
 def merge_batch(spark: SparkSession, raw_batch: DataFrame, batch_no: int, state_dir: str,

@@ -53,8 +53,13 @@ def lifecycle_batch_run(spark: SparkSession, data_dir: str, output_dir: str | No
 
     staging = os.path.join(out, "_staging", key, "classified")
     if not is_committed(spark, staging):
-        classified = inputs.classified().withColumn(
-            "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+        # Valid rows keep only their typed time; refused rows keep their raw text.
+        valid_row = F.col("reason").isNull()
+        classified = inputs.classified().select(
+            "user_id", "feature", "event_type",
+            F.when(~valid_row, F.col("event_time")).alias("event_time"),
+            "parsed_time", "reason",
+            F.when(valid_row, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
         )
         write_table(classified, staging, partition_by=["status"])
     classified = spark.read.parquet(staging)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+import json
+
+from pyspark.sql import SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -37,30 +37,62 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(names)
 
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("run_key", T.StringType()),
-        T.StructField("item", T.StringType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create (or replace) a small text file at ``path``."""
+    fs, jpath = _fs_and_path(spark, path)
+    stream = fs.create(jpath, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
 
 
-def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Entries recorded in a job's manifest folder (empty when none)."""
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(jpath)
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).json(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
 
 
+# A manifest is a folder of one small JSON file per finished item, written
+# after the item itself is complete; it records progress, not data.
+
 def record(spark: SparkSession, folder: str, run_key: str, item: str, rows: int) -> None:
-    """Record that ``item`` of run ``run_key`` is complete, in its own file below ``folder``."""
-    entry = spark.createDataFrame([(run_key, item, int(rows))], MANIFEST_SCHEMA)
-    entry.coalesce(1).write.mode("overwrite").json(f"{folder.rstrip('/')}/item={item}")
+    """Record that ``item`` of run ``run_key`` is complete."""
+    entry = json.dumps({"run_key": run_key, "item": item, "rows": int(rows)})
+    write_text(spark, f"{folder.rstrip('/')}/{_safe(item)}.json", entry)
+
+
+def manifest_entries(spark: SparkSession, folder: str) -> list[dict]:
+    fs, jpath = _fs_and_path(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if name.endswith(".json"):
+            out.append(json.loads(read_text(spark, status.getPath().toString())))
+    return out
 
 
 def recorded(spark: SparkSession, folder: str, run_key: str) -> dict[str, int]:
-    """``{item: rows}`` recorded for ``run_key`` (a handful of rows, read on the driver)."""
-    rows = read_manifest(spark, folder).where(f"run_key = '{run_key}'").select("item", "rows").collect()
-    return {r["item"]: r["rows"] for r in rows}
+    """``{item: rows}`` recorded for ``run_key``."""
+    return {e["item"]: e["rows"] for e in manifest_entries(spark, folder) if e["run_key"] == run_key}
+
+
+def recorded_items(spark: SparkSession, folder: str) -> set[str]:
+    """Every item recorded in the manifest, whatever its run."""
+    return {e["item"] for e in manifest_entries(spark, folder)}
+
+
+def _safe(item: str) -> str:
+    return "".join(c if c.isalnum() or c in "-_." else "_" for c in item)

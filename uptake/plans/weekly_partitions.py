@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.functions.columns import event_date, week_start
-from uptake.plans.storage import list_data_files, read_manifest, record
+from uptake.plans.storage import list_data_files, record, recorded_items
 from uptake.sources import raw
 
 COLUMNS = ("week_start", "user_id", "feature", "uses_this_week")
@@ -30,7 +30,7 @@ def ingest_new_files(spark: SparkSession, events: str | list[str], table_dir: st
     ``events`` is a folder of event files or an explicit list of files.
     """
     manifest = os.path.join(table_dir, "_ingested")
-    seen = {r["item"] for r in read_manifest(spark, manifest).select("item").collect()}
+    seen = recorded_items(spark, manifest)
     candidates = list_data_files(spark, events) if isinstance(events, str) else sorted(events)
     files = [f for f in candidates if _file_key(f) not in seen]
     table = os.path.join(table_dir, "counts")
