@@ -171,3 +171,25 @@ __all__ = [
     "at_risk_weeks", "calendar_recent_trend", "churn_signal", "days_between", "decline_churn",
     "feature_daily_usage", "feature_weekly_active_users", "first_use_cohort_retention",
 ]
+
+
+def feature_stickiness(events: DataFrame) -> DataFrame:
+    """Per feature and week: how many of the week's users come back day after day.
+
+    ``avg_daily_users`` is the mean over the week's seven days of the
+    distinct users that day (days without use count as zero);
+    ``stickiness_pct`` is that mean as a share of the week's distinct users
+    (the DAU/WAU ratio).  Day rows are unique per user and day, so both
+    counts come from the day grain without a distinct aggregate.
+    """
+    weekly = weekly_counts(daily_counts(events))
+    per_week = weekly.groupBy("feature", "week_start").agg(
+        F.count(F.lit(1)).alias("weekly_users"),
+        F.sum("active_days").alias("user_days"),
+    )
+    avg_daily = F.round(F.col("user_days") / 7.0, 2)
+    return per_week.select(
+        "feature", "week_start", "weekly_users",
+        avg_daily.alias("avg_daily_users"),
+        F.round(F.lit(100.0) * F.col("user_days") / (F.col("weekly_users") * 7), 1).alias("stickiness_pct"),
+    )

@@ -208,3 +208,33 @@ __all__ = [
     "first_use_dropoff", "funnel_by_segment", "funnel_from_pairs", "median_days_to_tier",
     "median_days_to_tier_by_segment", "ordered_feature_pairs", "signup_to_first_use",
 ]
+
+
+def catalog_adoption_summary(events: DataFrame, catalog: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """Per catalog feature, including planned ones without events: reach and depth of adoption.
+
+    ``users`` counts the feature's users, ``power_users`` those at power-user
+    level now, ``pct_power_user`` their share; ``share_of_active_users`` is
+    the feature's users as a share of all users with a valid event;
+    ``first_use_date`` is the earliest use and ``days_from_launch`` how long
+    after the catalog launch date it came.  Feature values outside the
+    catalog are not reported here (see ``unlisted_features``).
+    """
+    pairs = pair_tier_stats(events, rules)
+    per_feature = pairs.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("tier_rank") == 4).alias("power_users"),
+        F.min("first_use_date").alias("first_use_date"),
+    )
+    active_users = pairs.select("user_id").distinct().select(F.count(F.lit(1))).scalar()
+    # The catalog is a fixed, small list of features.
+    joined = F.broadcast(catalog.select("feature", "launched_on")).join(per_feature, "feature", "left")
+    users = F.coalesce(F.col("users"), F.lit(0)).cast("long")
+    power = F.coalesce(F.col("power_users"), F.lit(0)).cast("long")
+    return joined.select(
+        "feature", "launched_on", users.alias("users"), power.alias("power_users"),
+        pct(power, users).alias("pct_power_user"),
+        pct(users, active_users).alias("share_of_active_users"),
+        "first_use_date",
+        days_between("first_use_date", "launched_on").alias("days_from_launch"),
+    )

@@ -244,6 +244,15 @@ def calendar_recent_trend(spark: SparkSession, data_dir: str, as_of=None) -> Dat
     return activity.calendar_recent_trend(Inputs(spark, data_dir).events(), as_of)
 
 
+def feature_stickiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.feature_stickiness(Inputs(spark, data_dir).events())
+
+
+def catalog_adoption_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return funnel.catalog_adoption_summary(inputs.events(), inputs.catalog())
+
+
 # ---- estimates -------------------------------------------------------------
 
 def approx_feature_reach(spark: SparkSession, data_dir: str) -> DataFrame:
