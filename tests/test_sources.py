@@ -71,3 +71,22 @@ def test_warehouse_mapping(spark):
     us = spark.createDataFrame([(1, ts, None), (2, ts, ts)], schemas.PRODUCT_USERS)
     got_users = {r.user_id: r.user_type for r in warehouse.normalize_product_users(us).collect()}
     assert got_users["1"] == "trial" and got_users["2"] not in ("trial", "unknown")
+
+
+def test_csv_exports_round_trip(spark, small_dir, scratch):
+    import os
+
+    from tests.compare import assert_same_rows, rows_of
+    from uptake.operators import funnel
+    from uptake.plans.tables import write_table
+    from uptake.sources.io import table_path
+
+    events_csv = os.path.join(scratch, "feature_events_csv")
+    users_csv = os.path.join(scratch, "app_users_csv")
+    write_table(raw.read_feature_events(spark, table_path(small_dir, "feature_events")), events_csv, fmt="csv")
+    write_table(raw.read_app_users(spark, table_path(small_dir, "app_users")), users_csv, fmt="csv")
+    from_csv = funnel.adoption_funnel(raw.load_feature_events(spark, events_csv, "csv"),
+                                      raw.load_app_users(spark, users_csv, "csv"))
+    from_parquet = funnel.adoption_funnel(raw.load_feature_events(spark, table_path(small_dir, "feature_events")),
+                                          raw.load_app_users(spark, table_path(small_dir, "app_users")))
+    assert_same_rows(rows_of(from_csv), rows_of(from_parquet))

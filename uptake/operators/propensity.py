@@ -97,13 +97,13 @@ def pair_features(events: DataFrame, users: DataFrame, window_days: int = WINDOW
     )
     complete = per_pair.where(F.date_add("first_use_date", window_days - 1) <= last_day)
     tiers = pair_tier_stats_from_days(daily, rules).select(*PAIR, "tier_rank")
-    # Other features the user started within this pair's early window.
-    starts = per_pair.select("user_id", F.col("feature").alias("other"), F.col("first_use_date").alias("other_start"))
-    others = complete.select(*PAIR, "first_use_date").join(starts, "user_id").where(
-        (F.col("other") != F.col("feature"))
-        & (F.datediff("other_start", "first_use_date") < window_days)
-        & (F.col("other_start") >= F.col("first_use_date"))
-    ).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("other_features_early"))
+    # Other features the user started within this pair's early window: a
+    # range count over the user's first-use days (one row per feature of the
+    # user), minus the pair itself; no pairing of a user's features.
+    by_user = Window.partitionBy("user_id").orderBy(F.unix_date("first_use_date")).rangeBetween(0, window_days - 1)
+    others = per_pair.select(
+        *PAIR, (F.count(F.lit(1)).over(by_user) - 1).alias("other_features_early")
+    )
     seg = users.select("user_id", "user_type")
     out = complete.join(tiers, list(PAIR)).join(others, list(PAIR), "left").join(seg, "user_id", "left")
     segment = F.col("user_type")

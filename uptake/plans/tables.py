@@ -58,12 +58,16 @@ class Inputs:
         return warehouse.normalize_product_users(self.product_users())
 
 
-def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet at ``path`` (replacing what this job wrote there before)."""
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite", fmt: str = "parquet") -> None:
+    """Write ``df`` at ``path`` as Parquet (or CSV with a header), replacing what this job wrote there before."""
+    writer = df.write.mode(mode).format(fmt)
+    if fmt == "csv":
+        # Keep values byte for byte: no trimming of surrounding white space.
+        writer = (writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:

@@ -21,7 +21,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     """Read ``path`` with an explicit schema; CSV files are expected to carry a header."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("mode", "PERMISSIVE")
+        reader = (reader.option("header", "true").option("mode", "PERMISSIVE")
+                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.format(fmt).load(path)
