@@ -161,3 +161,18 @@ def test_empty_input_keeps_the_schema(spark):
     ev = events(spark, [])
     for df in (series.weekly_trend(ev), tiers.adoption_tiers(ev), series.rolling_usage(ev)):
         assert df.count() == 0 and len(df.columns) > 5
+
+
+def test_display_orders(spark):
+    from uptake.operators.ordering import in_report_order
+
+    rows = (uses_over_weeks("p", "search", 25, 5) + uses_over_weeks("r", "search", 12, 3)
+            + uses_over_weeks("o", "search", 30, 2) + uses_over_weeks("f", "search", 1, 1)
+            + uses_over_weeks("x", "export", 3, 1))
+    ev = events(spark, rows)
+    ordered = [(r.feature, r.user_id) for r in in_report_order(tiers.adoption_tiers(ev), "adoption_tiers").collect()]
+    # Power user, then regular, then the 30-use occasional pair ahead of first use.
+    assert ordered == [("export", "x"), ("search", "p"), ("search", "r"), ("search", "o"), ("search", "f")]
+    people = users(spark, [("p", "trial", None)])
+    by_rate = [r.feature for r in in_report_order(funnel.adoption_funnel(ev, people), "adoption_funnel").collect()]
+    assert by_rate == ["search", "export"]
