@@ -2,8 +2,6 @@
 
 import pytest
 
-from uptake.plans import reports
-
 CORE = ["adoption_tiers", "adoption_funnel", "first_use_summary", "weekly_trend", "rolling_usage", "tier_history",
         "numbered_events", "co_adoption", "tier_mix_by_week", "event_quality_report", "feature_daily_usage"]
 

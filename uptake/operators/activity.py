@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.config import DEFAULT_RULES, TierRules
-from uptake.functions.columns import PAIR, days_between, pct, week_start
+from uptake.functions.columns import PAIR, pct, week_start
 from uptake.operators.grains import daily_counts, pair_window, weekly_counts
 from uptake.operators.series import weekly_usage_from_weeks
 from uptake.operators.tiers import latest_event_date, pair_tier_stats, up_to
@@ -167,10 +167,6 @@ def calendar_recent_trend(events: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-__all__ = [
-    "at_risk_weeks", "calendar_recent_trend", "churn_signal", "days_between", "decline_churn",
-    "feature_daily_usage", "feature_weekly_active_users", "first_use_cohort_retention",
-]
 
 
 def feature_stickiness(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake.config import DEFAULT_RULES, LEVELS, TIER_NAMES, TRIAL_SEGMENT, TierRules
+from uptake.config import DEFAULT_RULES, TIER_NAMES, TRIAL_SEGMENT, TierRules
 from uptake.functions.columns import PAIR, days_between, pct
 from uptake.operators.history import level_dates, time_to_tier
 from uptake.operators.tiers import adoption_tiers, pair_tier_stats, pair_tiers_with_segment
@@ -203,11 +203,6 @@ def early_use_lift(events: DataFrame, users: DataFrame, window_days: int = 14, r
     )
 
 
-__all__ = [
-    "LEVELS", "adoption_funnel", "co_adoption", "conversion_within_days", "early_use_lift", "feature_sets",
-    "first_use_dropoff", "funnel_by_segment", "funnel_from_pairs", "median_days_to_tier",
-    "median_days_to_tier_by_segment", "ordered_feature_pairs", "signup_to_first_use",
-]
 
 
 def catalog_adoption_summary(events: DataFrame, catalog: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.config import DEFAULT_RULES, TRIAL_SEGMENT, TierRules
-from uptake.functions.columns import PAIR, event_date, week_start
+from uptake.functions.columns import PAIR, week_start
 from uptake.operators.grains import daily_counts
 from uptake.operators.tiers import latest_event_date, pair_tier_stats_from_days
 

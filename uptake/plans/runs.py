@@ -6,8 +6,6 @@ the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from uptake.plans import change_log, lifecycle, snapshots, weekly_partitions
@@ -70,5 +68,3 @@ def streaming_feature_daily_users(spark: SparkSession, data_dir: str, output_dir
     streams.run_feature_daily_users(spark, Inputs(spark, data_dir).path("feature_events"), out)
     return streams.feature_daily_users_table(spark, out)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("os", "DataFrame", "SparkSession")]
