@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uptake.operators import activity, approx, funnel, history, quality, series, tiers
+from uptake.operators import activity, approx, funnel, history, onboarding, quality, series, tiers
 from uptake.plans.tables import Inputs, output_folder, publish
 from uptake.sources import raw
 
@@ -253,6 +253,14 @@ def catalog_adoption_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.catalog_adoption_summary(inputs.events(), inputs.catalog())
 
 
+def entry_feature_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return onboarding.entry_feature_share(Inputs(spark, data_dir).events())
+
+
+def signup_step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return onboarding.signup_step_funnel(Inputs(spark, data_dir).product_events())
+
+
 # ---- estimates -------------------------------------------------------------
 
 def approx_feature_reach(spark: SparkSession, data_dir: str) -> DataFrame:
