@@ -37,7 +37,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.path.dirname(os.path.join(data_root(), "sf0.001")), "odd")
+    return os.path.join(data_root(), "odd")
 
 
 @pytest.fixture()
