@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake.config import DEFAULT_RULES, TIER_NAMES, TRIAL_SEGMENT, TierRules
+from uptake.config import DEFAULT_RULES, TIER_NAMES, TRIAL_SEGMENT, UNKNOWN_SEGMENT, TierRules
 from uptake.functions.columns import PAIR, days_between, pct
 from uptake.operators.history import level_dates, time_to_tier
 from uptake.operators.tiers import adoption_tiers, pair_tier_stats, pair_tiers_with_segment
@@ -96,12 +96,11 @@ def conversion_within_days(events: DataFrame, users: DataFrame, days: int = 30,
     if anchor not in ("first_use", "signup"):
         raise ValueError("anchor must be 'first_use' or 'signup'")
     ttt = time_to_tier(events, rules).select(*PAIR, "first_use_date", "power_user_date")
-    segs = pair_tiers_with_segment(events, users, rules).select(*PAIR, "user_type")
-    trial = segs.where(F.col("user_type") == trial_segment).join(ttt, list(PAIR))
-    if anchor == "signup":
-        trial = trial.join(users.select("user_id", F.col("signup_date").alias("anchor_date")), "user_id", "left")
-    else:
-        trial = trial.withColumn("anchor_date", F.col("first_use_date"))
+    segs = users.select("user_id", "user_type", "signup_date")
+    joined = ttt.join(segs, "user_id", "left")
+    trial = joined.where(F.coalesce(F.col("user_type"), F.lit(UNKNOWN_SEGMENT)) == trial_segment)
+    anchor_date = F.col("signup_date") if anchor == "signup" else F.col("first_use_date")
+    trial = trial.withColumn("anchor_date", anchor_date)
     lag = F.datediff("power_user_date", "anchor_date")
     converted = lag.isNotNull() & (lag >= 0) & (lag < days)
     counts = trial.groupBy("feature").agg(
@@ -125,8 +124,11 @@ def median_days_to_tier(events: DataFrame, rules: TierRules = DEFAULT_RULES) ->
 def median_days_to_tier_by_segment(events: DataFrame, users: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """``median_days_to_tier`` split by the user's segment ('unknown' when unmatched)."""
     reached = level_dates(time_to_tier(events, rules))
-    segs = pair_tiers_with_segment(events, users, rules).select(*PAIR, "user_type")
-    return reached.join(segs, list(PAIR)).groupBy("feature", "user_type", "tier").agg(
+    segment = F.coalesce(F.col("user_type"), F.lit(UNKNOWN_SEGMENT)).alias("user_type")
+    with_segment = reached.join(users.select("user_id", "user_type"), "user_id", "left").select(
+        *PAIR, segment, "tier", "days"
+    )
+    return with_segment.groupBy("feature", "user_type", "tier").agg(
         F.count(F.lit(1)).alias("pairs_reached"), F.median("days").cast("double").alias("median_days")
     )
 
@@ -171,10 +173,16 @@ def co_adoption(events: DataFrame, tier: str = "power_user", rules: TierRules =
     )
 
 
+def _with_user(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """Pair rows with the user's segment ('unknown' when unmatched) and signup date, in one join."""
+    joined = pairs.join(users.select("user_id", "user_type", "signup_date"), "user_id", "left")
+    return joined.withColumn("user_type", F.coalesce(F.col("user_type"), F.lit(UNKNOWN_SEGMENT)))
+
+
 def signup_to_first_use(events: DataFrame, users: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """Per feature and segment: how many days after signup users first try the feature."""
-    pairs = pair_tiers_with_segment(events, users, rules).select(*PAIR, "user_type", "first_use_date")
-    signed = pairs.join(users.select("user_id", "signup_date").where(F.col("signup_date").isNotNull()), "user_id")
+    pairs = _with_user(pair_tier_stats(events, rules).select(*PAIR, "first_use_date"), users)
+    signed = pairs.where(F.col("signup_date").isNotNull())
     lag = days_between("first_use_date", "signup_date")
     return signed.select("feature", "user_type", lag.alias("lag_days")).groupBy("feature", "user_type").agg(
         F.count(F.lit(1)).alias("pairs"),
@@ -187,8 +195,8 @@ def signup_to_first_use(events: DataFrame, users: DataFrame, rules: TierRules =
 def early_use_lift(events: DataFrame, users: DataFrame, window_days: int = 14, rules: TierRules = DEFAULT_RULES,
                    trial_segment: str = TRIAL_SEGMENT) -> DataFrame:
     """Power-user rates of trial users who first tried the feature early in the trial versus later."""
-    pairs = pair_tiers_with_segment(events, users, rules).where(F.col("user_type") == trial_segment)
-    signed = pairs.join(users.select("user_id", "signup_date").where(F.col("signup_date").isNotNull()), "user_id")
+    pairs = _with_user(pair_tier_stats(events, rules).select(*PAIR, "first_use_date", "tier_rank"), users)
+    signed = pairs.where((F.col("user_type") == trial_segment) & F.col("signup_date").isNotNull())
     lag = F.datediff("first_use_date", "signup_date")
     early = lag.between(0, window_days - 1)
     late = lag >= window_days
@@ -203,8 +211,6 @@ def early_use_lift(events: DataFrame, users: DataFrame, window_days: int = 14, r
     )
 
 
-
-
 def catalog_adoption_summary(events: DataFrame, catalog: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """Per catalog feature, including planned ones without events: reach and depth of adoption.
 

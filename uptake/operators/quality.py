@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.sources.raw import BAD_TIME, NULL_FEATURE, NULL_USER, valid_events
+from uptake.sources.raw import BAD_TIME, NULL_FEATURE, NULL_USER
 
 # Names of the checks, in report order.
 CHECKS = (
@@ -31,36 +31,43 @@ def event_quality_report(classified: DataFrame, raw_users: DataFrame, catalog: D
     """One row per check with its row count; every check is always present.
 
     ``classified`` is the output of ``classify_events`` on the raw event
-    export.  Event checks are one aggregate over the classified rows plus two
-    pre-aggregated lookups (per user and per feature), so no raw event is
-    shuffled by user.
+    export.  The export is read once: rows are counted per distinct
+    (user, feature, type, typed time, reason), and every event check is
+    derived from that one aggregate (its shuffle is reused by each check).
+    The account export is likewise counted once per distinct raw row.
     """
+    groups = classified.groupBy("user_id", "feature", "event_type", "parsed_time", "reason").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     reason = F.col("reason")
-    event_counts = classified.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(reason.isNull()).alias("valid_rows"),
-        F.count_if(reason == NULL_USER).alias("null_user"),
-        F.count_if(reason == NULL_FEATURE).alias("null_feature"),
-        F.count_if(reason == BAD_TIME).alias("bad_time"),
+    n = F.col("n")
+    event_counts = groups.agg(
+        F.sum(n).alias("input_rows"),
+        F.sum(F.when(reason.isNull(), n)).alias("valid_rows"),
+        F.sum(F.when(reason == NULL_USER, n)).alias("null_user"),
+        F.sum(F.when(reason == NULL_FEATURE, n)).alias("null_feature"),
+        F.sum(F.when(reason == BAD_TIME, n)).alias("bad_time"),
+        F.sum(F.when(reason.isNull(), n - 1)).alias("duplicate_rows"),
+    )
+    # Checks read ``groups`` whole and count valid rows conditionally, so that
+    # every check shares one identical aggregate (a filter on its keys would
+    # be pushed below it and defeat the reuse).
+    valid_n = F.sum(F.when(reason.isNull(), n))
+    versions = raw_users.groupBy("user_id", "user_type", "signup_date").agg(F.count(F.lit(1)).alias("n"))
+    per_account = versions.groupBy("user_id").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
+    user_counts = per_account.agg(
+        F.sum("rows").alias("user_rows"),
+        F.count(F.lit(1)).alias("distinct_users"),
+        F.count_if(F.col("versions") > 1).alias("conflicting_users"),
     )
-    valid = valid_events(classified)
-    dupes = valid.groupBy("user_id", "feature", "event_type", "event_time").agg(F.count(F.lit(1)).alias("n")).agg(
-        F.sum(F.col("n") - 1).alias("duplicate_rows")
+    per_user = groups.groupBy("user_id").agg(valid_n.alias("n")).where(F.col("n") > 0)
+    unknown = per_user.join(per_account.select("user_id"), "user_id", "left_anti").agg(
+        F.sum("n").alias("unknown_user_rows")
     )
-    known = raw_users.select("user_id").distinct()
-    per_user = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    unknown = per_user.join(known, "user_id", "left_anti").agg(F.sum("n").alias("unknown_user_rows"))
-    per_feature = valid.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
+    per_feature = groups.groupBy("feature").agg(valid_n.alias("n")).where(F.col("n") > 0)
     listed = F.broadcast(catalog.select("feature").distinct())
     unlisted = per_feature.join(listed, "feature", "left_anti").agg(F.sum("n").alias("unlisted_feature_rows"))
-    user_counts = raw_users.agg(
-        F.count(F.lit(1)).alias("user_rows"), F.count_distinct("user_id").alias("distinct_users")
-    )
-    versions = raw_users.groupBy("user_id", "user_type", "signup_date").agg(F.count(F.lit(1)).alias("n"))
-    conflicting = versions.groupBy("user_id").agg(F.count(F.lit(1)).alias("versions")).agg(
-        F.count_if(F.col("versions") > 1).alias("conflicting_users")
-    )
-    parts = [event_counts, dupes, unknown, unlisted, user_counts, conflicting]
+    parts = [event_counts, unknown, unlisted, user_counts]
     # Each part is a global aggregate (exactly one row, even on empty input);
     # its columns are turned into (check, rows) rows and the parts stacked.
     stacked = None
