@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from uptake.config import DEFAULT_RULES, TierRules
 from uptake.functions.columns import PAIR, pct, week_start
-from uptake.operators.grains import daily_counts, pair_window, weekly_counts
+from uptake.operators.grains import daily_counts, days_up_to, latest_day, pair_window, weekly_counts
 from uptake.operators.series import weekly_usage_from_weeks
-from uptake.operators.tiers import latest_event_date, pair_tier_stats, up_to
+from uptake.operators.tiers import pair_tier_stats_from_days
 
 
-def _as_of(events: DataFrame, as_of) -> Column:
-    return latest_event_date(events) if as_of is None else F.lit(as_of).cast("date")
 
 
 def feature_daily_usage(events: DataFrame) -> DataFrame:
@@ -56,7 +54,11 @@ def first_use_cohort_retention(events: DataFrame) -> DataFrame:
     map-side combine; the spine of weeks per cohort is small and is joined to
     those counts.
     """
-    weekly = weekly_counts(daily_counts(events))
+    return first_use_cohort_retention_from_days(daily_counts(events))
+
+
+def first_use_cohort_retention_from_days(daily: DataFrame, last_day=None) -> DataFrame:
+    weekly = weekly_counts(daily)
     cohort = F.min("week_start").over(Window.partitionBy(*PAIR))
     tagged = weekly.select("feature", "week_start", cohort.alias("cohort_week"))
     since = (F.datediff("week_start", "cohort_week") / 7).cast("long")
@@ -66,7 +68,7 @@ def first_use_cohort_retention(events: DataFrame) -> DataFrame:
     sizes = active.where(F.col("weeks_since") == 0).select(
         "feature", "cohort_week", F.col("active_pairs").alias("cohort_pairs")
     )
-    last_week = week_start(latest_event_date(events))
+    last_week = week_start(latest_day(daily) if last_day is None else F.lit(last_day).cast("date"))
     horizon = (F.datediff(last_week, "cohort_week") / 7).cast("long")
     spine = sizes.select(
         "feature", "cohort_week", "cohort_pairs",
@@ -81,8 +83,13 @@ def first_use_cohort_retention(events: DataFrame) -> DataFrame:
 
 def churn_signal(events: DataFrame, as_of=None, idle_days: int = 14, rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """Regular and power-user pairs with no use in the last ``idle_days`` days before ``as_of``."""
-    bound = _as_of(events, as_of)
-    pairs = pair_tier_stats(up_to(events, bound), rules)
+    return churn_signal_from_days(daily_counts(events), as_of, idle_days, rules)
+
+
+def churn_signal_from_days(daily: DataFrame, as_of=None, idle_days: int = 14,
+                           rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    days, bound = days_up_to(daily, as_of)
+    pairs = pair_tier_stats_from_days(days, rules)
     idle = F.datediff(bound, "last_use_date")
     return pairs.where((F.col("tier_rank") >= 3) & (idle >= idle_days)).select(
         "user_id", "feature", "adoption_tier", "last_use_date", idle.cast("long").alias("days_idle")
@@ -97,8 +104,16 @@ def decline_churn(events: DataFrame, days: int = 30, as_of=None) -> DataFrame:
     active week) is later than that or absent.  Weeks whose follow-up period
     is not over by ``as_of`` are left out.
     """
-    bound = _as_of(events, as_of)
-    weekly = weekly_counts(daily_counts(up_to(events, bound)))
+    return decline_churn_from_days(daily_counts(events), days, as_of)
+
+
+def decline_churn_from_days(daily: DataFrame, days: int = 30, as_of=None) -> DataFrame:
+    days_rows, bound = days_up_to(daily, as_of)
+    weekly = weekly_counts(days_rows)
+    return _decline_counts(weekly, days, bound)
+
+
+def _decline_counts(weekly: DataFrame, days: int, bound) -> DataFrame:
     w = pair_window("week_start")
     uses, prev = F.col("uses_this_week"), F.col("prev_uses")
     trend = (
@@ -132,8 +147,12 @@ def decline_churn(events: DataFrame, days: int = 30, as_of=None) -> DataFrame:
 
 def at_risk_weeks(events: DataFrame, as_of=None) -> DataFrame:
     """Active weeks followed by an inactive calendar week that has ended by ``as_of``."""
-    bound = _as_of(events, as_of)
-    weekly = weekly_counts(daily_counts(up_to(events, bound)))
+    return at_risk_weeks_from_days(daily_counts(events), as_of)
+
+
+def at_risk_weeks_from_days(daily: DataFrame, as_of=None) -> DataFrame:
+    days, bound = days_up_to(daily, as_of)
+    weekly = weekly_counts(days)
     w = pair_window("week_start")
     rows = weekly.select(*PAIR, "week_start", "uses_this_week", F.lead("week_start").over(w).alias("next_active_week"))
     skipped = F.col("next_active_week").isNull() | (F.col("next_active_week") != F.date_add("week_start", 7))
@@ -144,8 +163,11 @@ def at_risk_weeks(events: DataFrame, as_of=None) -> DataFrame:
 
 def calendar_recent_trend(events: DataFrame, as_of=None) -> DataFrame:
     """This calendar week (Monday to ``as_of``) against the seven days before, per pair."""
-    bound = _as_of(events, as_of)
-    daily = daily_counts(up_to(events, bound))
+    return calendar_recent_trend_from_days(daily_counts(events), as_of)
+
+
+def calendar_recent_trend_from_days(all_days: DataFrame, as_of=None) -> DataFrame:
+    daily, bound = days_up_to(all_days, as_of)
     monday = week_start(bound)
     this_week = F.col("event_date") >= monday
     last_week = (F.col("event_date") >= F.date_sub(monday, 7)) & (F.col("event_date") < monday)

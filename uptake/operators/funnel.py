@@ -222,14 +222,25 @@ def catalog_adoption_summary(events: DataFrame, catalog: DataFrame, rules: TierR
     catalog are not reported here (see ``unlisted_features``).
     """
     pairs = pair_tier_stats(events, rules)
-    per_feature = pairs.groupBy("feature").agg(
+    # A rollup gives the per-feature rows and, in its total row, the distinct
+    # users over all features, in one aggregate.
+    rolled = pairs.rollup("feature").agg(
         F.count(F.lit(1)).alias("users"),
         F.count_if(F.col("tier_rank") == 4).alias("power_users"),
         F.min("first_use_date").alias("first_use_date"),
+        F.count_distinct("user_id").alias("distinct_users"),
+        F.grouping("feature").alias("is_total"),
     )
-    active_users = pairs.select("user_id").distinct().select(F.count(F.lit(1))).scalar()
+    # One row per feature plus the total: a single-partition window over a handful of rows.
+    everyone = Window.partitionBy()
+    with_total = rolled.withColumn(
+        "active_users", F.max(F.when(F.col("is_total") == 1, F.col("distinct_users"))).over(everyone)
+    )
+    per_feature = with_total.where(F.col("is_total") == 0)
+    active_users = F.col("active_users")
     # The catalog is a fixed, small list of features.
     joined = F.broadcast(catalog.select("feature", "launched_on")).join(per_feature, "feature", "left")
+    joined = joined.withColumn("active_users", F.max("active_users").over(everyone))
     users = F.coalesce(F.col("users"), F.lit(0)).cast("long")
     power = F.coalesce(F.col("power_users"), F.lit(0)).cast("long")
     return joined.select(

@@ -11,7 +11,7 @@ join with the users table on ``user_id`` is co-partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.functions.columns import PAIR, days_between, event_date, week_start
@@ -54,6 +54,25 @@ def pair_stats(events: DataFrame) -> DataFrame:
     return pair_stats_from_weeks(weekly_counts(daily_counts(events)))
 
 
+def days_up_to(daily: DataFrame, as_of=None) -> tuple[DataFrame, Column]:
+    """Day rows dated on or before ``as_of`` and the bound used.
+
+    ``as_of`` defaults to the latest day in ``daily``, as a scalar subquery
+    over the same day rows, so that the subquery and the main plan share
+    one shuffle of the events instead of reading them twice.  Filtering day
+    rows by date is the same as filtering events by date, since the date is
+    a key of the day grain.
+    """
+    bound = latest_day(daily) if as_of is None else (as_of if isinstance(as_of, Column)
+                                                      else F.lit(as_of).cast("date"))
+    return daily.where(F.col("event_date") <= bound), bound
+
+
+def latest_day(daily: DataFrame) -> Column:
+    """Latest active day of the day rows, as a scalar subquery."""
+    return daily.select(F.max("event_date")).scalar()
+
+
 def pair_window(order_col: str) -> Window:
     """Window over one pair's rows ordered by ``order_col``."""
     return Window.partitionBy(*PAIR).orderBy(order_col)

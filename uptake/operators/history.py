@@ -133,35 +133,34 @@ def _feature_weeks(first_week, last_week):
 def adoption_curve(events: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """Per feature, level and week: cumulative pairs that have ever reached the level by the week's end.
 
-    Pairs are counted per (feature, level, week reached) first; the weekly
-    spine per feature is small (one row per week), so the cumulative sums run
-    over a few rows per feature and level.
+    Pairs are counted per (feature, level, week reached); a zero row for
+    every week of the feature's span is added by ``union`` rather than
+    joined, and a running sum over the weeks gives the cumulative counts.
     """
-    hist = tier_history(events, rules)
-    ttt = time_to_tier_from_history(hist)
-    levels = F.array(
-        *[F.struct(F.lit(name).alias("level"), F.col(col).alias("reached"))
-          for name, col in (("first_use", "first_use_date"), ("occasional", "occasional_date"),
-                            ("regular", "regular_date"), ("power_user", "power_user_date"))]
+    return adoption_curve_from_days(daily_counts(events), rules)
+
+
+def adoption_curve_from_days(daily: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    hist = tier_history_from_days(daily, rules)
+    first = {2: "occasional", 3: "regular", 4: "power_user"}
+    per_pair = hist.groupBy(*PAIR).agg(
+        F.min("event_date").alias("first_use"),
+        F.max("event_date").alias("last_date"),
+        *[F.min(F.when(F.col("tier_rank") >= r, F.col("event_date"))).alias(name) for r, name in first.items()],
     )
-    reached = ttt.select("feature", F.inline(levels)).where(F.col("reached").isNotNull())
+    levels = F.array(*[F.struct(F.lit(t).alias("level"), F.col(t).alias("reached")) for t in TIER_NAMES])
+    reached = per_pair.select("feature", F.inline(levels)).where(F.col("reached").isNotNull())
     counts = reached.groupBy("feature", "level", week_start("reached").alias("week_start")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    spans = hist.groupBy("feature").agg(
-        F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date")
-    )
-    level_names = F.array(*[F.lit(t) for t in TIER_NAMES])
+    spans = per_pair.groupBy("feature").agg(F.min("first_use").alias("lo"), F.max("last_date").alias("hi"))
     spine = spans.select(
-        "feature", F.explode(level_names).alias("level"),
-        _feature_weeks(week_start("first_date"), week_start("last_date")).alias("week_start"),
+        "feature", F.explode(F.array(*[F.lit(t) for t in TIER_NAMES])).alias("level"),
+        _feature_weeks(week_start("lo"), week_start("hi")).alias("week_start"), F.lit(0).cast("long").alias("n"),
     )
+    weekly = spine.unionByName(counts).groupBy("feature", "level", "week_start").agg(F.sum("n").alias("n"))
     w = Window.partitionBy("feature", "level").orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
-    joined = spine.join(counts, ["feature", "level", "week_start"], "left")
-    return joined.select(
-        "feature", "level", "week_start",
-        F.sum(F.coalesce("n", F.lit(0))).over(w).cast("long").alias("cumulative_users"),
-    )
+    return weekly.select("feature", "level", "week_start", F.sum("n").over(w).cast("long").alias("cumulative_users"))
 
 
 def tier_mix_by_week(events: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
@@ -170,9 +169,13 @@ def tier_mix_by_week(events: DataFrame, rules: TierRules = DEFAULT_RULES) -> Dat
     Each pair contributes +1 to its tier in the week it enters it and -1 in
     the week it leaves it; a running sum of those changes over a per-feature
     weekly spine gives the standing counts without expanding every pair over
-    every week.
+    every week.  The spine is added by ``union`` rather than joined.
     """
-    hist = tier_history(events, rules)
+    return tier_mix_by_week_from_days(daily_counts(events), rules)
+
+
+def tier_mix_by_week_from_days(daily: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    hist = tier_history_from_days(daily, rules)
     weekly_tier = hist.groupBy(*PAIR, week_start("event_date").alias("week_start")).agg(
         F.max_by("tier", "event_date").alias("tier")
     )
@@ -187,16 +190,18 @@ def tier_mix_by_week(events: DataFrame, rules: TierRules = DEFAULT_RULES) -> Dat
         )),
     ).where(F.col("tier").isNotNull())
     deltas = moves.groupBy("feature", "week_start", "tier").agg(F.sum("delta").alias("delta"))
-    first = hist.groupBy("feature").agg(F.min("event_date").alias("first_date"))
-    last_overall = events.select(F.max(F.to_date("event_time"))).scalar()
-    spine = first.select(
+    spans = weekly_tier.groupBy("feature").agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
+    # One row per feature: the latest week of any feature closes every spine.
+    spans = spans.withColumn("hi", F.max("hi").over(Window.partitionBy()))
+    spine = spans.select(
         "feature", F.explode(F.array(*[F.lit(t) for t in TIER_NAMES])).alias("tier"),
-        _feature_weeks(week_start("first_date"), week_start(last_overall)).alias("week_start"),
+        _feature_weeks("lo", "hi").alias("week_start"), F.lit(0).cast("long").alias("delta"),
     )
+    all_weeks = spine.unionByName(deltas.select("feature", "tier", "week_start", F.col("delta").cast("long")))
+    summed = all_weeks.groupBy("feature", "week_start", "tier").agg(F.sum("delta").alias("delta"))
     running = Window.partitionBy("feature", "tier").orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
-    standing = spine.join(deltas, ["feature", "week_start", "tier"], "left").select(
-        "feature", "week_start", "tier",
-        F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("long").alias("pairs"),
+    standing = summed.select(
+        "feature", "week_start", "tier", F.sum("delta").over(running).cast("long").alias("pairs"),
     )
     return standing.where(F.col("pairs") > 0)
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from uptake.config import DEFAULT_RULES, TRIAL_SEGMENT, TierRules
 from uptake.functions.columns import PAIR, week_start
-from uptake.operators.grains import daily_counts
-from uptake.operators.tiers import latest_event_date, pair_tier_stats_from_days
+from uptake.operators.grains import daily_counts, latest_day
+from uptake.operators.tiers import pair_tier_stats_from_days
 
 # Early window, in days, used by both models.
 WINDOW_DAYS = 14
@@ -82,7 +82,7 @@ def pair_features(events: DataFrame, users: DataFrame, window_days: int = WINDOW
     features the user tried in that time).
     """
     daily = daily_counts(events)
-    last_day = latest_event_date(events)
+    last_day = latest_day(daily)
     first = F.min("event_date").over(Window.partitionBy(*PAIR))
     dated = daily.withColumn("first_date", first)
     offset = F.datediff("event_date", "first_date")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from uptake.config import DEFAULT_RULES, UNKNOWN_SEGMENT, TierRules
 from uptake.functions.columns import PAIR, event_date, ratio_pct, tier_name, tier_rank
-from uptake.operators.grains import daily_counts, pair_window, weekly_counts
+from uptake.operators.grains import daily_counts, days_up_to, pair_window, weekly_counts
 
 # Output columns of the tier classification, in order.
 TIER_COLUMNS = (
@@ -106,8 +106,12 @@ def adoption_tiers(events: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataF
 
 def adoption_tiers_as_of(events: DataFrame, as_of=None, rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """``adoption_tiers`` on the events dated up to ``as_of`` (default: the latest event date)."""
-    bound = latest_event_date(events) if as_of is None else as_of
-    return adoption_tiers(up_to(events, bound), rules)
+    return adoption_tiers_as_of_from_days(daily_counts(events), as_of, rules)
+
+
+def adoption_tiers_as_of_from_days(daily: DataFrame, as_of=None, rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    days, _ = days_up_to(daily, as_of)
+    return usage_standing(pair_tier_stats_from_days(days, rules)).select(*TIER_COLUMNS)
 
 
 def pair_tiers_with_segment(events: DataFrame, users: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
@@ -160,8 +164,13 @@ def pair_flags(events: DataFrame, as_of=None, rules: TierRules = DEFAULT_RULES,
     A binge is power-level use packed into too few weeks (``power_uses``
     uses in fewer than ``power_weeks`` weeks).
     """
-    bound = latest_event_date(events) if as_of is None else F.lit(as_of).cast("date")
-    tiers = adoption_tiers(up_to(events, bound), rules)
+    return pair_flags_from_days(daily_counts(events), as_of, rules, top_percentile)
+
+
+def pair_flags_from_days(daily: DataFrame, as_of=None, rules: TierRules = DEFAULT_RULES,
+                         top_percentile: float = 95.0) -> DataFrame:
+    days, bound = days_up_to(daily, as_of)
+    tiers = usage_standing(pair_tier_stats_from_days(days, rules)).select(*TIER_COLUMNS)
     binge = (F.col("total_uses") >= rules.power_uses) & (F.col("active_weeks") < rules.power_weeks)
     top = (F.col("adoption_tier") == "power_user") & (F.col("usage_percentile") >= top_percentile)
     return tiers.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from uptake.operators import activity, approx, funnel, history, onboarding, quality, series, tiers
-from uptake.plans.tables import Inputs, output_folder, publish
+from uptake.plans.tables import Inputs, day_grain, latest_date, output_folder, publish
 from uptake.sources import raw
 
 
@@ -137,7 +137,8 @@ def user_adoption_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_flags(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return tiers.pair_flags(Inputs(spark, data_dir).events(), as_of)
+    daily = day_grain(spark, data_dir)
+    return tiers.pair_flags_from_days(daily, latest_date(daily, as_of))
 
 
 # ---- history ---------------------------------------------------------------
@@ -163,11 +164,12 @@ def reactivated_pairs(spark: SparkSession, data_dir: str, idle_days: int = 14) -
 
 
 def adoption_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.adoption_curve(Inputs(spark, data_dir).events())
+    # The curve reads the tier history twice (levels and spans); both read the checkpointed day grain.
+    return history.adoption_curve_from_days(day_grain(spark, data_dir))
 
 
 def tier_mix_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.tier_mix_by_week(Inputs(spark, data_dir).events())
+    return history.tier_mix_by_week_from_days(day_grain(spark, data_dir))
 
 
 # ---- funnels ---------------------------------------------------------------
@@ -225,23 +227,28 @@ def feature_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def first_use_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.first_use_cohort_retention(Inputs(spark, data_dir).events())
+    daily = day_grain(spark, data_dir)
+    return activity.first_use_cohort_retention_from_days(daily, latest_date(daily))
 
 
 def churn_signal(spark: SparkSession, data_dir: str, as_of=None, idle_days: int = 14) -> DataFrame:
-    return activity.churn_signal(Inputs(spark, data_dir).events(), as_of, idle_days)
+    daily = day_grain(spark, data_dir)
+    return activity.churn_signal_from_days(daily, latest_date(daily, as_of), idle_days)
 
 
 def decline_churn(spark: SparkSession, data_dir: str, days: int = 30, as_of=None) -> DataFrame:
-    return activity.decline_churn(Inputs(spark, data_dir).events(), days, as_of)
+    daily = day_grain(spark, data_dir)
+    return activity.decline_churn_from_days(daily, days, latest_date(daily, as_of))
 
 
 def at_risk_weeks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return activity.at_risk_weeks(Inputs(spark, data_dir).events(), as_of)
+    daily = day_grain(spark, data_dir)
+    return activity.at_risk_weeks_from_days(daily, latest_date(daily, as_of))
 
 
 def calendar_recent_trend(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return activity.calendar_recent_trend(Inputs(spark, data_dir).events(), as_of)
+    daily = day_grain(spark, data_dir)
+    return activity.calendar_recent_trend_from_days(daily, latest_date(daily, as_of))
 
 
 def feature_stickiness(spark: SparkSession, data_dir: str) -> DataFrame:

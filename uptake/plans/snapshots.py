@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators import tiers
-from uptake.plans.tables import Inputs, output_folder
-from uptake.sources.raw import valid_events
+from uptake.operators.grains import daily_counts
+from uptake.plans.tables import day_grain, latest_date, output_folder
 
 
 def write_snapshot(events: DataFrame, table_dir: str, as_of: dt.date | str) -> DataFrame:
     """Write the tier snapshot of ``events`` as of ``as_of`` into ``table_dir``; return that snapshot."""
-    spark = events.sparkSession
+    return write_snapshot_from_days(daily_counts(events), table_dir, as_of)
+
+
+def write_snapshot_from_days(daily: DataFrame, table_dir: str, as_of: dt.date | str) -> DataFrame:
+    """Write the tier snapshot of the day grain ``daily`` as of ``as_of``; return that snapshot."""
+    spark = daily.sparkSession
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    snap = tiers.adoption_tiers_as_of(events, day).select(F.lit(day).alias("as_of"), *tiers.TIER_COLUMNS)
+    snap = tiers.adoption_tiers_as_of_from_days(daily, day).select(F.lit(day).alias("as_of"), *tiers.TIER_COLUMNS)
     (snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of").parquet(table_dir))
     return read_snapshot(spark, table_dir, day)
@@ -35,10 +40,8 @@ def read_snapshot(spark: SparkSession, table_dir: str, as_of: dt.date) -> DataFr
 def adoption_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None,
                             output_dir: str | None = None) -> DataFrame:
     """Snapshot the tiers as of ``as_of`` (default: the latest valid event date)."""
-    inputs = Inputs(spark, data_dir)
-    events = valid_events(inputs.classified())
-    if as_of is None:
-        # The partition value is needed on the driver to name and re-read the partition.
-        as_of = events.select(F.max(F.to_date("event_time"))).first()[0]
+    daily = day_grain(spark, data_dir)
+    # The partition value is needed on the driver to name and re-read the partition.
+    day = latest_date(daily, as_of)
     out = output_folder(spark, "adoption_snapshots", output_dir)
-    return write_snapshot(events, out, as_of)
+    return write_snapshot_from_days(daily, out, day)

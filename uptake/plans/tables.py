@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from uptake.session import new_run_dir
+from uptake.operators.grains import daily_counts
+from uptake.session import new_run_dir, shared_dir
 from uptake.sources import raw, warehouse
 from uptake.sources.catalog import read_feature_catalog
 from uptake.sources.io import table_path
@@ -84,3 +86,19 @@ def publish(df: DataFrame, out: str, name: str, partition_by=None) -> DataFrame:
     path = os.path.join(out, name)
     write_table(df, path, partition_by)
     return read_back(df.sparkSession, path)
+
+
+def day_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day grain of the valid raw events, checkpointed in the shared checkpoint folder.
+
+    Reports that need a default date (the latest event date) compute it from
+    this materialised grain and build the report from it, so the raw export
+    is read once; the checkpoint keeps the grain's user partitioning.
+    """
+    shared_dir(spark)
+    return daily_counts(Inputs(spark, data_dir).events()).checkpoint()
+
+
+def latest_date(daily: DataFrame, as_of=None):
+    """``as_of`` if given, else the latest active day of ``daily`` (one small aggregate)."""
+    return as_of if as_of is not None else daily.agg(F.max("event_date")).first()[0]

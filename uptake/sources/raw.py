@@ -68,7 +68,10 @@ def classify_events(raw: DataFrame) -> DataFrame:
 
 def valid_events(classified: DataFrame) -> DataFrame:
     """Typed events from classified rows: one row per valid raw row, duplicates kept."""
-    return classified.where(F.col("reason").isNull()).select(
+    # The explicit not-null keys are implied by the reason; stating them lets
+    # Parquet skip null keys and keeps joins from adding the checks again.
+    usable = F.col("reason").isNull() & F.col("user_id").isNotNull() & F.col("feature").isNotNull()
+    return classified.where(usable).select(
         "user_id", "feature", "event_type", F.col("parsed_time").alias("event_time")
     )
 
