@@ -101,3 +101,13 @@ def test_change_log_rerun_leaves_the_table_alone(spark, small_dir, scratch):
     grown = events.unionByName(extra)
     merged = rows_of(change_log.merge_change_log(grown, path))
     assert len(merged) >= len(first)
+
+
+def test_published_quarantine_keeps_every_refused_row(spark, odd_dir, scratch):
+    from uptake.plans import reports
+    from uptake.sources import raw
+
+    reports.adoption_tiers(spark, odd_dir, scratch)
+    published = spark.read.parquet(os.path.join(scratch, "rejected_events"))
+    direct = raw.rejected_events(Inputs(spark, odd_dir).classified())
+    assert_same_rows(rows_of(published.select(*direct.columns)), rows_of(direct))

@@ -26,6 +26,12 @@ def daily_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_from_grain(grain: DataFrame) -> DataFrame:
+    """Day rows (as ``daily_counts``) from the valid part of ``classified_day_grain``."""
+    valid = grain.where(F.col("reason").isNull() & F.col("user_id").isNotNull() & F.col("feature").isNotNull())
+    return valid.select("user_id", "feature", "event_date", F.col("n").alias("daily_uses")).repartition("user_id")
+
+
 def weekly_counts(daily: DataFrame) -> DataFrame:
     """Active weeks from day rows: ``user_id, feature, week_start, uses_this_week, active_days,
     first_date, last_date`` (first and last active date inside the week)."""

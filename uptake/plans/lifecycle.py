@@ -1,11 +1,12 @@
 """The full batch run: raw exports in, every adoption table out, restartable.
 
-One run reads the event export once: classified rows are written to a
-staging table (typed time plus reason), from which the quarantine and the
-valid events are read back with partition pruning.  The day grain is
-computed once from the valid events and checkpointed (reliably, in the
-session's checkpoint folder), keeping its user partitioning; the six result
-tables are built from it.  Each table is replaced whole, and a manifest
+One run reads the event export once: its classified day grain (valid
+rows counted per user, feature and day; refused rows counted per distinct
+raw row and reason) is written to a staging table, about the size of the
+day grain rather than of the export.  The quarantine is expanded from it
+row for row, and the day grain is checkpointed (reliably, in the session's
+checkpoint folder) with its user partitioning; the six result tables are
+built from it.  Each table is replaced whole, and a manifest
 records finished tables under a run key, so a restarted run skips finished
 tables and rewrites the rest: no table holds rows twice or rows of an older
 run.
@@ -17,10 +18,9 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from uptake.operators import funnel, series, tiers
-from uptake.operators.grains import daily_counts, weekly_counts
+from uptake.operators.grains import daily_from_grain, weekly_counts
 from uptake.plans.storage import is_committed, record, recorded
 from uptake.plans.tables import Inputs, output_folder, write_table
 from uptake.session import shared_dir
@@ -51,19 +51,10 @@ def lifecycle_batch_run(spark: SparkSession, data_dir: str, output_dir: str | No
     manifest = os.path.join(out, "_manifest")
     done = recorded(spark, manifest, key)
 
-    staging = os.path.join(out, "_staging", key, "classified")
+    staging = os.path.join(out, "_staging", key, "grain")
     if not is_committed(spark, staging):
-        # Valid rows keep only their typed time; refused rows keep their raw text.
-        valid_row = F.col("reason").isNull()
-        classified = inputs.classified().select(
-            "user_id", "feature", "event_type",
-            F.when(~valid_row, F.col("event_time")).alias("event_time"),
-            "parsed_time", "reason",
-            F.when(valid_row, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
-        )
-        write_table(classified, staging, partition_by=["status"])
-    classified = spark.read.parquet(staging)
-    events = raw.valid_events(classified.where(F.col("status") == "valid"))
+        write_table(raw.classified_day_grain(inputs.classified()), staging)
+    grain = spark.read.parquet(staging)
     users = inputs.users()
 
     daily = None
@@ -71,12 +62,12 @@ def lifecycle_batch_run(spark: SparkSession, data_dir: str, output_dir: str | No
     def day_grain():
         nonlocal daily
         if daily is None:
-            daily = daily_counts(events).checkpoint()
+            daily = daily_from_grain(grain).checkpoint()
         return daily
 
     def build(name: str) -> DataFrame:
         if name == "rejected_events":
-            return raw.rejected_events(classified.where(F.col("status") == "rejected"))
+            return raw.rejected_from_grain(grain)
         d = day_grain()
         if name == "first_use_summary":
             return series.first_use_summary_from_days(d)

@@ -12,26 +12,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from uptake.operators import activity, approx, funnel, history, onboarding, quality, series, tiers
+from uptake.operators.grains import daily_from_grain, weekly_counts
 from uptake.plans.tables import Inputs, day_grain, latest_date, output_folder, publish
+from uptake.session import shared_dir
 from uptake.sources import raw
 
 
 def _published_events_report(spark, data_dir, name, build, output_dir=None, with_users=False) -> DataFrame:
-    """Quarantine refused rows, build the report from the valid events and publish it."""
+    """Quarantine refused rows, build the report from the valid events and publish it.
+
+    ``build`` takes the day grain.  The export is read once: its classified
+    day grain (valid day counts plus counted refused rows) is checkpointed
+    in the shared checkpoint folder, and both the quarantine and the report
+    are written from it.
+    """
     inputs = Inputs(spark, data_dir)
     out = output_folder(spark, name, output_dir)
-    classified = inputs.classified()
-    publish(raw.rejected_events(classified), out, "rejected_events")
-    events = raw.valid_events(classified)
-    result = build(events, inputs.users()) if with_users else build(events)
+    shared_dir(spark)
+    grain = raw.classified_day_grain(inputs.classified()).checkpoint()
+    publish(raw.rejected_from_grain(grain), out, "rejected_events")
+    daily = daily_from_grain(grain)
+    result = build(daily, inputs.users()) if with_users else build(daily)
     return publish(result, out, name)
 
 
+def _tiers_from_days(daily):
+    return tiers.usage_standing(tiers.pair_tier_stats_from_days(daily)).select(*tiers.TIER_COLUMNS)
+
+
+def _segmented_from_days(daily, users):
+    return tiers.segment_pairs(tiers.pair_tier_stats_from_days(daily), users)
+
+
+def _funnel_from_days(daily, users):
+    return funnel.funnel_from_pairs(_segmented_from_days(daily, users))
+
+
 # ---- sources -------------------------------------------------------------
 
 def load_feature_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed valid events of the raw export, written with the quarantine beside them."""
-    return _published_events_report(spark, data_dir, "feature_events", lambda ev: ev, output_dir)
+    inputs = Inputs(spark, data_dir)
+    out = output_folder(spark, "feature_events", output_dir)
+    classified = inputs.classified()
+    publish(raw.rejected_events(classified), out, "rejected_events")
+    return publish(raw.valid_events(classified), out, "feature_events")
 
 
 def rejected_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,19 +98,22 @@ def unlisted_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- series ----------------------------------------------------------------
 
 def first_use_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return _published_events_report(spark, data_dir, "first_use_summary", series.first_use_summary, output_dir)
+    return _published_events_report(spark, data_dir, "first_use_summary", series.first_use_summary_from_days,
+                                    output_dir)
 
 
 def weekly_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return _published_events_report(spark, data_dir, "weekly_usage", series.weekly_usage, output_dir)
+    return _published_events_report(spark, data_dir, "weekly_usage",
+                                    lambda d: series.weekly_usage_from_weeks(weekly_counts(d)), output_dir)
 
 
 def weekly_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return _published_events_report(spark, data_dir, "weekly_trend", series.weekly_trend, output_dir)
+    return _published_events_report(spark, data_dir, "weekly_trend",
+                                    lambda d: series.weekly_trend_from_weeks(weekly_counts(d)), output_dir)
 
 
 def rolling_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return _published_events_report(spark, data_dir, "rolling_usage", series.rolling_usage, output_dir)
+    return _published_events_report(spark, data_dir, "rolling_usage", series.rolling_usage_from_days, output_dir)
 
 
 def numbered_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +147,11 @@ def calendar_rolling_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- tiers -----------------------------------------------------------------
 
 def adoption_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return _published_events_report(spark, data_dir, "adoption_tiers", tiers.adoption_tiers, output_dir)
+    return _published_events_report(spark, data_dir, "adoption_tiers", _tiers_from_days, output_dir)
 
 
 def pair_tiers_with_segment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return _published_events_report(spark, data_dir, "pair_tiers_with_segment", tiers.pair_tiers_with_segment,
+    return _published_events_report(spark, data_dir, "pair_tiers_with_segment", _segmented_from_days,
                                     output_dir, with_users=True)
 
 
@@ -175,7 +203,7 @@ def tier_mix_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- funnels ---------------------------------------------------------------
 
 def adoption_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return _published_events_report(spark, data_dir, "adoption_funnel", funnel.adoption_funnel, output_dir,
+    return _published_events_report(spark, data_dir, "adoption_funnel", _funnel_from_days, output_dir,
                                     with_users=True)
 
 

@@ -83,6 +83,36 @@ def rejected_events(classified: DataFrame) -> DataFrame:
     )
 
 
+def classified_day_grain(classified: DataFrame) -> DataFrame:
+    """One aggregate holding both the day grain of the valid rows and the refused rows.
+
+    Valid rows are counted per (user, feature, day); refused rows are counted
+    per distinct raw row and reason.  Columns: ``user_id, feature,
+    event_date, event_type, event_time, reason, n`` (``event_type`` and the
+    raw ``event_time`` only on refused rows, ``event_date`` only on valid
+    ones).  It lets a job read the export once and still write the
+    quarantine row for row (see ``rejected_from_grain``), while what it
+    keeps is about the size of the day grain.
+    """
+    ok = F.col("reason").isNull()
+    return classified.groupBy(
+        "user_id", "feature",
+        F.when(ok, F.to_date("parsed_time")).alias("event_date"),
+        F.when(~ok, F.col("event_type")).alias("event_type"),
+        F.when(~ok, F.col("event_time")).alias("event_time"),
+        "reason",
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def rejected_from_grain(grain: DataFrame) -> DataFrame:
+    """The quarantine from ``classified_day_grain``: each refused row as often as it arrived."""
+    refused = grain.where(F.col("reason").isNotNull())
+    return refused.select(
+        "user_id", "feature", "event_type", "event_time", "reason",
+        F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"),
+    ).drop("copy")
+
+
 def load_feature_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the raw export and return its valid rows as typed events."""
     return valid_events(classify_events(read_feature_events(spark, path, fmt)))
