@@ -1,10 +1,12 @@
 """Weekly use counts kept in a table partitioned by ``week_start``.
 
 Event files are ingested once each.  A run takes the files not yet
-ingested, validates their rows and appends them to a typed staging area
-partitioned by week and batch; it then rebuilds only the weeks those rows
-touch, from the staging partitions of those weeks, and overwrites exactly
-those week partitions of the table.  Every step is keyed by the batch (the
+ingested, reads them once into their classified day grain (valid rows
+counted per user, feature and day; refused rows counted per distinct raw
+row), writes the quarantine from it and appends the day counts to a staging
+area partitioned by week and batch.  It then rebuilds only the weeks those
+rows touch, from the staging partitions of those weeks, and overwrites
+exactly those week partitions of the table.  Every step is keyed by the batch (the
 set of new files), so a run that stops part way can be repeated without
 counting rows twice; a run with no new files changes nothing.
 """
@@ -17,8 +19,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.functions.columns import event_date, week_start
+from uptake.functions.columns import week_start
+from uptake.operators.grains import daily_from_grain
 from uptake.plans.storage import list_data_files, record, recorded_items
+from uptake.session import shared_dir
 from uptake.sources import raw
 
 COLUMNS = ("week_start", "user_id", "feature", "uses_this_week")
@@ -36,13 +40,14 @@ def ingest_new_files(spark: SparkSession, events: str | list[str], table_dir: st
     table = os.path.join(table_dir, "counts")
     if files:
         batch = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
-        classified = raw.classify_events(raw.read_feature_events(spark, files, fmt))
+        shared_dir(spark)
+        grain = raw.classified_day_grain(raw.classify_events(raw.read_feature_events(spark, files, fmt))).checkpoint()
         staged = os.path.join(table_dir, "_staging")
         quarantine = os.path.join(table_dir, "_rejected")
-        (raw.rejected_events(classified).withColumn("batch", F.lit(batch))
+        (raw.rejected_from_grain(grain).withColumn("batch", F.lit(batch))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine))
-        valid = raw.valid_events(classified).select(
-            week_start(event_date("event_time")).alias("week_start"), "user_id", "feature", "event_time"
+        valid = daily_from_grain(grain).select(
+            week_start("event_date").alias("week_start"), "user_id", "feature", "daily_uses"
         ).withColumn("batch", F.lit(batch))
         (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("week_start", "batch").parquet(staged))
@@ -51,7 +56,7 @@ def ingest_new_files(spark: SparkSession, events: str | list[str], table_dir: st
         if touched:
             rebuilt = (
                 spark.read.parquet(staged).where(F.col("week_start").isin(touched))
-                .groupBy("week_start", "user_id", "feature").agg(F.count(F.lit(1)).alias("uses_this_week"))
+                .groupBy("week_start", "user_id", "feature").agg(F.sum("daily_uses").alias("uses_this_week"))
             )
             (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("week_start").parquet(table))
