@@ -111,3 +111,16 @@ def test_published_quarantine_keeps_every_refused_row(spark, odd_dir, scratch):
     published = spark.read.parquet(os.path.join(scratch, "rejected_events"))
     direct = raw.rejected_events(Inputs(spark, odd_dir).classified())
     assert_same_rows(rows_of(published.select(*direct.columns)), rows_of(direct))
+
+
+def test_loaded_events_and_quarantine_cover_the_export(spark, odd_dir, scratch):
+    from uptake.plans import reports
+    from uptake.sources import raw
+
+    valid = reports.load_feature_events(spark, odd_dir, scratch)
+    inputs = Inputs(spark, odd_dir)
+    assert_same_rows(rows_of(valid), rows_of(inputs.events()))
+    published = spark.read.parquet(os.path.join(scratch, "rejected_events"))
+    direct = raw.rejected_events(inputs.classified())
+    assert_same_rows(rows_of(published.select(*direct.columns)), rows_of(direct))
+    assert valid.count() + published.count() == inputs.raw_events().count()

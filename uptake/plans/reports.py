@@ -9,13 +9,16 @@ run folder under the session's shared folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uptake.operators import activity, approx, funnel, history, onboarding, quality, series, tiers
 from uptake.operators.grains import daily_from_grain, weekly_counts
-from uptake.plans.tables import Inputs, day_grain, latest_date, output_folder, publish
+from uptake.plans.tables import Inputs, day_grain, latest_date, output_folder, publish, write_table
 from uptake.session import shared_dir
-from uptake.sources import raw
+from uptake.sources import raw, schemas
 
 
 def _published_events_report(spark, data_dir, name, build, output_dir=None, with_users=False) -> DataFrame:
@@ -51,12 +54,30 @@ def _funnel_from_days(daily, users):
 # ---- sources -------------------------------------------------------------
 
 def load_feature_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Typed valid events of the raw export, written with the quarantine beside them."""
+    """Typed valid events of the raw export, written with the quarantine beside them.
+
+    The export is read once: classified rows are written partitioned by
+    status (valid rows keep only their typed time, refused rows their raw
+    text); the ``status=valid`` partition is the events table and the
+    quarantine is copied out of the small ``status=rejected`` one.
+    """
     inputs = Inputs(spark, data_dir)
     out = output_folder(spark, "feature_events", output_dir)
-    classified = inputs.classified()
-    publish(raw.rejected_events(classified), out, "rejected_events")
-    return publish(raw.valid_events(classified), out, "feature_events")
+    ok = F.col("reason").isNull()
+    classified = inputs.classified().select(
+        "user_id", "feature", "event_type",
+        F.when(~ok, F.col("event_time")).alias("raw_event_time"),
+        F.col("parsed_time").alias("event_time"), "reason",
+        F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
+    )
+    by_status = os.path.join(out, "feature_events_by_status")
+    write_table(classified, by_status, partition_by=["status"])
+    written = spark.read.parquet(by_status)
+    refused = written.where(F.col("status") == "rejected").select(
+        "user_id", "feature", "event_type", F.col("raw_event_time").alias("event_time"), "reason"
+    )
+    publish(refused, out, "rejected_events")
+    return written.where(F.col("status") == "valid").select(*schemas.EVENTS.fieldNames())
 
 
 def rejected_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
