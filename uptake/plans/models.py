@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from uptake.operators.propensity import ACCOUNT_FEATURES, PAIR_FEATURES, account_features, pair_features
 from uptake.plans.tables import Inputs, output_folder
+from uptake.session import shared_dir
 
 
 def _pipeline(features) -> Pipeline:
@@ -34,7 +35,9 @@ def _pipeline(features) -> Pipeline:
 def train_and_score(rows: DataFrame, features, is_test, out: str, score_name: str) -> DataFrame:
     """Fit on the training rows, save the model and test AUC under ``out``, and score every row."""
     spark = rows.sparkSession
-    tagged = rows.withColumn("is_test", is_test)
+    shared_dir(spark)
+    # Fitting, scoring and evaluation all read the feature table: materialise it once.
+    tagged = rows.withColumn("is_test", is_test).checkpoint()
     model = _pipeline(features).fit(tagged.where(~F.col("is_test")))
     model.write().overwrite().save(os.path.join(out, "model"))
     scored = model.transform(tagged).withColumn(score_name, vector_to_array("probability")[1])
