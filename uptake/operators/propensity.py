@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.config import DEFAULT_RULES, TRIAL_SEGMENT, TierRules
-from uptake.functions.columns import PAIR, week_start
+from uptake.functions.columns import PAIR, tier_rank, week_start
 from uptake.operators.grains import daily_counts, latest_day
-from uptake.operators.tiers import pair_tier_stats_from_days
 
 # Early window, in days, used by both models.
 WINDOW_DAYS = 14
@@ -81,8 +80,13 @@ def pair_features(events: DataFrame, users: DataFrame, window_days: int = WINDOW
     pair's first ``window_days`` days from its first use (and how many other
     features the user tried in that time).
     """
-    daily = daily_counts(events)
-    last_day = latest_day(daily)
+    return pair_features_from_days(daily_counts(events), users, window_days, rules)
+
+
+def pair_features_from_days(daily: DataFrame, users: DataFrame, window_days: int = WINDOW_DAYS,
+                            rules: TierRules = DEFAULT_RULES, last_day=None) -> DataFrame:
+    """``pair_features`` from day rows; ``last_day`` defaults to their latest day."""
+    last_day = latest_day(daily) if last_day is None else F.lit(last_day).cast("date")
     first = F.min("event_date").over(Window.partitionBy(*PAIR))
     dated = daily.withColumn("first_date", first)
     offset = F.datediff("event_date", "first_date")
@@ -94,18 +98,20 @@ def pair_features(events: DataFrame, users: DataFrame, window_days: int = WINDOW
         F.count_distinct(F.when(early, week_start("event_date"))).alias("early_weeks"),
         F.sum(F.when(offset == 0, F.col("daily_uses")).otherwise(0)).alias("first_day_uses"),
         F.sum(F.when((offset >= 7) & early, F.col("daily_uses")).otherwise(0)).alias("second_week_uses"),
+        F.sum("daily_uses").alias("total_uses"),
+        # Distinct active weeks of the pair: at most one entry per week.
+        F.size(F.collect_set(week_start("event_date"))).alias("active_weeks"),
     )
-    complete = per_pair.where(F.date_add("first_use_date", window_days - 1) <= last_day)
-    tiers = pair_tier_stats_from_days(daily, rules).select(*PAIR, "tier_rank")
     # Other features the user started within this pair's early window: a
     # range count over the user's first-use days (one row per feature of the
     # user), minus the pair itself; no pairing of a user's features.
     by_user = Window.partitionBy("user_id").orderBy(F.unix_date("first_use_date")).rangeBetween(0, window_days - 1)
-    others = per_pair.select(
-        *PAIR, (F.count(F.lit(1)).over(by_user) - 1).alias("other_features_early")
+    per_pair = per_pair.withColumn("other_features_early", F.count(F.lit(1)).over(by_user) - 1)
+    complete = per_pair.where(F.date_add("first_use_date", window_days - 1) <= last_day).withColumn(
+        "tier_rank", tier_rank("total_uses", "active_weeks", rules)
     )
     seg = users.select("user_id", "user_type")
-    out = complete.join(tiers, list(PAIR)).join(others, list(PAIR), "left").join(seg, "user_id", "left")
+    out = complete.join(seg, "user_id", "left")
     segment = F.col("user_type")
     return out.select(
         *PAIR, "first_use_date",

@@ -19,8 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.operators.propensity import ACCOUNT_FEATURES, PAIR_FEATURES, account_features, pair_features
-from uptake.plans.tables import Inputs, output_folder
+from uptake.operators.propensity import ACCOUNT_FEATURES, PAIR_FEATURES, account_features, pair_features_from_days
+from uptake.plans.tables import Inputs, day_grain, latest_date, output_folder
 from uptake.session import shared_dir
 
 
@@ -77,7 +77,8 @@ def power_user_propensity(spark: SparkSession, data_dir: str, output_dir: str |
     """
     inputs = Inputs(spark, data_dir)
     out = output_folder(spark, "power_user_propensity", output_dir)
-    rows = pair_features(inputs.events(), inputs.users())
+    daily = day_grain(spark, data_dir)
+    rows = pair_features_from_days(daily, inputs.users(), last_day=latest_date(daily))
     is_test = F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
     scored = train_and_score(rows, PAIR_FEATURES, is_test, out, "power_user_score")
     return scored.select("user_id", "feature", "first_use_date", "power_user_score", "is_test", "label")
