@@ -250,3 +250,19 @@ def catalog_adoption_summary(events: DataFrame, catalog: DataFrame, rules: TierR
         "first_use_date",
         days_between("first_use_date", "launched_on").alias("days_from_launch"),
     )
+
+
+def conversion_by_segment_within_days(events: DataFrame, users: DataFrame, days: int = 30,
+                                      rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """Per feature and user segment: share of pairs reaching power user on day 0 to ``days - 1``
+    after first use, to compare trial, paid, enterprise and unmatched users side by side."""
+    ttt = time_to_tier(events, rules).select(*PAIR, "first_use_date", "power_user_date")
+    segmented = ttt.join(users.select("user_id", "user_type"), "user_id", "left").withColumn(
+        "user_type", F.coalesce(F.col("user_type"), F.lit(UNKNOWN_SEGMENT))
+    )
+    lag = F.datediff("power_user_date", "first_use_date")
+    converted = lag.isNotNull() & (lag >= 0) & (lag < days)
+    counts = segmented.groupBy("feature", "user_type").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(converted).alias("converted")
+    )
+    return counts.withColumn("conversion_pct", pct("converted", "pairs"))

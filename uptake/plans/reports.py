@@ -242,6 +242,11 @@ def conversion_within_days(spark: SparkSession, data_dir: str, days: int = 30, a
     return funnel.conversion_within_days(inputs.events(), inputs.users(), days, anchor)
 
 
+def conversion_by_segment_within_days(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return funnel.conversion_by_segment_within_days(inputs.events(), inputs.users(), days)
+
+
 def median_days_to_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.median_days_to_tier(Inputs(spark, data_dir).events())
 
