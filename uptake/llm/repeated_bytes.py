@@ -14,6 +14,7 @@ once however many of its documents hold it.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -139,53 +140,67 @@ def _sorted(frame: pd.DataFrame) -> pd.DataFrame:
     return frame.sort_values(["doc_id", "text"], ignore_index=True)
 
 
-def _by_bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return (mix(hashes) % np.uint64(buckets)).astype(np.int64)
+def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of each anchor in the upper half and 32 bits of its hash in the lower half.
+
+    As many anchors go to a bucket whatever the input size, so 32 bits tell nearly all of them
+    apart; a mistaken match only brings a piece of text along that turns out to be unshared.
+    """
+    hashes = mix(hashes)
+    return (hashes % np.uint64(buckets)) << np.uint64(32) | hashes >> np.uint64(32)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return zlib.compress(values.tobytes(), 1)
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), kind)
 
 
 def _anchor_rows(frame: pd.DataFrame, buckets: int) -> pd.DataFrame:
     """The batch's distinct anchors per bucket, and whether several of its documents hold them."""
     found, holders = [], []
-    for part in slices([_sorted(frame)], "text", 1_000_000):
+    for part in slices([_sorted(frame)], "text", 2_000_000):
         data, bounds = lay_out(list(part["text"]))
         at, hashes, _ = anchors(data, bounds)
         found.append(hashes)
         holders.append(part.index.to_numpy()[np.searchsorted(bounds, at, "right") - 1])
-    hashes, holders = np.concatenate(found), np.concatenate(holders)
-    order = np.argsort(hashes, kind="stable")
-    hashes, holders = hashes[order], holders[order]
-    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
-    last = np.append(first[1:], len(hashes)) - 1
-    several, hashes = holders[first] != holders[last], hashes[first]
-    bucket = _by_bucket(hashes, buckets)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = [(b, int(frame["batch"].iloc[0]), hashes[order[i:j]].tobytes(), several[order[i:j]].tobytes())
+    keys, holders = _keys(np.concatenate(found), buckets), np.concatenate(holders)
+    order = np.argsort(keys, kind="stable")
+    keys, holders = keys[order], holders[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    last = np.append(first[1:], len(keys)) - 1
+    several, keys = holders[first] != holders[last], keys[first]
+    cuts = np.searchsorted(keys, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
+    rows = [(b, int(frame["batch"].iloc[0]), keys[i:j].astype(np.uint32).tobytes(), several[i:j].tobytes())
             for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
     return pd.DataFrame(rows, columns=["bucket", "batch", "anchors", "several"])
 
 
 def _shared_anchors(frame: pd.DataFrame) -> pd.DataFrame:
     """For each batch, its anchors of this bucket that more than one document holds."""
-    lists = [np.frombuffer(a, np.uint64) for a in frame["anchors"]]
+    lists = [np.frombuffer(a, np.uint32) for a in frame["anchors"]]
     _, place, times = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
     shared = (times[place] > 1) | np.frombuffer(b"".join(frame["several"]), bool)
     cuts = np.cumsum([0, *map(len, lists)])
-    return pd.DataFrame({"batch": frame["batch"], "anchors": [
-        hashes[shared[a:b]].tobytes() for hashes, a, b in zip(lists, cuts, cuts[1:])]})
+    return pd.DataFrame({"batch": frame["batch"], "bucket": frame["bucket"], "anchors": [
+        keys[shared[a:b]].tobytes() for keys, a, b in zip(lists, cuts, cuts[1:])]})
 
 
 def _pieces(frame: pd.DataFrame, shared: pd.DataFrame, buckets: int) -> Iterator[tuple]:
     """The text around each shared anchor, once per distinct content, with the places that hold it."""
-    wanted = np.sort(np.frombuffer(b"".join(shared["anchors"]), np.uint64))
+    wanted = np.sort(np.concatenate([np.zeros(0, np.uint64), *(
+        np.frombuffer(a, np.uint32) | np.uint64(b << 32) for b, a in zip(shared["bucket"], shared["anchors"]))]))
     if not len(wanted) or frame.empty:
         return
     batch = int(frame["batch"].iloc[0])
-    for part in slices([_sorted(frame)], "text", 1_000_000):
+    for part in slices([_sorted(frame)], "text", 2_000_000):
         data, bounds = lay_out(list(part["text"]))
         at, hashes, least = anchors(data, bounds)
-        hit = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
-        at, hashes = at[hit], hashes[hit]
+        keys = _keys(hashes, buckets)
+        hit = wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
+        at, hashes, bucket = at[hit], hashes[hit], (keys[hit] >> np.uint64(32)).astype(np.int64)
         if not len(at):
             continue
         # The strings whose smallest hash this anchor is begin at neighbouring positions.
@@ -200,27 +215,26 @@ def _pieces(frame: pd.DataFrame, shared: pd.DataFrame, buckets: int) -> Iterator
         order = np.lexsort((docs, content))
         first = np.append(True, content[order][1:] != content[order][:-1])
         piece, chosen = np.cumsum(first) - 1, order[first]
-        bucket = _by_bucket(hashes, buckets)
         for b in np.unique(bucket[chosen]):
             mine = bucket[chosen] == b
             holders = mine[piece]
             number = (np.cumsum(mine) - 1)[piece[holders]]
             places = order[holders]
             lengths = (ends - starts)[chosen[mine]]
-            yield (int(b), batch, _take(data, starts[chosen[mine]], lengths).tobytes(),
-                   lengths.astype(np.uint8).tobytes(), content[chosen[mine]].tobytes(), docs[chosen[mine]].tobytes(),
-                   number.astype(np.int32).tobytes(), part.index.to_numpy(np.int32)[row[places]].tobytes(),
-                   (starts - bounds[row])[places].astype(np.int32).tobytes(),
-                   (docs[places] > docs[chosen[mine]][number]).tobytes())
+            yield (int(b), batch, _pack(_take(data, starts[chosen[mine]], lengths)), _pack(lengths.astype(np.uint8)),
+                   _pack(docs[chosen[mine]]), _pack(number.astype(np.int32)),
+                   _pack(part.index.to_numpy(np.int32)[row[places]]),
+                   _pack((starts - bounds[row])[places].astype(np.int32)),
+                   _pack(docs[places] > docs[chosen[mine]][number]))
 
 
 def _earlier_strings(frame: pd.DataFrame) -> pd.DataFrame:
     """Which strings of each place also begin in a document with a smaller id, as bits from the place on."""
-    lengths = [np.frombuffer(x, np.uint8).astype(np.int64) for x in frame["lengths"]]
-    content = np.concatenate([np.frombuffer(x, np.uint64) for x in frame["content"]])
-    docs = np.concatenate([np.frombuffer(x, np.int64) for x in frame["docs"]])
-    data, length = np.frombuffer(b"".join(frame["pieces"]), np.uint8), np.concatenate(lengths)
+    lengths = [_unpack(x, np.uint8).astype(np.int64) for x in frame["lengths"]]
+    docs = np.concatenate([_unpack(x, np.int64) for x in frame["docs"]])
+    data, length = np.concatenate([_unpack(x, np.uint8) for x in frame["pieces"]]), np.concatenate(lengths)
     starts = np.cumsum(length) - length
+    content = ByteHashes(data).ranges(starts, starts + length) ^ mix(length.astype(np.uint64))
     order = np.lexsort((docs, content))
     first = np.append(True, content[order][1:] != content[order][:-1])
     chosen, distinct = order[first], np.empty(len(order), np.int64)
@@ -232,14 +246,14 @@ def _earlier_strings(frame: pd.DataFrame) -> pd.DataFrame:
     out, base = [], 0
     for batch, own, number, rows, places, later in zip(frame["batch"], lengths, frame["number"], frame["rows"],
                                                       frame["places"], frame["later"]):
-        piece = base + np.frombuffer(number, np.int32)
+        piece = base + _unpack(number, np.int32)
         base += len(own)
         # A later document of the same batch repeats the whole piece.
-        bits = np.where(np.frombuffer(later, bool), inside[piece], earlier[piece]).astype(np.uint32)
+        bits = np.where(_unpack(later, bool), inside[piece], earlier[piece]).astype(np.uint32)
         hit = bits > 0
         if hit.any():
-            out.append((batch, np.frombuffer(rows, np.int32)[hit].tobytes(),
-                        np.frombuffer(places, np.int32)[hit].tobytes(), bits[hit].tobytes()))
+            out.append((batch, _unpack(rows, np.int32)[hit].tobytes(),
+                        _unpack(places, np.int32)[hit].tobytes(), bits[hit].tobytes()))
     return pd.DataFrame(out, columns=["batch", "rows", "places", "bits"])
 
 
@@ -265,7 +279,7 @@ def _removed(frame: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def remove_repeats(docs: DataFrame, batch_bytes: int = 8 << 20, anchors_per_bucket: int = 1_000_000,
+def remove_repeats(docs: DataFrame, batch_bytes: int = 8 << 20, anchors_per_bucket: int = 300_000,
                    with_bytes: bool = True) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` and, if wanted, ``kept``.
 
@@ -283,8 +297,8 @@ def remove_repeats(docs: DataFrame, batch_bytes: int = 8 << 20, anchors_per_buck
     texts = docs.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
     shared = (texts.groupBy("batch").applyInPandas(
         lambda frame: _anchor_rows(frame, buckets), "bucket long, batch long, anchors binary, several binary")
-        .groupBy("bucket").applyInPandas(_shared_anchors, "batch long, anchors binary"))
-    fields = ["bucket", "batch", "pieces", "lengths", "content", "docs", "number", "rows", "places", "later"]
+        .groupBy("bucket").applyInPandas(_shared_anchors, "batch long, bucket long, anchors binary"))
+    fields = ["bucket", "batch", "pieces", "lengths", "docs", "number", "rows", "places", "later"]
     kinds = ", ".join(f"{name} {'long' if name in ('bucket', 'batch') else 'binary'}" for name in fields)
     pieces = texts.groupBy("batch").cogroup(shared.groupBy("batch")).applyInPandas(
         lambda frame, own: pd.DataFrame(list(_pieces(frame, own, buckets)), columns=fields), kinds)
