@@ -171,7 +171,9 @@ def normalise_archives(written: DataFrame, source: str, target: str) -> DataFram
             sidecar.write("".join(json.dumps(entry) + "\n" for entry in index).encode("utf-8"))
         return pd.DataFrame({"archive": [name], "n_records": [len(index)]})
 
-    return (written.select("file", "number", "revisit", "refers_to").groupBy("file")
+    # The rows are few bytes; without a fixed number of partitions all archives would go to one task.
+    files = max(1, written.select("file").distinct().count())
+    return (written.select("file", "number", "revisit", "refers_to").repartition(files, "file").groupBy("file")
             .applyInPandas(rewrite, "archive string, n_records long"))
 
 
