@@ -36,7 +36,7 @@ class PieceCodec:
     every text exactly.
     """
 
-    def __init__(self, model_file: str, cached_words: int = 1_000_000):
+    def __init__(self, model_file: str, cached_words: int = 400_000):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self._bytes, self._decoded = [0] * 256, []
         self._automaton = ahocorasick.Automaton()
