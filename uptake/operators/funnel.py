@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from uptake.config import DEFAULT_RULES, TIER_NAMES, TRIAL_SEGMENT, UNKNOWN_SEGMENT, TierRules
 from uptake.functions.columns import PAIR, days_between, pct
 from uptake.operators.history import level_dates, time_to_tier
-from uptake.operators.tiers import adoption_tiers, pair_tier_stats, pair_tiers_with_segment
+from uptake.operators.tiers import pair_tier_stats, pair_tiers_with_segment
 
 FUNNEL_COLUMNS = (
     "feature", "total_ever_used", "reached_occasional", "reached_regular", "reached_power_user",
@@ -48,9 +48,11 @@ def funnel_from_pairs(pairs: DataFrame, trial_segment: str = TRIAL_SEGMENT) -> D
         pct("reached_power_user", "reached_regular").alias("regular_to_power_pct"),
         pct("trial_power_users", "trial_users_total").alias("trial_to_power_pct"),
     )
-    # One row per feature: a single-partition window over a handful of rows.
+    # Rates have one decimal, so there are at most 1001 of them to rank however many features there are.
     by_rate = Window.orderBy(F.desc("pct_to_power_user"))
-    return rates.withColumn("power_user_rank", F.dense_rank().over(by_rate).cast("long")).select(*FUNNEL_COLUMNS)
+    ranks = rates.select("pct_to_power_user").distinct().withColumn(
+        "power_user_rank", F.dense_rank().over(by_rate).cast("long"))
+    return rates.join(ranks, "pct_to_power_user").select(*FUNNEL_COLUMNS)
 
 
 def adoption_funnel(events: DataFrame, users: DataFrame, rules: TierRules = DEFAULT_RULES,
@@ -74,8 +76,7 @@ def funnel_by_segment(events: DataFrame, users: DataFrame, rules: TierRules = DE
 
 def first_use_dropoff(events: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """Per feature: share of pairs active on a single day and share still at first use."""
-    tiers = adoption_tiers(events, rules)
-    counts = tiers.groupBy("feature").agg(
+    counts = pair_tier_stats(events, rules).groupBy("feature").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count_if(F.col("engagement_span_days") == 0).alias("single_day_pairs"),
         F.count_if(F.col("adoption_tier") == "first_use").alias("first_use_pairs"),

@@ -88,23 +88,25 @@ def weekly_trend(events: DataFrame) -> DataFrame:
 
 
 def rolling_usage_from_days(daily: DataFrame, widths=ROLLING_WIDTHS) -> DataFrame:
+    """Moving means of the given widths; ``above_rolling_avg`` compares with the 7-day one, else with the first."""
     w = pair_window("event_date")
     uses = F.col("daily_uses")
     means = {n: F.avg(uses).over(w.rowsBetween(-(n - 1), Window.currentRow)) for n in widths}
+    shown = [n for n in (7, 3, 14) if n in widths] + [n for n in widths if n not in (7, 3, 14)]
     by_uses = Window.partitionBy(*PAIR).orderBy(F.desc("daily_uses"))
     return daily.select(
         "user_id", "feature", "event_date", "daily_uses",
-        *[F.round(means[n], 2).alias(f"rolling_{n}day_avg") for n in (7, 3, 14)],
+        *[F.round(means[n], 2).alias(f"rolling_{n}day_avg") for n in shown],
         F.sum(uses).over(upto_current(w)).alias("cumulative_uses"),
-        F.when(uses >= means[7], F.lit(1)).otherwise(F.lit(0)).cast("long").alias("above_rolling_avg"),
+        F.when(uses >= means[shown[0]], F.lit(1)).otherwise(F.lit(0)).cast("long").alias("above_rolling_avg"),
         F.rank().over(by_uses).cast("long").alias("daily_use_rank"),
     )
 
 
-def rolling_usage(events: DataFrame) -> DataFrame:
+def rolling_usage(events: DataFrame, widths=ROLLING_WIDTHS) -> DataFrame:
     """One row per pair and active day: 3-, 7- and 14-row moving means over active days,
     running total, above-7-day-mean flag and busiest-day rank."""
-    return rolling_usage_from_days(daily_counts(events))
+    return rolling_usage_from_days(daily_counts(events), widths)
 
 
 def numbered_events(events: DataFrame) -> DataFrame:
@@ -249,5 +251,5 @@ def calendar_rolling_usage(events: DataFrame, widths=ROLLING_WIDTHS) -> DataFram
         cols[n] = F.round(total / F.least(F.lit(n), since), 2)
     return with_first.select(
         "user_id", "feature", "event_date", "daily_uses",
-        *[cols[n].alias(f"calendar_{n}day_avg") for n in (3, 7, 14)],
+        *[cols[n].alias(f"calendar_{n}day_avg") for n in sorted(widths)],
     )

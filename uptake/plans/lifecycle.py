@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uptake.operators import funnel, series, tiers
 from uptake.operators.grains import daily_from_grain, weekly_counts
-from uptake.plans.storage import is_committed, record, recorded
+from uptake.plans.storage import file_states, is_committed, record, recorded
 from uptake.plans.tables import Inputs, output_folder, write_table
 from uptake.session import shared_dir
 from uptake.sources import raw
@@ -34,11 +34,9 @@ TABLES = (
 
 
 def input_run_key(spark: SparkSession, paths: list[str]) -> str:
-    """A key naming the input files of a run: the same files give the same key."""
-    files = []
-    for p in paths:
-        files.extend(spark.read.format("parquet").load(p).inputFiles())
-    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
+    """A key for the input files of a run; a replaced, grown or added file gives another key."""
+    states = [state for path in paths for state in file_states(spark, path)]
+    return hashlib.sha1("\n".join(states).encode()).hexdigest()[:16]
 
 
 def lifecycle_batch_run(spark: SparkSession, data_dir: str, output_dir: str | None = None,

@@ -351,25 +351,25 @@ def _published_warehouse_report(spark, data_dir, name, build, output_dir=None, w
 
 
 def hosted_first_use_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return _published_warehouse_report(spark, data_dir, "first_use_summary", series.first_use_summary, output_dir)
+    return _published_warehouse_report(spark, data_dir, "hosted_first_use_summary", series.first_use_summary, output_dir)
 
 
 def hosted_weekly_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return _published_warehouse_report(spark, data_dir, "weekly_usage", series.weekly_usage, output_dir)
+    return _published_warehouse_report(spark, data_dir, "hosted_weekly_usage", series.weekly_usage, output_dir)
 
 
 def hosted_weekly_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return _published_warehouse_report(spark, data_dir, "weekly_trend", series.weekly_trend, output_dir)
+    return _published_warehouse_report(spark, data_dir, "hosted_weekly_trend", series.weekly_trend, output_dir)
 
 
 def hosted_rolling_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return _published_warehouse_report(spark, data_dir, "rolling_usage", series.rolling_usage, output_dir)
+    return _published_warehouse_report(spark, data_dir, "hosted_rolling_usage", series.rolling_usage, output_dir)
 
 
 def hosted_adoption_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return _published_warehouse_report(spark, data_dir, "adoption_tiers", tiers.adoption_tiers, output_dir)
+    return _published_warehouse_report(spark, data_dir, "hosted_adoption_tiers", tiers.adoption_tiers, output_dir)
 
 
 def hosted_adoption_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return _published_warehouse_report(spark, data_dir, "adoption_funnel", funnel.adoption_funnel, output_dir,
+    return _published_warehouse_report(spark, data_dir, "hosted_adoption_funnel", funnel.adoption_funnel, output_dir,
                                        with_users=True)

@@ -26,7 +26,7 @@ def adoption_snapshot_as_of(spark: SparkSession, data_dir: str, as_of=None, outp
 def weekly_counts_by_week(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Week-partitioned weekly counts, rewriting only the weeks touched by new event files."""
     out = output_folder(spark, "weekly_counts", output_dir)
-    return weekly_partitions.ingest_new_files(spark, [Inputs(spark, data_dir).path("feature_events")], out)
+    return weekly_partitions.ingest_new_files(spark, Inputs(spark, data_dir).path("feature_events"), out)
 
 
 def tier_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

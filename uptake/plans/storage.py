@@ -37,6 +37,23 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(names)
 
 
+def file_states(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and modification time of each data file at or below ``path``, sorted."""
+    fs, jpath = _fs_and_path(spark, path)
+    found, files = [], fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """``path`` itself if it is a file, else the data files directly below it."""
+    fs, jpath = _fs_and_path(spark, path)
+    return [path] if fs.exists(jpath) and fs.getFileStatus(jpath).isFile() else list_data_files(spark, path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create (or replace) a small text file at ``path``."""
     fs, jpath = _fs_and_path(spark, path)

@@ -65,7 +65,7 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         # Keep values byte for byte: no trimming of surrounding white space.
-        writer = (writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+        writer = (writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option("escape", '"')
                   .option("ignoreTrailingWhiteSpace", "false"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -6,14 +6,18 @@ counted per user, feature and day; refused rows counted per distinct raw
 row), writes the quarantine from it and appends the day counts to a staging
 area partitioned by week and batch.  It then rebuilds only the weeks those
 rows touch, from the staging partitions of those weeks, and overwrites
-exactly those week partitions of the table.  Every step is keyed by the batch (the
-set of new files), so a run that stops part way can be repeated without
-counting rows twice; a run with no new files changes nothing.
+exactly those week partitions of the table.
+
+The files of a batch are written down before any of their rows.  A run that
+stops part way leaves its batch open, and the next run first repeats that
+batch with the same files, replacing what it had staged; files that arrived
+since form a batch of their own.  A run with no new files changes nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +25,12 @@ from pyspark.sql import functions as F
 
 from uptake.functions.columns import week_start
 from uptake.operators.grains import daily_from_grain
-from uptake.plans.storage import list_data_files, record, recorded_items
+from uptake.plans.storage import data_files, list_data_files, read_text, write_text
 from uptake.session import shared_dir
 from uptake.sources import raw
 
 COLUMNS = ("week_start", "user_id", "feature", "uses_this_week")
+FILES_PER_WEEK = 4
 
 
 def ingest_new_files(spark: SparkSession, events: str | list[str], table_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -33,41 +38,49 @@ def ingest_new_files(spark: SparkSession, events: str | list[str], table_dir: st
 
     ``events`` is a folder of event files or an explicit list of files.
     """
-    manifest = os.path.join(table_dir, "_ingested")
-    seen = recorded_items(spark, manifest)
-    candidates = list_data_files(spark, events) if isinstance(events, str) else sorted(events)
-    files = [f for f in candidates if _file_key(f) not in seen]
-    table = os.path.join(table_dir, "counts")
-    if files:
-        batch = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
-        shared_dir(spark)
-        grain = raw.classified_day_grain(raw.classify_events(raw.read_feature_events(spark, files, fmt))).checkpoint()
-        staged = os.path.join(table_dir, "_staging")
-        quarantine = os.path.join(table_dir, "_rejected")
-        (raw.rejected_from_grain(grain).withColumn("batch", F.lit(batch))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine))
-        valid = daily_from_grain(grain).select(
-            week_start("event_date").alias("week_start"), "user_id", "feature", "daily_uses"
-        ).withColumn("batch", F.lit(batch))
-        (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("week_start", "batch").parquet(staged))
-        touched = [r["week_start"] for r in
-                   spark.read.parquet(staged).where(F.col("batch") == batch).select("week_start").distinct().collect()]
-        if touched:
-            rebuilt = (
-                spark.read.parquet(staged).where(F.col("week_start").isin(touched))
-                .groupBy("week_start", "user_id", "feature").agg(F.sum("daily_uses").alias("uses_this_week"))
-            )
-            (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("week_start").parquet(table))
-        for f in files:
-            record(spark, manifest, batch, _file_key(f), 0)
-    return read_counts(spark, table)
+    log = os.path.join(table_dir, "_batches")
+    entries = [os.path.basename(path) for path in list_data_files(spark, log)]
+    batches = {name.removesuffix(".json"): json.loads(read_text(spark, os.path.join(log, name)))
+               for name in entries if name.endswith(".json")}
+    seen = {path for files in batches.values() for path in files}
+    candidates = data_files(spark, events) if isinstance(events, str) else sorted(events)
+    pending = {batch: files for batch, files in batches.items() if f"{batch}.done" not in entries}
+    if new := [path for path in candidates if path not in seen]:
+        batch = hashlib.sha1("\n".join(new).encode()).hexdigest()[:16]
+        write_text(spark, os.path.join(log, f"{batch}.json"), json.dumps(new))
+        pending[batch] = new
+    for batch, files in pending.items():
+        _ingest(spark, batch, files, table_dir, fmt)
+        write_text(spark, os.path.join(log, f"{batch}.done"), "")
+    return read_counts(spark, os.path.join(table_dir, "counts"))
 
 
-def read_counts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*COLUMNS)
+def _ingest(spark: SparkSession, batch: str, files: list[str], table_dir: str, fmt: str) -> None:
+    """Stage one batch of files and rebuild the weeks it touches."""
+    shared_dir(spark)
+    grain = raw.classified_day_grain(raw.classify_events(raw.read_feature_events(spark, files, fmt))).checkpoint()
+    staged = os.path.join(table_dir, "_staging")
+    (raw.rejected_from_grain(grain).withColumn("batch", F.lit(batch))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+     .parquet(os.path.join(table_dir, "_rejected")))
+    valid = daily_from_grain(grain).select(
+        week_start("event_date").alias("week_start"), "user_id", "feature", "daily_uses"
+    ).withColumn("batch", F.lit(batch))
+    # A few files per week, not one per task and week.
+    (valid.repartition("week_start", F.pmod(F.xxhash64("user_id"), F.lit(FILES_PER_WEEK)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("week_start", "batch").parquet(staged))
+    touched = [r["week_start"] for r in
+               spark.read.parquet(staged).where(F.col("batch") == batch).select("week_start").distinct().collect()]
+    if touched:
+        rebuilt = (
+            spark.read.parquet(staged).where(F.col("week_start").isin(touched))
+            .groupBy("week_start", "user_id", "feature").agg(F.sum("daily_uses").alias("uses_this_week"))
+        )
+        (rebuilt.repartition("week_start", F.pmod(F.xxhash64("user_id"), F.lit(FILES_PER_WEEK)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("week_start").parquet(os.path.join(table_dir, "counts")))
 
 
-def _file_key(path: str) -> str:
-    return hashlib.sha1(path.encode()).hexdigest()[:20]
+def read_counts(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).select(*COLUMNS)

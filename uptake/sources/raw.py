@@ -17,10 +17,10 @@ from uptake.sources import schemas
 from uptake.sources.io import read_table
 
 # Accepted layout of an event time once surrounding spaces and tabs are removed.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Accepted layout of a signup date once surrounding spaces are removed.
-SIGNUP_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+SIGNUP_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Quarantine reasons, tested in this order.
 NULL_USER, NULL_FEATURE, BAD_TIME = "null_user", "null_feature", "bad_time"

@@ -13,6 +13,9 @@ from uptake.sources import schemas
 
 BATCH = "batch_id"
 
+# Files count however old they are: an export may arrive with an older time stamp than its predecessors.
+NO_AGE_LIMIT = "36500d"
+
 
 def as_stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a glob."""
@@ -29,6 +32,7 @@ def raw_event_stream(spark: SparkSession, source: str, fmt: str = "parquet", max
     return (
         spark.readStream.schema(schemas.RAW_EVENTS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", NO_AGE_LIMIT)
         .format(fmt)
         .load(as_stream_path(spark, source))
     )
