@@ -5,8 +5,9 @@ import time
 
 import pytest
 
-from tests.builders import events
+from tests.builders import events, users
 from uptake.operators import series
+from uptake.operators.propensity import pair_features
 from uptake.plans import lifecycle, weekly_partitions
 from uptake.sources import raw, schemas
 from uptake.streaming import jobs as streams
@@ -94,3 +95,16 @@ def test_other_moving_average_widths(spark):
     assert [r.above_rolling_avg for r in found] == [1, 0, 1]
     calendar = series.calendar_rolling_usage(rows, widths=(2,)).orderBy("event_date").collect()
     assert [r.calendar_2day_avg for r in calendar] == [2.0, 1.5, 1.0]
+
+
+def test_events_are_numbered_across_days_and_equal_times(spark):
+    times = ["2025-01-06 10:00:00", "2025-01-06 10:00:00", "2025-01-06 09:00:00", "2025-01-07 08:00:00", "2025-02-01 00:00:00"]
+    rows = series.numbered_events(events(spark, [("u", "f", t) for t in times] + [("u", "g", times[0])])).collect()
+    assert sorted((r.feature, r.use_number, str(r.event_time)) for r in rows) == [
+        *[("f", i + 1, t) for i, t in enumerate(sorted(times))], ("g", 1, times[0])]
+
+
+def test_recent_pairs_have_no_label(spark):
+    rows = events(spark, [("old", "f", "2025-01-06 10:00:00"), ("new", "f", "2025-03-01 10:00:00"), ("x", "f", "2025-04-01 10:00:00")])
+    people = users(spark, [("old", "trial", None)])
+    assert {r.user_id: r.label for r in pair_features(rows, people).collect()} == {"old": 0.0, "new": None}

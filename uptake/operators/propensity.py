@@ -85,7 +85,10 @@ def pair_features(events: DataFrame, users: DataFrame, window_days: int = WINDOW
 
 def pair_features_from_days(daily: DataFrame, users: DataFrame, window_days: int = WINDOW_DAYS,
                             rules: TierRules = DEFAULT_RULES, last_day=None) -> DataFrame:
-    """``pair_features`` from day rows; ``last_day`` defaults to their latest day."""
+    """``pair_features`` from day rows; ``last_day`` defaults to their latest day.
+
+    ``label`` is null for pairs that began too recently to tell.
+    """
     last_day = latest_day(daily) if last_day is None else F.lit(last_day).cast("date")
     first = F.min("event_date").over(Window.partitionBy(*PAIR))
     dated = daily.withColumn("first_date", first)
@@ -113,9 +116,11 @@ def pair_features_from_days(daily: DataFrame, users: DataFrame, window_days: int
     seg = users.select("user_id", "user_type")
     out = complete.join(seg, "user_id", "left")
     segment = F.col("user_type")
+    # A pair cannot be a power user before its weeks allow it; twice that time decides the label.
+    followed = F.date_add("first_use_date", 2 * 7 * rules.power_weeks - 1) <= last_day
     return out.select(
         *PAIR, "first_use_date",
-        F.when(F.col("tier_rank") == 4, 1.0).otherwise(0.0).alias("label"),
+        F.when(followed, F.when(F.col("tier_rank") == 4, 1.0).otherwise(0.0)).alias("label"),
         *[F.col(c).cast("double").alias(c) for c in PAIR_FEATURES[:5]],
         F.coalesce("other_features_early", F.lit(0)).cast("double").alias("other_features_early"),
         _segment(segment, [TRIAL_SEGMENT]).alias("is_trial"),

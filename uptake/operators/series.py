@@ -113,15 +113,23 @@ def numbered_events(events: DataFrame) -> DataFrame:
     """Every event numbered 1..n within its pair in time order.
 
     Events of one pair at the same time are interchangeable in the output,
-    so they are first counted per (pair, time) with a map-side combine; a
-    running sum over those counts gives each time's first number, and the
-    rows are regenerated with ``explode(sequence(...))``.  The window holds
-    one row per distinct time of a pair, not one per event, so a pair that
-    sends a large share of all events does not land whole in one task.
+    so they are first counted per (pair, time) with a map-side combine.  Days
+    are numbered first: a running sum over a pair's days gives each day's
+    first number, and a second one runs over the times of one day.  No window
+    holds more than the days of a pair or the times of one of its days.  The
+    rows are regenerated with ``explode(sequence(...))``.
     """
-    per_time = events.groupBy(*PAIR, "event_time").agg(F.count(F.lit(1)).alias("n"))
-    w = pair_window("event_time")
-    before = F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    per_time = events.groupBy(*PAIR, "event_time").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "event_date", F.to_date("event_time"))
+
+    def earlier(window):
+        return F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    days = per_time.groupBy(*PAIR, "event_date").agg(F.sum("n").alias("n")).select(
+        *PAIR, "event_date", earlier(pair_window("event_date")).alias("days_before"))
+    within_day = Window.partitionBy(*PAIR, "event_date").orderBy("event_time")
+    per_time = per_time.withColumn("day_before", earlier(within_day)).join(days, [*PAIR, "event_date"])
+    before = F.col("days_before") + F.col("day_before")
     numbered = per_time.select(*PAIR, "event_time", "n", before.alias("before")).select(
         "user_id", "feature",
         F.explode(F.sequence(F.col("before") + 1, F.col("before") + F.col("n"))).alias("use_number"),

@@ -33,16 +33,20 @@ def _pipeline(features) -> Pipeline:
 
 
 def train_and_score(rows: DataFrame, features, is_test, out: str, score_name: str) -> DataFrame:
-    """Fit on the training rows, save the model and test AUC under ``out``, and score every row."""
+    """Fit on the training rows, save the model and test AUC under ``out``, and score every row.
+
+    Rows without a label are scored only.
+    """
     spark = rows.sparkSession
     shared_dir(spark)
     # Fitting, scoring and evaluation all read the feature table: materialise it once.
     tagged = rows.withColumn("is_test", is_test).checkpoint()
-    model = _pipeline(features).fit(tagged.where(~F.col("is_test")))
+    model = _pipeline(features).fit(tagged.where(~F.col("is_test") & F.col("label").isNotNull()))
     model.write().overwrite().save(os.path.join(out, "model"))
     scored = model.transform(tagged).withColumn(score_name, vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(rawPredictionCol=score_name, labelCol="label",
-                                        metricName="areaUnderROC").evaluate(scored.where(F.col("is_test")))
+                                        metricName="areaUnderROC").evaluate(
+            scored.where(F.col("is_test") & F.col("label").isNotNull()))
     spark.createDataFrame([("test_auc", float(auc))], "metric string, value double").write.mode(
         "overwrite").parquet(os.path.join(out, "metrics"))
     return scored
