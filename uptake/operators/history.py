@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from uptake.config import DEFAULT_RULES, LEVELS, TIER_NAMES, TierRules
 from uptake.functions.columns import PAIR, days_between, tier_name, tier_rank, week_start
-from uptake.operators.grains import daily_counts, pair_window, upto_current
+from uptake.operators.grains import daily_counts, days_up_to, pair_window, upto_current
 
 HISTORY_COLUMNS = (
     "user_id", "feature", "event_date", "running_uses", "running_weeks", "tier", "tier_rank", "previous_tier",
@@ -214,3 +214,52 @@ def level_dates(ttt: DataFrame) -> DataFrame:
           for level in LEVELS]
     )
     return ttt.select(*PAIR, F.inline(arr)).where(F.col("days").isNotNull())
+
+
+def time_to_power_user_curve_from_days(daily: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """Per feature and day since first use: the Kaplan-Meier share of pairs that are power users by then.
+
+    Pairs that are no power users yet count as at risk for as long as they have
+    been followed, up to the latest day of ``daily``.  Pairs are counted per
+    duration first, so the running products cover one row per feature and day.
+    """
+    days, last = days_up_to(daily)
+    pairs = time_to_tier_from_history(tier_history_from_days(days, rules))
+    reached = F.col("days_to_power_user")
+    durations = pairs.select("feature", reached.isNotNull().alias("power"),
+                             F.coalesce(reached, days_between(last, "first_use_date")).alias("day"))
+    counts = durations.groupBy("feature", "day").agg(
+        F.count_if("power").alias("reached"), F.count(F.lit(1)).alias("pairs"))
+    by_day = Window.partitionBy("feature").orderBy("day")
+    at_risk = F.sum("pairs").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    curve = counts.withColumn("at_risk", at_risk).where(F.col("reached") > 0)
+    left = F.sum(F.log1p(-F.col("reached") / F.col("at_risk"))).over(upto_current(by_day))
+    return curve.select("feature", "day", "at_risk", "reached",
+                        F.when(F.col("reached") == F.col("at_risk"), 100.0).otherwise(-100 * F.expm1(left))
+                        .alias("reached_pct"))
+
+
+def feature_launch_adoption(events: DataFrame, catalog: DataFrame, as_of=None,
+                            rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """Per launched feature and level: pairs that reached the level by the end of each whole week since launch.
+
+    Use before the launch counts from week 0.  Launched features without
+    events show 0; weeks that end after ``as_of`` (default: the latest event
+    date) are left out.
+    """
+    days, bound = days_up_to(daily_counts(events), as_of)
+    dates = time_to_tier_from_history(tier_history_from_days(days, rules))
+    levels = F.array(*[F.struct(F.lit(t).alias("level"), F.col(f"{t}_date").alias("reached")) for t in TIER_NAMES])
+    reached = dates.select("feature", F.inline(levels)).where(F.col("reached").isNotNull()).groupBy(
+        "feature", "level", "reached").agg(F.count(F.lit(1)).alias("n"))
+    launched = catalog.where(F.col("launched_on").isNotNull()).select("feature", "launched_on")
+    week = F.greatest(F.lit(0), F.floor(F.datediff("reached", "launched_on") / 7)).cast("long")
+    counts = reached.join(launched, "feature").groupBy("feature", "level", week.alias("week")).agg(F.sum("n").alias("n"))
+    whole_weeks = F.floor((F.datediff(bound, "launched_on") + 1) / 7).cast("long")
+    spine = launched.withColumn("weeks", whole_weeks).where(F.col("weeks") > 0).select(
+        "feature", F.explode(F.array(*map(F.lit, TIER_NAMES))).alias("level"), "weeks").select(
+        "feature", "level", F.explode(F.sequence(F.lit(0).cast("long"), F.col("weeks") - 1)).alias("week"))
+    running = Window.partitionBy("feature", "level").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    return spine.join(counts, ["feature", "level", "week"], "left").select(
+        "feature", "level", F.col("week").alias("weeks_since_launch"),
+        F.coalesce(F.sum("n").over(running), F.lit(0)).alias("cumulative_users"))

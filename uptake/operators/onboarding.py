@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake.functions.columns import pct
+from uptake.functions.columns import days_between, pct
+from uptake.operators.series import first_use
 
 # The sign-up flow of a new account, in order.
 SIGNUP_STEPS = ("account_started", "email_entered", "profile_completed", "account_confirmed")
@@ -68,3 +69,19 @@ def signup_step_funnel(product_events: DataFrame, steps=SIGNUP_STEPS) -> DataFra
         pct("accounts", previous).alias("step_conversion_pct"),
         F.round("median_minutes_from_start", 1).alias("median_minutes_from_start"),
     )
+
+
+def next_feature_adopted(events: DataFrame) -> DataFrame:
+    """Per feature: which feature its users took up next, how many of them, and the median days until then.
+
+    ``next_feature`` is null for users who took up nothing after it.  Features
+    first used at the same time are ordered by name.
+    """
+    by_time = Window.partitionBy("user_id").orderBy("first_use_time", "feature")
+    steps = first_use(events).select(
+        "feature", F.lead("feature").over(by_time).alias("next_feature"),
+        days_between(F.lead("first_use_date").over(by_time), "first_use_date").alias("days"))
+    counts = steps.groupBy("feature", "next_feature").agg(
+        F.count(F.lit(1)).alias("users"), F.median("days").cast("double").alias("median_days"))
+    everyone = F.sum("users").over(Window.partitionBy("feature"))
+    return counts.select("feature", "next_feature", "users", pct("users", everyone).alias("share_pct"), "median_days")

@@ -7,7 +7,7 @@ per active day of one pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.config import ROLLING_WIDTHS
@@ -261,3 +261,24 @@ def calendar_rolling_usage(events: DataFrame, widths=ROLLING_WIDTHS) -> DataFram
         "user_id", "feature", "event_date", "daily_uses",
         *[cols[n].alias(f"calendar_{n}day_avg") for n in sorted(widths)],
     )
+
+
+def usage_momentum_shifts(events: DataFrame, fast: int = 7, slow: int = 28) -> DataFrame:
+    """Active days on which a pair's mean use over ``fast`` active days crosses that over ``slow`` active days.
+
+    Days with equal means have no direction and are passed over; the pair's
+    first direction is no shift.
+    """
+    if not 1 <= fast < slow:
+        raise ValueError("fast must be at least 1 and less than slow")
+    w = pair_window("event_date")
+
+    def mean(width: int) -> Column:
+        return F.avg("daily_uses").over(w.rowsBetween(1 - width, Window.currentRow))
+
+    means = daily_counts(events).select(*PAIR, "event_date", mean(fast).alias("fast"), mean(slow).alias("slow"))
+    directed = means.where(F.col("fast") != F.col("slow")).withColumn(
+        "direction", F.when(F.col("fast") > F.col("slow"), "up").otherwise("down"))
+    shifts = directed.withColumn("before", F.lag("direction").over(w)).where(F.col("before") != F.col("direction"))
+    return shifts.select(*PAIR, "event_date", "direction", F.round("fast", 2).alias("fast_avg"),
+                         F.round("slow", 2).alias("slow_avg"))

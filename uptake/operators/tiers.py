@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from uptake.config import DEFAULT_RULES, UNKNOWN_SEGMENT, TierRules
 from uptake.functions.columns import PAIR, event_date, ratio_pct, tier_name, tier_rank
-from uptake.operators.grains import daily_counts, days_up_to, pair_window, weekly_counts
+from uptake.operators.grains import daily_counts, days_up_to, pair_stats, pair_window, weekly_counts
 
 # Output columns of the tier classification, in order.
 TIER_COLUMNS = (
@@ -180,3 +180,11 @@ def pair_flags_from_days(daily: DataFrame, as_of=None, rules: TierRules = DEFAUL
         F.when(binge, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("is_binge"),
         F.when(top, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("is_top_power_user"),
     )
+
+
+def tier_rule_impact(events: DataFrame, proposed: TierRules, rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """Per feature: how many pairs the ``proposed`` rules would put from which tier into which, unchanged ones included."""
+    return pair_stats(events).groupBy(
+        "feature", tier_name(tier_rank("total_uses", "active_weeks", rules)).alias("current_tier"),
+        tier_name(tier_rank("total_uses", "active_weeks", proposed)).alias("proposed_tier"),
+    ).agg(F.count(F.lit(1)).alias("users"))

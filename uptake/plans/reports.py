@@ -14,11 +14,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.operators import activity, approx, funnel, history, onboarding, quality, series, tiers
+from uptake.config import TierRules
+from uptake.operators import activity, approx, funnel, history, onboarding, quality, series, sessions, tiers
 from uptake.operators.grains import daily_from_grain, weekly_counts
 from uptake.plans.tables import Inputs, day_grain, latest_date, output_folder, publish, write_table
 from uptake.session import shared_dir
-from uptake.sources import raw, schemas
+from uptake.sources import raw, schemas, warehouse
+from uptake.sources.io import read_table
+
+# Stricter tier rules under consideration.
+PROPOSED_RULES = TierRules(occasional_uses=4, regular_uses=12, power_uses=40, regular_weeks=4, power_weeks=8)
 
 
 def _published_events_report(spark, data_dir, name, build, output_dir=None, with_users=False) -> DataFrame:
@@ -61,10 +66,22 @@ def load_feature_events(spark: SparkSession, data_dir: str, output_dir: str | No
     text); the ``status=valid`` partition is the events table and the
     quarantine is copied out of the small ``status=rejected`` one.
     """
-    inputs = Inputs(spark, data_dir)
-    out = output_folder(spark, "feature_events", output_dir)
+    return _write_events(Inputs(spark, data_dir).classified(), output_folder(spark, "feature_events", output_dir))
+
+
+def import_csv_events(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+    """``load_feature_events`` for an export in CSV files with a header line.
+
+    A quoted field may hold line breaks, so each file is read by one task:
+    export large tables as many files.
+    """
+    classified = raw.classify_events(read_table(spark, path, schemas.RAW_EVENTS, "csv"))
+    return _write_events(classified, output_folder(spark, "feature_events", output_dir))
+
+
+def _write_events(classified: DataFrame, out: str) -> DataFrame:
     ok = F.col("reason").isNull()
-    classified = inputs.classified().select(
+    classified = classified.select(
         "user_id", "feature", "event_type",
         F.when(~ok, F.col("event_time")).alias("raw_event_time"),
         F.col("parsed_time").alias("event_time"), "reason",
@@ -72,7 +89,7 @@ def load_feature_events(spark: SparkSession, data_dir: str, output_dir: str | No
     )
     by_status = os.path.join(out, "feature_events_by_status")
     write_table(classified, by_status, partition_by=["status"])
-    written = spark.read.parquet(by_status)
+    written = classified.sparkSession.read.parquet(by_status)
     refused = written.where(F.col("status") == "rejected").select(
         "user_id", "feature", "event_type", F.col("raw_event_time").alias("event_time"), "reason"
     )
@@ -165,6 +182,10 @@ def calendar_rolling_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.calendar_rolling_usage(Inputs(spark, data_dir).events())
 
 
+def usage_momentum_shifts(spark: SparkSession, data_dir: str, fast: int = 7, slow: int = 28) -> DataFrame:
+    return series.usage_momentum_shifts(Inputs(spark, data_dir).events(), fast, slow)
+
+
 # ---- tiers -----------------------------------------------------------------
 
 def adoption_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -190,6 +211,10 @@ def pair_flags(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return tiers.pair_flags_from_days(daily, latest_date(daily, as_of))
 
 
+def tier_rule_impact(spark: SparkSession, data_dir: str, proposed: TierRules = PROPOSED_RULES) -> DataFrame:
+    return tiers.tier_rule_impact(Inputs(spark, data_dir).events(), proposed)
+
+
 # ---- history ---------------------------------------------------------------
 
 def tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +246,10 @@ def tier_mix_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.tier_mix_by_week_from_days(day_grain(spark, data_dir))
 
 
+def time_to_power_user_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.time_to_power_user_curve_from_days(day_grain(spark, data_dir))
+
+
 # ---- funnels ---------------------------------------------------------------
 
 def adoption_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -322,6 +351,14 @@ def signup_step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return onboarding.signup_step_funnel(Inputs(spark, data_dir).product_events())
 
 
+def next_feature_adopted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return onboarding.next_feature_adopted(Inputs(spark, data_dir).events())
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return sessions.user_sessions(Inputs(spark, data_dir).events(), gap_minutes)
+
+
 # ---- estimates -------------------------------------------------------------
 
 def approx_feature_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,3 +410,23 @@ def hosted_adoption_tiers(spark: SparkSession, data_dir: str, output_dir: str |
 def hosted_adoption_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     return _published_warehouse_report(spark, data_dir, "hosted_adoption_funnel", funnel.adoption_funnel, output_dir,
                                        with_users=True)
+
+
+def mapped_event_log(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                     product: warehouse.EventMapping = warehouse.PRODUCT_EVENTS_MAPPING,
+                     launch: warehouse.EventMapping = warehouse.LAUNCH_EVENTS_MAPPING) -> DataFrame:
+    """One adoption log from warehouse event tables with different column names, written as a table."""
+    inputs = Inputs(spark, data_dir)
+    tables = {"product_events": product, "launch_events": launch}
+    first, second = (
+        warehouse.mapped_events(spark.read.parquet(inputs.path(name)), mapping).select(F.lit(name).alias("source"), "*")
+        for name, mapping in tables.items())
+    return publish(first.unionByName(second), output_folder(spark, "mapped_event_log", output_dir), "event_log")
+
+
+def feature_launch_adoption(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    events = warehouse.mapped_events(read_table(spark, inputs.path("launch_events"), schemas.LAUNCH_EVENTS),
+                                     warehouse.LAUNCH_EVENTS_MAPPING)
+    catalog = read_table(spark, inputs.path("launch_catalog"), schemas.FEATURE_CATALOG)
+    return history.feature_launch_adoption(events, catalog, as_of)

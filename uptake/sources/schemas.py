@@ -73,3 +73,12 @@ FEATURE_CATALOG = T.StructType(
         T.StructField("launched_on", T.DateType()),
     ]
 )
+
+# Typed events of features followed from their launch.
+LAUNCH_EVENTS = T.StructType(
+    [
+        T.StructField("account_id", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("happened_at", T.TimestampNTZType()),
+    ]
+)

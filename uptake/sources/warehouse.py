@@ -7,6 +7,8 @@ Parquet reader as a pushed filter.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +58,27 @@ def normalize_product_users(product_users: DataFrame, activated_label: str = ACT
         F.when(F.col("activated_at").isNull(), F.lit("trial")).otherwise(F.lit(activated_label)).alias("user_type"),
         F.to_date("created_at").alias("signup_date"),
     )
+
+
+@dataclass(frozen=True)
+class EventMapping:
+    """Which columns of a warehouse table hold user, feature and time, and a value that rows must have."""
+
+    user: str
+    feature: str
+    time: str
+    where: tuple[str, str] | None = None
+
+
+PRODUCT_EVENTS_MAPPING = EventMapping("user_id", "event_name", "occurred_at", ("event_type", ENGAGEMENT))
+LAUNCH_EVENTS_MAPPING = EventMapping("account_id", "action", "happened_at")
+
+
+def mapped_events(table: DataFrame, mapping: EventMapping) -> DataFrame:
+    """Rows of any event table as canonical events; rows with a null in a mapped column are dropped."""
+    if mapping.where:
+        table = table.where(F.col(mapping.where[0]) == mapping.where[1])
+    return table.select(
+        F.col(mapping.user).cast("string").alias("user_id"), F.col(mapping.feature).alias("feature"),
+        F.lit(ENGAGEMENT).alias("event_type"), F.col(mapping.time).cast("timestamp_ntz").alias("event_time"),
+    ).dropna(subset=["user_id", "feature", "event_time"])
