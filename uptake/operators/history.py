@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from uptake.config import DEFAULT_RULES, LEVELS, TIER_NAMES, TierRules
 from uptake.functions.columns import PAIR, days_between, tier_name, tier_rank, week_start
-from uptake.operators.grains import daily_counts, days_up_to, pair_window, upto_current
+from uptake.operators.grains import daily_counts, days_up_to, latest_day, pair_window, upto_current
 
 HISTORY_COLUMNS = (
     "user_id", "feature", "event_date", "running_uses", "running_weeks", "tier", "tier_rank", "previous_tier",
@@ -190,9 +190,9 @@ def tier_mix_by_week_from_days(daily: DataFrame, rules: TierRules = DEFAULT_RULE
         )),
     ).where(F.col("tier").isNotNull())
     deltas = moves.groupBy("feature", "week_start", "tier").agg(F.sum("delta").alias("delta"))
-    spans = weekly_tier.groupBy("feature").agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
-    # One row per feature: the latest week of any feature closes every spine.
-    spans = spans.withColumn("hi", F.max("hi").over(Window.partitionBy()))
+    # The latest week of any feature closes every spine.
+    spans = weekly_tier.groupBy("feature").agg(F.min("week_start").alias("lo")).withColumn(
+        "hi", week_start(latest_day(daily)))
     spine = spans.select(
         "feature", F.explode(F.array(*[F.lit(t) for t in TIER_NAMES])).alias("tier"),
         _feature_weeks("lo", "hi").alias("week_start"), F.lit(0).cast("long").alias("delta"),
