@@ -3,14 +3,17 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import events
 from tests.compare import assert_same_rows, rows_of
 from uptake.operators import series, tiers
-from uptake.plans import change_log, lifecycle, snapshots, weekly_partitions
+from uptake.plans import change_log, incremental, lifecycle, snapshots, weekly_partitions
 from uptake.plans.tables import Inputs
+from uptake.sources import schemas
 from uptake.sources.io import table_path
-from uptake.sources.raw import read_feature_events
+from uptake.sources.raw import classify_events, read_feature_events, valid_events
 
 
 def _mtimes(folder):
@@ -95,12 +98,60 @@ def test_change_log_rerun_leaves_the_table_alone(spark, small_dir, scratch):
     assert_same_rows(second, first)
     opened = [r for r in first if r[4] is None]
     assert len(opened) == len({(r[0], r[1]) for r in first})
-    # New events for one pair close its open row.
-    extra = events.where(F.col("user_id") == first[0][0]).limit(1).withColumn(
-        "event_time", F.lit(dt.datetime(2026, 1, 4, 12)).cast("timestamp_ntz"))
-    grown = events.unionByName(extra)
-    merged = rows_of(change_log.merge_change_log(grown, path))
-    assert len(merged) >= len(first)
+
+
+def test_change_log_closes_the_open_row_of_a_changed_pair(spark, scratch):
+    path = os.path.join(scratch, "log")
+    early = [("u1", "search", "2025-01-06 10:00:00"), ("u2", "export", "2025-01-06 10:00:00")]
+    change_log.merge_change_log(events(spark, early), path)
+    before = _mtimes(path)
+    later = early + [("u1", "search", "2025-01-13 10:00:00")] * 9
+    log = rows_of(change_log.merge_change_log(events(spark, later), path))
+    first, second = dt.date(2025, 1, 6), dt.date(2025, 1, 13)
+    assert sorted(log, key=str) == [
+        ("u1", "search", "first_use", first, second), ("u1", "search", "occasional", second, None),
+        ("u2", "export", "first_use", first, None)]
+    # Only the bucket of the changed pair is written again.
+    written = set(_mtimes(path)) - set(before)
+    assert len({os.path.dirname(file) for file in written}) == 1
+
+
+def _raw(spark, rows):
+    return spark.createDataFrame([(u, f, "engagement", t) for u, f, t in rows], schemas.RAW_EVENTS)
+
+
+def test_merge_rewrites_only_buckets_with_new_events(spark, small_dir, scratch):
+    export = read_feature_events(spark, table_path(small_dir, "feature_events"))
+    incremental.merge_batch(spark, export, 0, scratch)
+    before = _mtimes(scratch)
+    late = _raw(spark, [("new user", "search", "2020-01-06 10:00:00"), (None, "search", "2020-01-06 10:00:00")])
+    incremental.merge_batch(spark, late, 1, scratch)
+    after = _mtimes(scratch)
+    assert all(after[file] == time for file, time in before.items())
+    written = {os.path.relpath(os.path.dirname(file), scratch).split("/")[0] for file in set(after) - set(before)}
+    assert written == {"days", "pairs", "rejected"}
+    assert len({os.path.dirname(file) for file in set(after) - set(before)}) == 3
+    expected = tiers.adoption_tiers(valid_events(classify_events(export.unionByName(late))))
+    pairs = incremental.current_pairs(spark, scratch)
+    assert_same_rows(rows_of(pairs), rows_of(expected.select(*pairs.columns)))
+
+
+def test_merge_resumed_after_a_stop_counts_no_batch_twice(spark, scratch, monkeypatch):
+    batches = [_raw(spark, [("u1", "search", "2025-01-06 10:00:00")] * n) for n in (2, 3)]
+    incremental.merge_batch(spark, batches[0], 0, scratch)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # The second batch stops when its days are stored and its pairs are not.
+    monkeypatch.setattr(incremental, "pair_stats_from_weeks", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.merge_batch(spark, batches[1], 1, scratch)
+    monkeypatch.undo()
+    assert incremental.merged_batches(spark, scratch) == [0]
+    for n in (0, 1, 1):
+        incremental.merge_batch(spark, batches[n], n, scratch)
+    assert [row.total_uses for row in incremental.current_pairs(spark, scratch).collect()] == [5]
 
 
 def test_published_quarantine_keeps_every_refused_row(spark, odd_dir, scratch):

@@ -1,11 +1,9 @@
 """The tier change log kept as a table (slowly changing history of each pair's tier).
 
-A run rebuilds the runs of equal tier from all events and merges them into
-the stored table: when nothing changed the stored files are left as they
-are; otherwise the table is replaced by the new runs, which closes the open
-row of every pair whose tier changed and opens its new one.  Late events
-can change past days, which is why the runs are rebuilt from the events
-rather than appended.
+A run derives the runs of equal tier from all events, because late events
+can change past days, and compares them with the stored ones.  Only buckets
+that hold a changed pair are written again; that closes the open row of
+every pair whose tier changed and opens its new one.
 """
 
 from __future__ import annotations
@@ -13,26 +11,30 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uptake.operators.history import tier_change_log
-from uptake.plans.storage import is_committed
-from uptake.plans.tables import Inputs, output_folder, write_table
+from uptake.plans import buckets
+from uptake.plans.tables import Inputs, output_folder
+from uptake.session import shared_dir
 from uptake.sources.raw import valid_events
 
-COLUMNS = ("user_id", "feature", "tier", "valid_from", "valid_to")
+LOG = "user_id string, feature string, tier string, valid_from date, valid_to date"
 
 
 def merge_change_log(events: DataFrame, table_path: str) -> DataFrame:
     """Bring the change-log table at ``table_path`` in line with ``events``; return the table."""
     spark = events.sparkSession
-    runs = tier_change_log(events).select(*COLUMNS)
-    if is_committed(spark, table_path):
-        stored = spark.read.parquet(table_path).select(*COLUMNS)
-        changed = runs.exceptAll(stored).limit(1).count() + stored.exceptAll(runs).limit(1).count()
-        if changed == 0:
-            return stored
-    write_table(runs, table_path)
-    return spark.read.parquet(table_path).select(*COLUMNS)
+    shared_dir(spark)
+    runs = tier_change_log(events).select("user_id", "feature", "tier", "valid_from", "valid_to").checkpoint()
+    stored = buckets.read_table(spark, table_path, LOG)
+    # A row found on one side only has changed.
+    sides = runs.withColumn("side", F.lit(1)).unionByName(stored.withColumn("side", F.lit(-1)))
+    changed = sides.groupBy(*runs.columns).agg(F.sum("side").alias("side")).where("side != 0")
+    if touched := buckets.buckets_of(changed):
+        version = max(buckets.versions(spark, table_path), default=-1) + 1
+        buckets.replace_buckets(runs.where(buckets.bucket().isin(touched)), table_path, version, touched)
+    return buckets.read_table(spark, table_path, LOG)
 
 
 def tier_change_log_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,13 +3,11 @@
 Lifetime statistics include distinct day and week counts, which cannot be
 merged from pair totals alone, so the state is kept at the day grain: one
 row per (user, feature, day) with its count, bounded by active days rather
-than by events.  Merging a batch adds its day counts to the stored state and
-derives the pair table from the result; neither step reads earlier events.
+than by events.  Days and pairs are bucketed tables: a batch rewrites only
+the buckets of the pairs it holds, and no step reads earlier events.
 
-Each merge writes a new version of the state under ``state/batch=<n>`` and
-then records the batch in a manifest.  A restart resumes after the last
-recorded batch; a merge that stopped part way is simply redone into its own
-version folder, so no batch is counted twice.
+A batch counts as merged once its pairs are indexed.  A restart resumes at
+the first batch that is not; its days are added once, however often it ran.
 """
 
 from __future__ import annotations
@@ -17,63 +15,45 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from uptake.config import DEFAULT_RULES, TierRules
 from uptake.functions.columns import PAIR, tier_name, tier_rank
-from uptake.operators.grains import daily_counts, pair_stats_from_weeks, weekly_counts
-from uptake.plans.storage import record, recorded_items
+from uptake.operators.grains import daily_from_grain, pair_stats_from_weeks, weekly_counts
+from uptake.plans import buckets
+from uptake.session import shared_dir
 from uptake.sources import raw
 
-PAIR_COLUMNS = ("user_id", "feature", "total_uses", "active_days", "active_weeks",
-                "first_use_date", "last_use_date", "adoption_tier")
+PAIRS = ("user_id string, feature string, total_uses long, active_days long, active_weeks long, "
+         "first_use_date date, last_use_date date, adoption_tier string")
 
 
 def merged_batches(spark: SparkSession, state_dir: str) -> list[int]:
-    return sorted(int(item) for item in recorded_items(spark, os.path.join(state_dir, "_merged")))
+    return buckets.versions(spark, os.path.join(state_dir, "pairs"))
 
 
 def merge_batch(spark: SparkSession, raw_batch: DataFrame, batch_no: int, state_dir: str,
                 rules: TierRules = DEFAULT_RULES) -> None:
     """Validate one raw batch, quarantine its refused rows and merge its events into the state."""
-    done = merged_batches(spark, state_dir)
-    if batch_no in done:
+    if batch_no in merged_batches(spark, state_dir):
         return
-    classified = raw.classify_events(raw_batch)
-    (raw.rejected_events(classified).write.mode("overwrite")
+    shared_dir(spark)
+    grain = raw.classified_day_grain(raw.classify_events(raw_batch)).checkpoint()
+    (raw.rejected_from_grain(grain).write.mode("overwrite")
      .parquet(os.path.join(state_dir, "rejected", f"batch={batch_no}")))
-    new_days = daily_counts(raw.valid_events(classified))
-    previous = [b for b in done if b < batch_no]
-    if previous:
-        old_days = spark.read.parquet(os.path.join(state_dir, "days", f"batch={previous[-1]}"))
-        days = old_days.unionByName(new_days).groupBy(*PAIR, "event_date").agg(
-            F.sum("daily_uses").alias("daily_uses")
-        )
-    else:
-        days = new_days
-    days_path = os.path.join(state_dir, "days", f"batch={batch_no}")
-    days.repartition("user_id").write.mode("overwrite").parquet(days_path)
-    stored = spark.read.parquet(days_path)
-    pairs = pair_stats_from_weeks(weekly_counts(stored.repartition("user_id")))
-    rank = tier_rank("total_uses", "active_weeks", rules)
-    pairs = pairs.select(*PAIR_COLUMNS[:-1], tier_name(rank).alias("adoption_tier"))
-    pairs.write.mode("overwrite").parquet(os.path.join(state_dir, "pairs", f"batch={batch_no}"))
-    record(spark, os.path.join(state_dir, "_merged"), "merged", str(batch_no), 0)
+    days = buckets.merge_days(daily_from_grain(grain), os.path.join(state_dir, "days"), batch_no)
+    stats = pair_stats_from_weeks(weekly_counts(days.repartition("user_id")))
+    tier = tier_name(tier_rank("total_uses", "active_weeks", rules)).alias("adoption_tier")
+    pairs = stats.select(*PAIR, "total_uses", "active_days", "active_weeks", "first_use_date", "last_use_date", tier)
+    buckets.replace_buckets(pairs, os.path.join(state_dir, "pairs"), batch_no, buckets.buckets_of(days))
 
 
 def current_pairs(spark: SparkSession, state_dir: str) -> DataFrame:
     """The pair table after the last merged batch."""
-    done = merged_batches(spark, state_dir)
-    if not done:
-        raise ValueError(f"no batch merged in {state_dir}")
-    return spark.read.parquet(os.path.join(state_dir, "pairs", f"batch={done[-1]}")).select(*PAIR_COLUMNS)
+    return buckets.read_table(spark, os.path.join(state_dir, "pairs"), PAIRS)
 
 
 def merge_batches(spark: SparkSession, batch_paths: list[str], state_dir: str, fmt: str = "parquet") -> DataFrame:
     """Merge raw event batches in order (batch n is ``batch_paths[n]``), resuming after the last merged one."""
-    done = set(merged_batches(spark, state_dir))
     for n, path in enumerate(batch_paths):
-        if n in done:
-            continue
         merge_batch(spark, raw.read_feature_events(spark, path, fmt), n, state_dir)
     return current_pairs(spark, state_dir)

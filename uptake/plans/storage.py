@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,12 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(names)
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly below ``folder``."""
+    fs, jpath = _fs_and_path(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory())
+
+
 def file_states(spark: SparkSession, path: str) -> list[str]:
     """Path, size and modification time of each data file at or below ``path``, sorted."""
     fs, jpath = _fs_and_path(spark, path)
@@ -64,6 +71,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_text_at_once(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all."""
+    folder, name = path.rsplit("/", 1)
+    hidden = f"{folder}/.{name}-{uuid.uuid4().hex[:12]}"
+    write_text(spark, hidden, text)
+    fs, jhidden = _fs_and_path(spark, hidden)
+    if not fs.rename(jhidden, _fs_and_path(spark, path)[1]):
+        raise OSError(f"could not write {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, jpath = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
@@ -106,10 +123,5 @@ def recorded(spark: SparkSession, folder: str, run_key: str) -> dict[str, int]:
     return {e["item"]: e["rows"] for e in manifest_entries(spark, folder) if e["run_key"] == run_key}
 
 
-def recorded_items(spark: SparkSession, folder: str) -> set[str]:
-    """Every item recorded in the manifest, whatever its run."""
-    return {e["item"] for e in manifest_entries(spark, folder)}
-
-
 def _safe(item: str) -> str:
     return "".join(c if c.isalnum() or c in "-_." else "_" for c in item)

@@ -27,15 +27,12 @@ def as_stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def raw_event_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int = 1) -> DataFrame:
-    """The raw event feed as a stream, files taken oldest first."""
-    return (
-        spark.readStream.schema(schemas.RAW_EVENTS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("maxFileAge", NO_AGE_LIMIT)
-        .format(fmt)
-        .load(as_stream_path(spark, source))
-    )
+def raw_event_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw event feed as a stream, files taken oldest first; by default all waiting files at once."""
+    stream = spark.readStream.schema(schemas.RAW_EVENTS).option("maxFileAge", NO_AGE_LIMIT)
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.format(fmt).load(as_stream_path(spark, source))
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:

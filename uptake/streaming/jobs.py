@@ -6,18 +6,17 @@ schedule or continuously; the result readers give the sink's current state.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from uptake.config import LEVELS
 from uptake.functions.columns import PAIR, event_date, tier_name, tier_rank, week_start
-from uptake.operators.grains import pair_stats_from_weeks, weekly_counts
+from uptake.operators.grains import daily_counts, pair_stats_from_weeks, weekly_counts
 from uptake.operators.history import tier_history_from_days, time_to_tier_from_history
+from uptake.plans import buckets
 from uptake.sources import raw, schemas
 from uptake.streaming.feeds import raw_event_stream, read_appended, read_latest, run_to_end, write_batch
 
@@ -82,102 +81,60 @@ def weekly_usage_table(spark: SparkSession, out: str) -> DataFrame:
     return read_latest(spark, os.path.join(out, "weekly"), [*PAIR, "week_start"], WEEKLY)
 
 
-# ---- per-pair day state ----------------------------------------------------------
+# ---- tables of pairs ---------------------------------------------------------------
 
-DAY_ROWS = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("feature", T.StringType()),
-    T.StructField("event_date", T.DateType()), T.StructField("daily_uses", T.LongType()),
-])
-DAY_STATE = T.StructType([
-    T.StructField("days", T.ArrayType(T.IntegerType())), T.StructField("counts", T.ArrayType(T.LongType())),
-])
-EPOCH = pd.Timestamp("1970-01-01")
+def _run_over_days(spark: SparkSession, source: str, out: str, table: str,
+                   derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep ``table`` equal to ``derive(day counts of all events so far)``.
 
+    Each micro-batch is counted per pair and day, added to the stored day
+    counts, and replaces those buckets of the table that its pairs fall into.
+    A batch that is repeated after a stop counts once.
+    """
 
-def _merge_days(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a micro-batch's events to the pair's day counts and emit all of the pair's days.
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = buckets.merge_days(daily_counts(batch), os.path.join(out, "days"), batch_id)
+        buckets.replace_buckets(derive(days.repartition("user_id")), os.path.join(out, table), batch_id,
+                                buckets.buckets_of(days))
 
-    The state holds one counter per active day of the pair (bounded by its
-    active days, not its events); rows arrive in Arrow-sized chunks.
-    """
-    counts: dict[int, int] = {}
-    if state.exists:
-        days, totals = state.get
-        counts = dict(zip((int(d) for d in days), (int(c) for c in totals)))
-    for chunk in chunks:
-        day_numbers = (pd.to_datetime(chunk["event_date"]) - EPOCH).dt.days
-        for day, n in day_numbers.value_counts().items():
-            counts[int(day)] = counts.get(int(day), 0) + int(n)
-    ordered = sorted(counts)
-    state.update(([int(d) for d in ordered], [int(counts[d]) for d in ordered]))
-    yield pd.DataFrame({
-        "user_id": [key[0]] * len(ordered),
-        "feature": [key[1]] * len(ordered),
-        "event_date": [(EPOCH + pd.Timedelta(days=d)).date() for d in ordered],
-        "daily_uses": [counts[d] for d in ordered],
-    })
-
-
-def pair_day_stream(spark: SparkSession, source: str) -> DataFrame:
-    """Stream of the complete day counts of every pair touched by a micro-batch."""
     valid = raw.valid_events(raw.classify_events(raw_event_stream(spark, source)))
-    dated = valid.select(*PAIR, event_date("event_time").alias("event_date"))
-    return dated.groupBy(*PAIR).applyInPandasWithState(
-        _merge_days, DAY_ROWS, DAY_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    run_to_end(_start(valid, os.path.join(out, "_checkpoint"), handle))
 
 
-PAIR_TIERS = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("feature", T.StringType()),
-    T.StructField("total_uses", T.LongType()), T.StructField("active_weeks", T.LongType()),
-    T.StructField("adoption_tier", T.StringType()),
-])
+PAIR_TIERS = "user_id string, feature string, total_uses long, active_weeks long, adoption_tier string"
 
 
-def run_pair_tiers(spark: SparkSession, source: str, out: str) -> None:
-    """Keep every pair's current tier: each micro-batch upserts the pairs it touched."""
+def _tiers(days: DataFrame) -> DataFrame:
+    tier = tier_name(tier_rank("total_uses", "active_weeks")).alias("adoption_tier")
+    return pair_stats_from_weeks(weekly_counts(days)).select(*PAIR, "total_uses", "active_weeks", tier)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stats = pair_stats_from_weeks(weekly_counts(batch))
-        tiers = stats.select(
-            *PAIR, "total_uses", "active_weeks",
-            tier_name(tier_rank("total_uses", "active_weeks")).alias("adoption_tier"),
-        )
-        write_batch(tiers, os.path.join(out, "pair_tiers"), batch_id)
 
-    run_to_end(_start(pair_day_stream(spark, source), os.path.join(out, "_checkpoint"), handle, "update"))
+def run_pair_tiers(spark: SparkSession, source: str, out: str) -> None:
+    """Keep every pair's current tier."""
+    _run_over_days(spark, source, out, "pair_tiers", _tiers)
 
 
 def pair_tiers_table(spark: SparkSession, out: str) -> DataFrame:
-    return read_latest(spark, os.path.join(out, "pair_tiers"), list(PAIR), PAIR_TIERS)
+    return buckets.read_table(spark, os.path.join(out, "pair_tiers"), PAIR_TIERS)
 
 
-MILESTONES = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("feature", T.StringType()),
-    T.StructField("level", T.StringType()), T.StructField("reached_date", T.DateType()),
-])
+MILESTONES = "user_id string, feature string, level string, reached_date date"
 
 
-def run_tier_milestones(spark: SparkSession, source: str, out: str) -> None:
-    """Keep the date each pair first reached each level; late rows can move or withdraw a date.
+def _milestones(days: DataFrame) -> DataFrame:
+    ttt = time_to_tier_from_history(tier_history_from_days(days))
+    levels = F.array(*[F.struct(F.lit(lv).alias("level"), F.col(f"{lv}_date").alias("reached_date"))
+                       for lv in LEVELS])
+    return ttt.select(*PAIR, F.inline(levels)).where(F.col("reached_date").isNotNull())
 
-    Every touched pair re-emits all three levels, with a NULL date for a
-    level not (or no longer) reached, so an upsert by (pair, level) corrects
-    earlier alerts.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ttt = time_to_tier_from_history(tier_history_from_days(batch))
-        levels = F.array(*[F.struct(F.lit(lv).alias("level"), F.col(f"{lv}_date").alias("reached_date"))
-                           for lv in LEVELS])
-        write_batch(ttt.select(*PAIR, F.inline(levels)), os.path.join(out, "milestones"), batch_id)
 
-    run_to_end(_start(pair_day_stream(spark, source), os.path.join(out, "_checkpoint"), handle, "update"))
+def run_tier_milestones(spark: SparkSession, source: str, out: str) -> None:
+    """Keep the date each pair first reached each level; late rows can move or withdraw a date."""
+    _run_over_days(spark, source, out, "milestones", _milestones)
 
 
 def tier_milestones_table(spark: SparkSession, out: str) -> DataFrame:
-    latest = read_latest(spark, os.path.join(out, "milestones"), [*PAIR, "level"], MILESTONES)
-    return latest.where(F.col("reached_date").isNotNull())
+    return buckets.read_table(spark, os.path.join(out, "milestones"), MILESTONES)
 
 
 # ---- daily feature users ------------------------------------------------------------
@@ -210,8 +167,13 @@ def run_feature_daily_users(spark: SparkSession, source: str, out: str) -> None:
                 lambda b, i: write_batch(b, os.path.join(out, "uses"), i), "update")
     q2 = _start(users, os.path.join(out, "_checkpoint_users"),
                 lambda b, i: write_batch(b, os.path.join(out, "users"), i), "update")
-    run_to_end(q1)
-    run_to_end(q2)
+    try:
+        run_to_end(q1)
+        run_to_end(q2)
+    finally:
+        # If one fails, the other must not run on alone.
+        q1.stop()
+        q2.stop()
 
 
 def feature_daily_users_table(spark: SparkSession, out: str) -> DataFrame:
