@@ -232,16 +232,14 @@ def catalog_adoption_summary(events: DataFrame, catalog: DataFrame, rules: TierR
         F.count_distinct("user_id").alias("distinct_users"),
         F.grouping("feature").alias("is_total"),
     )
-    # One row per feature plus the total: a single-partition window over a handful of rows.
-    everyone = Window.partitionBy()
-    with_total = rolled.withColumn(
-        "active_users", F.max(F.when(F.col("is_total") == 1, F.col("distinct_users"))).over(everyone)
-    )
-    per_feature = with_total.where(F.col("is_total") == 0)
+    # The catalog and one row for the total: only these rows meet in the window below.
+    listed = catalog.select("feature", "launched_on", F.lit(0).cast("tinyint").alias("is_total"))
+    total = listed.sparkSession.createDataFrame([(None, None, 1)], listed.schema)
+    wanted = listed.unionByName(total).withColumnsRenamed({"feature": "listed", "is_total": "total"})
+    found = wanted.join(rolled, F.col("listed").eqNullSafe(F.col("feature")) & (F.col("total") == F.col("is_total")), "left")
     active_users = F.col("active_users")
-    # The catalog is a fixed, small list of features.
-    joined = F.broadcast(catalog.select("feature", "launched_on")).join(per_feature, "feature", "left")
-    joined = joined.withColumn("active_users", F.max("active_users").over(everyone))
+    joined = found.withColumn("active_users", F.max(F.when(F.col("total") == 1, F.col("distinct_users"))).over(
+        Window.partitionBy())).where(F.col("total") == 0).drop("feature").withColumnRenamed("listed", "feature")
     users = F.coalesce(F.col("users"), F.lit(0)).cast("long")
     power = F.coalesce(F.col("power_users"), F.lit(0)).cast("long")
     return joined.select(

@@ -25,17 +25,10 @@ def entry_feature_share(events: DataFrame) -> DataFrame:
     per_pair = events.groupBy("user_id", "feature").agg(F.min("event_time").alias("first_time"))
     first_of_user = F.min("first_time").over(Window.partitionBy("user_id"))
     entries = per_pair.withColumn("user_first", first_of_user).where(F.col("first_time") == F.col("user_first"))
-    # Every user has at least one entry feature, so the rollup's total row
-    # counts all users; one aggregate gives both.
-    rolled = entries.rollup("feature").agg(
-        F.count(F.lit(1)).alias("entering_users"),
-        F.count_distinct("user_id").alias("users"),
-        F.grouping("feature").alias("is_total"),
-    )
-    # One row per feature plus the total: a single-partition window over a handful of rows.
-    total = F.max(F.when(F.col("is_total") == 1, F.col("users"))).over(Window.partitionBy())
-    counts = rolled.withColumn("all_users", total).where(F.col("is_total") == 0)
-    return counts.select("feature", "entering_users", pct("entering_users", "all_users").alias("pct_of_users"))
+    # Every user has an entry feature, so the entries also count all users.
+    users = entries.agg(F.count_distinct("user_id")).scalar()
+    counts = entries.groupBy("feature").agg(F.count(F.lit(1)).alias("entering_users"))
+    return counts.select("feature", "entering_users", pct("entering_users", users).alias("pct_of_users"))
 
 
 def signup_step_funnel(product_events: DataFrame, steps=SIGNUP_STEPS) -> DataFrame:

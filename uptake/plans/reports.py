@@ -377,6 +377,11 @@ def approx_feature_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_feature_overlap(Inputs(spark, data_dir).events())
 
 
+def catalog_feature_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return approx.catalog_feature_overlap(inputs.events(), inputs.catalog())
+
+
 # ---- warehouse source ------------------------------------------------------
 
 def _published_warehouse_report(spark, data_dir, name, build, output_dir=None, with_users=False) -> DataFrame:
