@@ -1,7 +1,6 @@
-"""Feature tables for the propensity models: early behaviour of accounts and of pairs.
+"""Feature tables for the propensity models: early behaviour of accounts and of pairs, recent use before a lapse.
 
-Both are plain aggregates over the events inside a fixed early window, so
-they scale like the other reports; the models themselves are Spark ML
+All are plain aggregates over the events inside fixed windows, so they scale like the other reports; the models themselves are Spark ML
 pipelines (see ``uptake.plans.models``).
 """
 
@@ -28,6 +27,19 @@ PAIR_FEATURES = (
 )
 
 
+# Days without use after which a pair has churned, and the dates the churn model learns from.
+CHURN_DAYS = 30
+CHURN_SNAPSHOTS = 4
+
+# A pair is active if it was used less than this many days ago.
+ACTIVE_DAYS = 14
+
+CHURN_FEATURES = (
+    "idle_days", "log_uses", "active_weeks", "log_days_known", "days_used_7", "days_used_14", "days_used_28",
+    "days_used_56", "log_uses_28", "days_used_share",
+)
+
+
 def account_features(product_users: DataFrame, product_events: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """One row per eligible account: behaviour in its first ``window_days`` days, and its label.
 
@@ -128,3 +140,37 @@ def pair_features_from_days(daily: DataFrame, users: DataFrame, window_days: int
         F.when(segment.isNull(), 1.0).otherwise(0.0).alias("is_unknown_segment"),
         F.log1p(F.col("early_uses").cast("double")).alias("log_early_uses"),
     )
+
+
+def churn_features(daily: DataFrame, as_of) -> DataFrame:
+    """One row per active regular or power user of a feature and date: recent use, and whether they churned.
+
+    The dates (``as_of_date``) are ``as_of`` and earlier ones ``CHURN_DAYS``
+    apart.  A row's features use days up to its date.  ``label`` is 1 if no
+    use followed within ``CHURN_DAYS`` days; it is null at ``as_of`` itself,
+    and no day after ``as_of`` is read.
+    """
+    as_of = F.lit(as_of).cast("date")
+    dates = F.array(*[F.date_sub(as_of, CHURN_DAYS * i) for i in range(CHURN_SNAPSHOTS)])
+    dated = daily.where(F.col("event_date") <= as_of).select("*", F.explode(dates).alias("as_of_date"))
+    age = F.datediff("as_of_date", "event_date")
+    known = age >= 0
+    recent = {f"days_used_{n}": F.count_if(known & (age < n)).cast("double") for n in (7, 14, 28, 56)}
+    pairs = dated.where(age >= -CHURN_DAYS).groupBy(*PAIR, "as_of_date").agg(
+        F.sum(F.when(known, F.col("daily_uses"))).alias("total_uses"),
+        F.size(F.collect_set(F.when(known, week_start("event_date")))).alias("active_weeks"),
+        F.min(F.when(known, age)).cast("double").alias("idle_days"),
+        F.max(age).cast("double").alias("days_known"),
+        F.count_if(known).alias("active_days"),
+        F.coalesce(F.sum(F.when(known & (age < 28), F.col("daily_uses"))), F.lit(0)).alias("uses_28"),
+        F.count_if(~known).alias("later_days"),
+        *[column.alias(name) for name, column in recent.items()],
+    )
+    active = pairs.where((F.col("idle_days") < ACTIVE_DAYS) & (tier_rank("total_uses", "active_weeks") >= 3))
+    return active.select(
+        *PAIR, "as_of_date",
+        F.when(F.col("as_of_date") < as_of, (F.col("later_days") == 0).cast("double")).alias("label"),
+        "idle_days", F.log1p("total_uses").alias("log_uses"), F.col("active_weeks").cast("double").alias("active_weeks"),
+        F.log1p("days_known").alias("log_days_known"), *recent, F.log1p("uses_28").alias("log_uses_28"),
+        (F.col("active_days") / (F.col("days_known") + 1)).alias("days_used_share"),
+    )

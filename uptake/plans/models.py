@@ -9,6 +9,7 @@ one-row metrics table with the test-set area under the ROC curve.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,7 +20,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.operators.propensity import ACCOUNT_FEATURES, PAIR_FEATURES, account_features, pair_features_from_days
+from uptake.functions.columns import PAIR
+from uptake.operators.propensity import (ACCOUNT_FEATURES, CHURN_DAYS, CHURN_FEATURES, PAIR_FEATURES,
+                                         account_features, churn_features, pair_features_from_days)
 from uptake.plans.tables import Inputs, day_grain, latest_date, output_folder
 from uptake.session import shared_dir
 
@@ -86,3 +89,19 @@ def power_user_propensity(spark: SparkSession, data_dir: str, output_dir: str |
     is_test = F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
     scored = train_and_score(rows, PAIR_FEATURES, is_test, out, "power_user_score")
     return scored.select("user_id", "feature", "first_use_date", "power_user_score", "is_test", "label")
+
+
+def churn_propensity(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+                     output_dir: str | None = None) -> DataFrame:
+    """Score how likely each active regular or power user of a feature is to stop using it within 30 days.
+
+    ``as_of`` defaults to 30 days before the latest event.  The model learns
+    from earlier dates whose outcomes were known by then.  Users whose id
+    hashes to 0 modulo 5 form the test set.
+    """
+    out = output_folder(spark, "churn_propensity", output_dir)
+    daily = day_grain(spark, data_dir)
+    as_of = as_of or latest_date(daily) - dt.timedelta(days=CHURN_DAYS)
+    is_test = F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
+    scored = train_and_score(churn_features(daily, as_of), CHURN_FEATURES, is_test, out, "churn_score")
+    return scored.where(F.col("as_of_date") == F.lit(as_of)).select(*PAIR, "churn_score")
