@@ -21,8 +21,13 @@ def _key(doc_id: str) -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no text, or no letter in it."""
-    model = language.learn(docs.where(~held_out()))
+    """Drop documents whose language cannot be told: no text, or no letter in it.
+
+    Where no document is labelled with a language to learn from, all others stay.
+    """
+    model = language.learn(docs.where(~held_out() & (F.col("lang") != language.UNDETERMINED)))
+    if model is None:
+        return language.with_letters(docs)
     return language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 

@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from tests.llm.texts import DOC_SCHEMA, documents
 
@@ -18,3 +20,17 @@ def test_stages_keep_clean_documents(spark, scratch, odd_dir):
 def test_odd_tables_run(spark, odd_dir):
     found = corpus_pipeline.run(spark, odd_dir)
     assert found.count() > 500 and found.where("not exact").count() == 0
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_without_known_languages_stay(spark, label):
+    rows = [(5, "the cat and the dog", label, None, 1), (None, "a", label, None, 1), (2**60 + 1, "é", label, None, 1),
+            (7, "123 !", label, None, 1), (8, None, label, None, 1), (9, "", label, None, 1)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOC_SCHEMA), "")
+    assert {tuple(r) for r in kept.collect()} == set(rows[:3])
+
+
+def test_single_held_out_document_stays(spark):
+    docs = spark.createDataFrame([(5, "the cat and the dog", "en", None, 1)], DOC_SCHEMA)
+    assert docs.where(corpus_pipeline.held_out()).count() == 1
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 1

@@ -139,6 +139,15 @@ def learn(labelled: DataFrame, per_language: int = 800) -> LanguageModel | None:
     return LanguageModel.fit(x, sample["lang"].to_numpy(object))
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text has a letter."""
+    @F.pandas_udf("boolean")
+    def lettered(texts: pd.Series) -> pd.Series:
+        return texts.map(has_letter).astype(bool)
+
+    return docs.where(lettered("text"))
+
+
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` of each whole text.
 
