@@ -1,6 +1,7 @@
 """Kept tables and streams against replaced, added, late and oddly written input."""
 
 import os
+import shutil
 import time
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.builders import events, users
 from uptake.operators import series
 from uptake.operators.propensity import pair_features
-from uptake.plans import lifecycle, weekly_partitions
+from uptake.plans import lifecycle, runs, weekly_partitions
 from uptake.sources import raw, schemas
 from uptake.streaming import jobs as streams
 
@@ -59,6 +60,69 @@ def test_stopped_batch_and_later_files_count_once(spark, scratch, monkeypatch):
                      ("2025-02-03", "c", "export", 1)]
 
 
+def put(spark, rows, scratch, path):
+    """Write the rows as the single file ``path``, in place of what it held."""
+    part = os.path.join(scratch, f"part-{time.time_ns()}")
+    export(spark, rows).write.parquet(part)
+    name = next(n for n in os.listdir(part) if n.endswith(".parquet"))
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    shutil.copyfile(os.path.join(part, name), path)
+
+
+def test_replaced_event_file_equals_a_clean_run(spark, scratch):
+    data, out = os.path.join(scratch, "data"), os.path.join(scratch, "out")
+    bad = [("a", "search", "no time")]
+    for rows in (FIRST + bad, FIRST + SECOND + bad, SECOND[1:] + bad, FIRST + bad):
+        put(spark, rows, scratch, f"{data}/feature_events.parquet")
+        found = counts(runs.weekly_counts_by_week(spark, data, out))
+        assert found == counts(runs.weekly_counts_by_week(spark, data))
+        assert weekly_partitions.read_rejected(spark, out).count() == 1
+
+
+def test_one_replaced_file_of_a_folder(spark, scratch):
+    folder, table = os.path.join(scratch, "in %20 é"), os.path.join(scratch, "table")
+    put(spark, FIRST, scratch, f"{folder}/1.parquet")
+    put(spark, SECOND, scratch, f"{folder}/2.parquet")
+    weekly_partitions.ingest_new_files(spark, folder, table)
+    kept = os.path.join(table, "counts", "week_start=2025-02-03")
+    files = sorted(os.listdir(kept))
+    put(spark, THIRD, scratch, f"{folder}/1.parquet")
+    found = counts(weekly_partitions.ingest_new_files(spark, folder, table))
+    assert found == [("2025-01-06", "a", "search", 1), ("2025-01-06", "d", "search", 1), ("2025-02-03", "c", "export", 1)]
+    assert sorted(os.listdir(kept)) == files
+
+
+def test_replaced_and_cleared_folders(spark, scratch):
+    folder, table = os.path.join(scratch, "in"), os.path.join(scratch, "table")
+    export(spark, FIRST + SECOND).write.parquet(folder)
+    weekly_partitions.ingest_new_files(spark, folder, table)
+    export(spark, THIRD).write.mode("overwrite").parquet(folder)
+    expected = [("2025-01-06", "d", "search", 1)]
+    assert counts(weekly_partitions.ingest_new_files(spark, folder, table)) == expected
+    # Without any file left, the rows received stay.
+    assert counts(weekly_partitions.ingest_new_files(spark, os.path.join(scratch, "none"), table)) == expected
+
+
+def test_file_replaced_after_a_stopped_run(spark, scratch, monkeypatch):
+    path, table = os.path.join(scratch, "in", "events.parquet"), os.path.join(scratch, "table")
+    put(spark, FIRST, scratch, path)
+    weekly_partitions.ingest_new_files(spark, path, table)
+    put(spark, SECOND, scratch, path)
+    write = weekly_partitions.write_text
+
+    def stop(session, name, text):
+        if name.endswith(".done"):
+            raise RuntimeError("stopped")
+        write(session, name, text)
+
+    monkeypatch.setattr(weekly_partitions, "write_text", stop)
+    with pytest.raises(RuntimeError):
+        weekly_partitions.ingest_new_files(spark, path, table)
+    monkeypatch.undo()
+    put(spark, THIRD, scratch, path)
+    assert counts(weekly_partitions.ingest_new_files(spark, path, table)) == [("2025-01-06", "d", "search", 1)]
+
+
 def test_stream_takes_files_with_old_time_stamps(spark, scratch):
     folder, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     export(spark, FIRST).write.parquet(folder)

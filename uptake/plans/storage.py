@@ -55,6 +55,17 @@ def file_states(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its store named, as file listings give it."""
+    fs, jpath = _fs_and_path(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
+def file_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with special characters escaped, as ``_metadata.file_path`` gives it."""
+    return _fs_and_path(spark, path)[1].toUri().toString()
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """``path`` itself if it is a file, else the data files directly below it."""
     fs, jpath = _fs_and_path(spark, path)

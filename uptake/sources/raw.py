@@ -54,9 +54,10 @@ def parse_signup_date(text) -> Column:
     return F.when(t.rlike(SIGNUP_DATE_PATTERN), t.try_cast("date"))
 
 
-def classify_events(raw: DataFrame) -> DataFrame:
-    """Raw rows plus ``parsed_time`` (typed time or NULL) and ``reason`` (NULL when valid)."""
-    parsed = raw.select("user_id", "feature", "event_type", "event_time",
+def classify_events(raw: DataFrame, *kept: str) -> DataFrame:
+    """Raw rows (with the further columns ``kept``) plus ``parsed_time`` (typed time or NULL)
+    and ``reason`` (NULL when valid)."""
+    parsed = raw.select("user_id", "feature", "event_type", "event_time", *kept,
                         parse_event_time("event_time").alias("parsed_time"))
     reason = (
         F.when(F.col("user_id").isNull(), F.lit(NULL_USER))
@@ -83,7 +84,7 @@ def rejected_events(classified: DataFrame) -> DataFrame:
     )
 
 
-def classified_day_grain(classified: DataFrame) -> DataFrame:
+def classified_day_grain(classified: DataFrame, *kept: str) -> DataFrame:
     """One aggregate holding both the day grain of the valid rows and the refused rows.
 
     Valid rows are counted per (user, feature, day); refused rows are counted
@@ -92,7 +93,8 @@ def classified_day_grain(classified: DataFrame) -> DataFrame:
     raw ``event_time`` only on refused rows, ``event_date`` only on valid
     ones).  It lets a job read the export once and still write the
     quarantine row for row (see ``rejected_from_grain``), while what it
-    keeps is about the size of the day grain.
+    keeps is about the size of the day grain.  Rows that differ in a column
+    of ``kept`` are counted apart.
     """
     ok = F.col("reason").isNull()
     return classified.groupBy(
@@ -100,15 +102,15 @@ def classified_day_grain(classified: DataFrame) -> DataFrame:
         F.when(ok, F.to_date("parsed_time")).alias("event_date"),
         F.when(~ok, F.col("event_type")).alias("event_type"),
         F.when(~ok, F.col("event_time")).alias("event_time"),
-        "reason",
+        "reason", *kept,
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
-def rejected_from_grain(grain: DataFrame) -> DataFrame:
+def rejected_from_grain(grain: DataFrame, *kept: str) -> DataFrame:
     """The quarantine from ``classified_day_grain``: each refused row as often as it arrived."""
     refused = grain.where(F.col("reason").isNotNull())
     return refused.select(
-        "user_id", "feature", "event_type", "event_time", "reason",
+        "user_id", "feature", "event_type", "event_time", "reason", *kept,
         F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"),
     ).drop("copy")
 
