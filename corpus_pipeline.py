@@ -49,10 +49,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.contaminated(docs, read(spark, sf_dir, "benchmark"))
-    leaked = stored(found.select(_key("doc_id")).distinct(), "leaked")
-    return docs.select("*", _key("doc_id")).join(leaked, "_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a passage of the benchmark; other texts under the same id stay."""
+    named = docs.select("*", F.xxhash64("doc_id", "text").alias("_id"))
+    found = decontamination.contaminated(named.select(F.col("_id").alias("doc_id"), "text"),
+                                         read(spark, sf_dir, "benchmark"))
+    leaked = stored(found.select(F.col("doc_id").alias("_id")).distinct(), "leaked")
+    return named.join(leaked, "_id", "left_anti").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

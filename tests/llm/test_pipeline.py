@@ -34,3 +34,11 @@ def test_single_held_out_document_stays(spark):
     docs = spark.createDataFrame([(5, "the cat and the dog", "en", None, 1)], DOC_SCHEMA)
     assert docs.where(corpus_pipeline.held_out()).count() == 1
     assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 1
+
+
+def test_only_the_leaking_text_of_an_id_is_dropped(spark, scratch):
+    passage = "these fourteen words stand in the benchmark and also in one of the documents"
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(i, t, None, None, 1) for i in (None, 3, 2**60 + 1) for t in (f"See: {passage}", "a clean text", None)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, DOC_SCHEMA), scratch)
+    assert {tuple(r) for r in kept.collect()} == {row for row in rows if not (row[1] or "").startswith("See")}
