@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import (decontamination, exact_dedup, language, pieces, quality, repeated_bytes, sharding,
-                        similar_sets, url_filter, warc)
+from uptake.llm import (decontamination, exact_dedup, fill_middle, language, pieces, quality, ranked_search,
+                        repeated_bytes, sharding, similar_sets, token_counts, url_filter, warc)
 from uptake.llm.tables import read
 from uptake.session import new_run_dir
 
@@ -89,3 +89,23 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     return url_filter.filter_urls(read(spark, data_dir, "pages"), rules).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that each benchmark item's words rank highest."""
+    index = ranked_search.build_index(read(spark, data_dir, "documents"))
+    return ranked_search.search(index, read(spark, data_dir, "benchmark"), k=50)
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document was rearranged for fill-in-the-middle training, with digests of the output and of the way back."""
+    moved = fill_middle.fill_in_middle(read(spark, data_dir, "documents"))
+    return fill_middle.restore(moved).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of tokens of every document, and whether it is too long for a context of 2048."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(read(spark, data_dir, "documents"), tokenizer, limit=2048)

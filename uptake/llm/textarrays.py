@@ -12,6 +12,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
@@ -75,6 +77,16 @@ def slices(frames: Iterable[pd.DataFrame], column: str, chars: int = 4_000_000)
                 yield frame.iloc[a:b]
 
 
+def batch_slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each piece holds about ``size`` bytes of a text column (one row at least)."""
+    for batch in batches:
+        if batch.num_rows:
+            total = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(False).astype(np.int64))
+            cuts = [0, *(np.flatnonzero(np.diff(total // size)) + 1).tolist(), batch.num_rows]
+            for a, b in zip(cuts, cuts[1:]):
+                yield batch.slice(a, b - a)
+
+
 def _layout(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes with a space around each, and the position of each text's first byte (and of the end)."""
     raw = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
