@@ -42,3 +42,28 @@ def test_only_the_leaking_text_of_an_id_is_dropped(spark, scratch):
     rows = [(i, t, None, None, 1) for i in (None, 3, 2**60 + 1) for t in (f"See: {passage}", "a clean text", None)]
     kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, DOC_SCHEMA), scratch)
     assert {tuple(r) for r in kept.collect()} == {row for row in rows if not (row[1] or "").startswith("See")}
+
+
+def test_one_of_each_group_of_near_copies_stays(spark):
+    text = " ".join(f"word{i}" for i in range(200))
+    edited = [text.replace("word7 ", f"other{i} ") for i in range(3)]
+    rows = [(None, edited[0]), (None, edited[1]), (None, "a text of its own under no id"), (9, text), (4, edited[2]),
+            (2**60 + 1, text + " end"), (4, edited[2]), (5, "short"), (6, None), (6, "")]
+    docs = spark.createDataFrame([(*r, None, None, 1) for r in rows], DOC_SCHEMA)
+    kept = {(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()}
+    assert kept == {(4, edited[2]), (None, rows[2][1]), (5, "short"), (6, None), (6, "")}
+    without_ids = corpus_pipeline.drop_near_copies(spark, docs.where("doc_id is null"), "").collect()
+    assert len(without_ids) == 2 and rows[2][1] in {r.text for r in without_ids}
+
+
+def test_stages_take_columns_of_any_name(spark, scratch):
+    spark.createDataFrame([(1, "no such passage")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "one text", None, "a", 1), (2, "one  text", None, "b", 2), (3, "another", None, "c", 3)],
+                                 "doc_id long, text string, lang string, _id string, key long")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, scratch)
+        assert after.columns == docs.columns, name
+    clashing = docs.selectExpr("*", "'x' as _text", "1 as row", "1 as id", "2 as text_sha256", "3 as group")
+    assert corpus_pipeline.drop_exact_copies(spark, clashing, scratch).count() == 2
+    assert corpus_pipeline.drop_near_copies(spark, clashing, scratch).count() == 2
+    assert corpus_pipeline.drop_benchmark_leaks(spark, clashing, scratch).count() == 3

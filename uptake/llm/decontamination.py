@@ -112,6 +112,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, block_chars: int = 8 <<
                 found["doc_id"] = frame["doc_id"].to_numpy()[found["text"]]
                 yield found[["doc_id", "item_id", "equal_words"]]
 
-        return docs.select("doc_id", "text").where(F.col("text").isNotNull()).mapInPandas(search, schema)
+        # Ids pass as text: pandas would round large ones beside null ones.
+        return (docs.select(F.col("doc_id").cast("string"), "text").where(F.col("text").isNotNull())
+                .mapInPandas(search, schema.replace("doc_id long", "doc_id string"))
+                .withColumn("doc_id", F.col("doc_id").cast("long")))
 
     return reduce(DataFrame.unionByName, map(held_against, range(blocks)), spark.createDataFrame([], schema))

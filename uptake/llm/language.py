@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -124,7 +125,7 @@ def learn(labelled: DataFrame, per_language: int = 800) -> LanguageModel | None:
     if not sizes:
         return None
     share = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, per_language / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
     def describe(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -132,7 +133,7 @@ def learn(labelled: DataFrame, per_language: int = 800) -> LanguageModel | None:
             yield pd.DataFrame({"lang": frame["lang"], "x": [features(text).tobytes() for text in frame["text"]]})
 
     sample = (chosen.select("text", "lang").mapInPandas(describe, "lang string, x binary")
-              .toPandas().sort_values(["lang", "x"]))
+              .limit(2 * per_language * len(sizes)).toPandas().sort_values(["lang", "x"]))
     if sample.empty:
         return None
     x = np.frombuffer(b"".join(sample["x"]), np.float32).reshape(len(sample), FEATURES)
@@ -141,11 +142,7 @@ def learn(labelled: DataFrame, per_language: int = 800) -> LanguageModel | None:
 
 def with_letters(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text has a letter."""
-    @F.pandas_udf("boolean")
-    def lettered(texts: pd.Series) -> pd.Series:
-        return texts.map(has_letter).astype(bool)
-
-    return docs.where(lettered("text"))
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -158,9 +155,11 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     kept = docs.drop("lang_pred", "score")
     schema = StructType([*kept.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
-    def predict(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, "text"):
-            found = [model.predict(text) if model else (UNDETERMINED, 0.0) for text in frame["text"]]
-            yield frame.assign(lang_pred=[f[0] for f in found], score=[f[1] for f in found])
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [model.predict(text.as_py()) if model else (UNDETERMINED, 0.0) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+                [*batch.schema.names, "lang_pred", "score"])
 
-    return kept.mapInPandas(predict, schema)
+    return kept.mapInArrow(predict, schema)

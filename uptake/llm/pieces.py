@@ -106,6 +106,10 @@ class PieceCodec:
                 ids.extend(known)
         return ids
 
+    def forget(self) -> None:
+        """Free the memory of the words encoded so far."""
+        self._cache.clear()
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``; the space put before it is taken off."""
         return b"".join(map(self._decoded.__getitem__, ids))[1:].decode("utf-8", "replace")
@@ -144,6 +148,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
             counts = pa.array(np.diff(ends).astype(np.int32), mask=missing[:-1])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, counts, pa.array(exact, pa.bool_())],
                                              ["doc_id", "token_ids", "n_tokens", "exact"])
+        pieces.forget()
 
     return docs.select("doc_id", "text").mapInArrow(
         encode, "doc_id long, token_ids array<int>, n_tokens int, exact boolean")

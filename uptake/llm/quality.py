@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.llm.textarrays import slices, symbol_runs, words
+from uptake.llm.textarrays import batch_slices, slices, symbol_runs, words
 
 WORD_FEATURES = 1 << 16
 STEM_BYTES = 5
@@ -125,19 +126,22 @@ def grade(docs: DataFrame, model: GradeModel | None, wanted: int, least: float =
     ``tail_probability`` is that of reaching grade ``wanted``; documents with at
     least ``least`` are selected.  Null and empty texts are graded by their
     shape alone.  Without a model the figures are null and nothing is selected.
+    Every row gives a row, also with null or repeated ids; columns other than
+    ``doc_id`` and ``text`` are ignored.
     """
-    def predict(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, "text"):
-            tails = model.tails(features(list(frame["text"])))
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batch_slices(batches, "text", 4_000_000):
+            tails = model.tails(features(batch.column("text").to_pylist()))
             tail = tails[:, wanted - 1]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "expected_grade": tails.sum(axis=1),
-                                "tail_probability": tail, "selected": tail >= least})
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(tails.sum(axis=1)), pa.array(tail), pa.array(tail >= least)],
+                ["doc_id", "expected_grade", "tail_probability", "selected"])
 
     schema = "doc_id long, expected_grade double, tail_probability double, selected boolean"
     if model is None:
         return docs.select("doc_id", F.lit(None).cast("double").alias("expected_grade"),
                            F.lit(None).cast("double").alias("tail_probability"), F.lit(False).alias("selected"))
-    return docs.select("doc_id", "text").mapInPandas(predict, schema)
+    return docs.select("doc_id", "text").mapInArrow(predict, schema)
 
 
 def graded_labels(labels: DataFrame) -> DataFrame:

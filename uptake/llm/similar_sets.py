@@ -25,6 +25,11 @@ WORDS = 5
 SAMPLES = 16
 NO_ID = (1 << 63) - 1
 
+# Sizes of the tables in which a block of sets is compared.
+STRIP = 256
+COLUMNS = 1024
+TASK_BYTES = 1 << 25
+
 _ORDERS = mix(np.arange(101, 101 + SAMPLES, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -52,17 +57,18 @@ def set_id(members: np.ndarray) -> int:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, set_id, samples`` (null for a text without words)."""
+    """``doc_id, set_id, size, samples`` (null for a text without words); ``size`` counts the shingles."""
     def sketch(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, "text", 2_000_000):
             sets = shingle_sets(list(frame["text"]))
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"],
                 "set_id": pd.array([set_id(s) if len(s) else None for s in sets], "Int64"),
+                "size": [len(s) for s in sets],
                 "samples": [np.array([(s * order).min() for order in _ORDERS], np.uint64).view(np.int64)
                             if len(s) else None for s in sets]})
 
-    return docs.mapInPandas(sketch, "doc_id long, set_id long, samples array<long>")
+    return docs.mapInPandas(sketch, "doc_id long, set_id long, size long, samples array<long>")
 
 
 def _buckets(sets: DataFrame, runs: int, small: int) -> DataFrame:
@@ -98,37 +104,48 @@ def _buckets(sets: DataFrame, runs: int, small: int) -> DataFrame:
     return every.join(kept, "path").select("path", "set_id", "n")
 
 
+def _strips(n: int) -> list[slice]:
+    """Rows to work on at once, so that a table of all pairs of ``n`` sets is never needed in wide numbers."""
+    return [slice(start, start + STRIP) for start in range(0, n, STRIP)]
+
+
 def _similar(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     """Which pairs of sets reach the similarity."""
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], np.float32)
     if len(sets) == 2:
         common = np.full((2, 2), len(np.intersect1d(*sets, assume_unique=True)), np.float32)
     else:
         _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        row, shared = np.repeat(np.arange(len(sets)), sizes), times[column] > 1
+        row, shared = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), times[column] > 1
         row, column = row[shared], (np.cumsum(times > 1) - 1)[column[shared]]
         common, order = np.zeros((len(sets), len(sets)), np.float32), np.argsort(column, kind="stable")
         row, column = row[order], column[order]
-        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
-            a, b = np.searchsorted(column, [start, start + 2048])
-            present = np.zeros((len(sets), 2048), np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            a, b = np.searchsorted(column, [start, start + COLUMNS])
+            present = np.zeros((len(sets), COLUMNS), np.float32)
             present[row[a:b], column[a:b] - start] = 1
-            common += present @ present.T
-    alike = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-3
+            for strip in _strips(len(sets)):
+                common[strip] += present[strip] @ present.T
+    alike = np.empty(common.shape, bool)
+    for strip in _strips(len(sets)):
+        either = sizes[strip, None] + sizes[None, :] - common[strip]
+        alike[strip] = common[strip] >= similarity * either.astype(np.float64) - 1e-3
     np.fill_diagonal(alike, False)
     return alike
 
 
-def _met_before(path: int, paths: list[np.ndarray]) -> np.ndarray | bool:
-    """Which pairs also share a bucket with a smaller path, where their link is counted."""
+def _forget_met_before(alike: np.ndarray, path: int, paths: list[np.ndarray]) -> None:
+    """Take out the pairs that also share a bucket with a smaller path, where their link is counted."""
     earlier = [p[p < path] for p in paths]
     flat = np.concatenate(earlier)
-    if not len(flat):
-        return False
     values, column = np.unique(flat, return_inverse=True)
-    present = np.zeros((len(paths), len(values)), np.float32)
-    present[np.repeat(np.arange(len(paths)), [len(e) for e in earlier]), column] = 1
-    return present @ present.T > 0
+    row = np.repeat(np.arange(len(paths)), [len(e) for e in earlier])
+    for start in range(0, len(values), COLUMNS):
+        inside = (column >= start) & (column < start + COLUMNS)
+        present = np.zeros((len(paths), min(COLUMNS, len(values) - start)), np.float32)
+        present[row[inside], column[inside] - start] = 1
+        for strip in _strips(len(paths)):
+            alike[strip] &= present[strip] @ present.T == 0
 
 
 def _compare(frame: pd.DataFrame, similarity: float) -> pd.DataFrame:
@@ -145,17 +162,20 @@ def _compare(frame: pd.DataFrame, similarity: float) -> pd.DataFrame:
         linked = alike.any(axis=1)
         if not linked.any():
             continue
-        new = alike & ~np.asarray(_met_before(path, [np.frombuffer(p, np.int64) for p in block["paths"]]))
         group = np.arange(len(block))
         while True:
-            least = np.minimum(group, np.where(alike, group[None, :], len(block)).min(axis=1))
+            least = group.copy()
+            for strip in _strips(len(block)):
+                least[strip] = np.minimum(group[strip], np.where(alike[strip], group[None, :], len(block)).min(axis=1))
             least = least[least]
             if (least == group).all():
                 break
             group = least
+        _forget_met_before(alike, path, [np.frombuffer(p, np.int64) for p in block["paths"]])
+        copies = block["copies"].to_numpy(np.int64)
+        links = np.concatenate([alike[strip] @ copies for strip in _strips(len(block))])
         ids = block["set_id"].to_numpy()
-        out.append(pd.DataFrame({"set_id": ids, "links": new @ block["copies"].to_numpy(np.int64),
-                                 "hub": ids[group]})[linked])
+        out.append(pd.DataFrame({"set_id": ids, "links": links, "hub": ids[group]})[linked])
     return pd.concat(out) if out else pd.DataFrame({"set_id": [], "links": [], "hub": []}, dtype=np.int64)
 
 
@@ -190,7 +210,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     docs = docs.select(F.coalesce(F.col("doc_id"), F.lit(NO_ID)).alias("doc_id"), "text")
     members = stored(_sketches(docs), "similar-sketches")
     sets = members.where(F.col("set_id").isNotNull()).groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("samples").alias("samples"))
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("size").alias("size"),
+        F.first("samples").alias("samples"))
     sets = stored(sets, "similar-sets")
     pieces = F.ceil(F.col("n") / block)
     rows = (_buckets(sets, runs_for(recall, similarity), small)
@@ -213,8 +234,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
 
     blocks = docs.join(wanted.hint("shuffle_hash"), "doc_id").select("text", "set_id", "places", "copies").mapInPandas(
         to_blocks, "path long, low int, high int, piece int, set_id long, copies long, shingles binary, paths binary")
-    n_rows = wanted.select(F.explode("places").alias("p")).agg(F.sum("p.pieces")).first()[0] or 0
-    tasks = max(1, -(-n_rows // rows_per_task))
+    n_rows, n_bytes = wanted.select("size", F.explode("places").alias("p")).agg(
+        F.sum("p.pieces"), F.sum(8 * F.col("size") * F.col("p.pieces"))).first()
+    tasks = max(1, -(-(n_rows or 0) // rows_per_task), -(-(n_bytes or 0) // TASK_BYTES))
     links = stored(
         blocks.withColumn("task", F.pmod(F.xxhash64("path", "low", "high"), F.lit(tasks))).groupBy("task")
         .applyInPandas(lambda frame: _compare(frame, similarity), "set_id long, links long, hub long"), "similar-links")

@@ -90,9 +90,9 @@ def normalise(source: BinaryIO, target: BinaryIO, revisits: dict[int, str]) -> l
     return index
 
 
-def _page_id(urn: str) -> int | None:
+def _page_id(urn: str) -> str | None:
     value = urn.removeprefix("<urn:page:").removesuffix(">")
-    return None if value == "none" else int(value)
+    return None if value == "none" else value
 
 
 def _place(path: str) -> tuple[fs.FileSystem, str]:
@@ -118,7 +118,7 @@ def write_streams(pages: DataFrame, folder: str, archive_bytes: int = 256 << 20)
                     out, packer = store.open_output_stream(posixpath.join(root, name), compression=None), \
                         zlib.compressobj(6, zlib.DEFLATED, 31)
                 payload = (html if isinstance(html, str) else "").encode("utf-8")
-                record = page_record("none" if pd.isna(page_id) else str(int(page_id)),
+                record = page_record("none" if page_id is None else page_id,
                                      url if isinstance(url, str) else None, payload)
                 out.write(packer.compress(record))
                 rows.append((name, number, page_id, len(payload), hashlib.sha256(payload).hexdigest()))
@@ -132,8 +132,10 @@ def write_streams(pages: DataFrame, folder: str, archive_bytes: int = 256 << 20)
             out.write(packer.flush())
             out.close()
 
-    return pages.select("page_id", "url", "html").mapInPandas(
-        write, "file string, number int, page_id long, payload_bytes long, payload_digest string")
+    # Ids pass as text here and below: pandas would round large ones beside null ones.
+    return pages.select(F.col("page_id").cast("string"), "url", "html").mapInPandas(
+        write, "file string, number int, page_id string, payload_bytes long, payload_digest string"
+    ).withColumn("page_id", F.col("page_id").cast("long"))
 
 
 def repeated_payloads(written: DataFrame, least_bytes: int = 100) -> DataFrame:
@@ -161,7 +163,7 @@ def normalise_archives(written: DataFrame, source: str, target: str) -> DataFram
         _, out = _place(target)
         store.create_dir(out, recursive=True)
         repeats = frame[frame["revisit"]]
-        revisits = {int(n): "none" if pd.isna(r) else str(int(r))
+        revisits = {int(n): "none" if r is None else r
                     for n, r in zip(repeats["number"], repeats["refers_to"])}
         name = f"{uuid.uuid4().hex}.warc.gz"
         with store.open_input_stream(posixpath.join(root, frame["file"].iloc[0]), compression=None) as raw, \
@@ -173,7 +175,7 @@ def normalise_archives(written: DataFrame, source: str, target: str) -> DataFram
 
     # The rows are few bytes; without a fixed number of partitions all archives would go to one task.
     files = max(1, written.select("file").distinct().count())
-    return (written.select("file", "number", "revisit", "refers_to").repartition(files, "file").groupBy("file")
+    return (written.select("file", "number", "revisit", F.col("refers_to").cast("string")).repartition(files, "file").groupBy("file")
             .applyInPandas(rewrite, "archive string, n_records long"))
 
 
@@ -201,12 +203,12 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     rows.append((_page_id(headers["WARC-Record-ID"]), length, digest, kind, refers_to, name,
                                  entry["offset"]))
             yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type",
-                                              "refers_to", "archive", "offset"]
-                               ).astype({"page_id": "Int64", "refers_to": "Int64"})
+                                              "refers_to", "archive", "offset"])
 
     return archives.select("archive").mapInPandas(
-        read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
-              "archive string, offset long")
+        read, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string, "
+              "archive string, offset long"
+    ).withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
