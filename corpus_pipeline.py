@@ -15,9 +15,14 @@ from uptake.llm.tables import read, stored
 from uptake.session import new_run_dir
 
 
+def _rows_by(docs: DataFrame, **keys: Column) -> DataFrame:
+    """The whole rows as one column ``row``, so that no column clashes with the keys beside it."""
+    return docs.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in keys.items()])
+
+
 def _key(doc_id: str) -> Column:
     """An id to join by, in which null equals null."""
-    return F.coalesce(F.col(doc_id), F.lit((1 << 63) - 1)).alias("_id")
+    return F.coalesce(F.col(doc_id), F.lit((1 << 63) - 1))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,28 +38,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of equal texts, and one of its repeated rows."""
-    kept = exact_dedup.deduplicate(docs).where("kept").select(_key("doc_id"), F.col("text_sha256").alias("_text"))
-    named = docs.select("*", _key("doc_id"), F.sha2(exact_dedup.normalised(F.col("text")), 256).alias("_text"))
-    return named.join(kept, ["_id", "_text"]).dropDuplicates(["_id", "_text"]).select(docs.columns)
+    kept = exact_dedup.deduplicate(docs).where("kept").select(_key("doc_id").alias("id"), "text_sha256")
+    rows = _rows_by(docs, id=_key("doc_id"), text_sha256=F.sha2(exact_dedup.normalised(F.col("text")), 256))
+    return rows.join(kept, ["id", "text_sha256"]).dropDuplicates(["id", "text_sha256"]).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep the document with the smallest id of each group of near-duplicates, and one of its repeated rows.
 
-    Different texts under one id stay if one of them does.
+    Rows are told apart by id and text; a null id counts as larger than all others.
     """
-    groups = similar_sets.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(_key("doc_id"))
-    return docs.select("*", _key("doc_id")).join(kept, "_id", "left_semi").select(docs.columns)
+    rows = _rows_by(docs, key=F.xxhash64("doc_id", "text"))
+    groups = stored(similar_sets.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+                    .select(F.col("doc_id").alias("key"), F.col("class_id").alias("group")).distinct(), "near-groups")
+    first = F.min_by("key", F.struct(_key("id"), "key"))
+    kept = (groups.join(rows.select("key", F.col("row.doc_id").alias("id")).distinct(), "key")
+            .groupBy("group").agg(first.alias("key")).select("key"))
+    return rows.join(kept, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark; other texts under the same id stay."""
-    named = docs.select("*", F.xxhash64("doc_id", "text").alias("_id"))
-    found = decontamination.contaminated(named.select(F.col("_id").alias("doc_id"), "text"),
+    rows = _rows_by(docs, key=F.xxhash64("doc_id", "text"))
+    found = decontamination.contaminated(rows.select(F.col("key").alias("doc_id"), "row.text"),
                                          read(spark, sf_dir, "benchmark"))
-    leaked = stored(found.select(F.col("doc_id").alias("_id")).distinct(), "leaked")
-    return named.join(leaked, "_id", "left_anti").select(docs.columns)
+    leaked = stored(found.select(F.col("doc_id").alias("key")).distinct(), "leaked")
+    return rows.join(leaked, "key", "left_anti").select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
