@@ -1,4 +1,4 @@
-"""Tables of pairs kept as hash buckets, so that a merge rewrites only the buckets it touches.
+"""Tables of pairs or users kept as hash buckets, so that a merge rewrites only the buckets it touches.
 
 A merge writes the new content of its buckets to a fresh folder and then one
 small index file, ``index/<version>.json``, naming the folder that holds each
@@ -22,9 +22,9 @@ BUCKETS = 64
 DAYS = "user_id string, feature string, event_date date, daily_uses long"
 
 
-def bucket() -> Column:
-    """The bucket of a pair."""
-    return F.pmod(F.xxhash64(*PAIR), F.lit(BUCKETS)).cast("int")
+def bucket(keys: tuple[str, ...] = PAIR) -> Column:
+    """The bucket of a pair, or of other keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
@@ -59,19 +59,25 @@ def read_version(spark: SparkSession, root: str, version: int, schema: str) -> D
     return _read(spark, root, held, schema)
 
 
-def buckets_of(rows: DataFrame) -> list[int]:
+def read_before(spark: SparkSession, root: str, version: int, touched: list[int], schema: str) -> DataFrame:
+    """All rows that the ``touched`` buckets had before merge ``version``."""
+    names = {f"bucket={b}" for b in touched}
+    return _read(spark, root, {name: at for name, at in _held(spark, root, version).items() if name in names}, schema)
+
+
+def buckets_of(rows: DataFrame, keys: tuple[str, ...] = PAIR) -> list[int]:
     """The buckets that have rows here, at most ``BUCKETS`` numbers."""
-    return [row[0] for row in rows.select(bucket()).distinct().collect()]
+    return [row[0] for row in rows.select(bucket(keys)).distinct().collect()]
 
 
-def replace_buckets(rows: DataFrame, root: str, version: int, touched: list[int]) -> None:
+def replace_buckets(rows: DataFrame, root: str, version: int, touched: list[int], keys: tuple[str, ...] = PAIR) -> None:
     """Make ``rows`` the whole content of the ``touched`` buckets; a finished version stays as it is."""
     spark = rows.sparkSession
     if version in versions(spark, root):
         return
     folder = f"{version}-{uuid.uuid4().hex[:12]}"
     # Rebalancing gives each bucket few files, and several tasks if it is large.
-    placed = rows.withColumn("bucket", bucket()).hint("rebalance", F.col("bucket"))
+    placed = rows.withColumn("bucket", bucket(keys)).hint("rebalance", F.col("bucket"))
     placed.write.partitionBy("bucket").parquet(f"{root}/{folder}")
     gone = {f"bucket={b}" for b in touched}
     held = {name: at for name, at in _held(spark, root, version).items() if name not in gone}
@@ -89,9 +95,7 @@ def merge_days(new_days: DataFrame, root: str, version: int) -> DataFrame:
         shared_dir(spark)
         new = new_days.select("user_id", "feature", "event_date", "daily_uses").checkpoint()
         touched = buckets_of(new)
-        held = _held(spark, root, version)
-        names = {f"bucket={b}" for b in touched}
-        old = _read(spark, root, {name: at for name, at in held.items() if name in names}, DAYS)
+        old = read_before(spark, root, version, touched, DAYS)
         days = old.unionByName(new).groupBy(*PAIR, "event_date").agg(F.sum("daily_uses").alias("daily_uses"))
         replace_buckets(days, root, version, touched)
     return read_version(spark, root, version, DAYS)

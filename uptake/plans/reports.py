@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.config import TierRules
-from uptake.operators import activity, approx, funnel, history, onboarding, quality, series, sessions, tiers
+from uptake.operators import (activity, approx, experience, funnel, history, onboarding, quality, series, sessions,
+                              spelling, tiers)
 from uptake.operators.grains import daily_from_grain, weekly_counts
 from uptake.plans.tables import Inputs, day_grain, latest_date, output_folder, publish, write_table
 from uptake.session import shared_dir
@@ -89,7 +90,7 @@ def _write_events(classified: DataFrame, out: str) -> DataFrame:
     )
     by_status = os.path.join(out, "feature_events_by_status")
     write_table(classified, by_status, partition_by=["status"])
-    written = classified.sparkSession.read.parquet(by_status)
+    written = classified.sparkSession.read.schema(classified.schema).parquet(by_status)
     refused = written.where(F.col("status") == "rejected").select(
         "user_id", "feature", "event_type", F.col("raw_event_time").alias("event_time"), "reason"
     )
@@ -133,6 +134,15 @@ def unlisted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unlisted_features(inputs.events(), inputs.catalog())
 
 
+def repaired_feature_log(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                         max_distance: int = 2) -> DataFrame:
+    """The valid events with misspelled features put right, written with the repairs and the quarantine beside them."""
+    out = output_folder(spark, "repaired_feature_log", output_dir)
+    events = load_feature_events(spark, data_dir, out)
+    repairs = publish(spelling.feature_repairs(events, Inputs(spark, data_dir).catalog(), max_distance), out, "feature_repairs")
+    return publish(spelling.repaired_events(events, repairs), out, "repaired_events")
+
+
 # ---- series ----------------------------------------------------------------
 
 def first_use_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -250,6 +260,10 @@ def time_to_power_user_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.time_to_power_user_curve_from_days(day_grain(spark, data_dir))
 
 
+def events_with_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experience.events_with_tier(Inputs(spark, data_dir).events())
+
+
 # ---- funnels ---------------------------------------------------------------
 
 def adoption_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uptake.plans import change_log, lifecycle, snapshots, weekly_partitions
+from uptake.plans import change_log, lifecycle, reach, snapshots, weekly_partitions
 from uptake.plans.tables import Inputs, output_folder
 from uptake.streaming import jobs as streams
 
@@ -68,3 +68,17 @@ def streaming_feature_daily_users(spark: SparkSession, data_dir: str, output_dir
     streams.run_feature_daily_users(spark, Inputs(spark, data_dir).path("feature_events"), out)
     return streams.feature_daily_users_table(spark, out)
 
+
+def streaming_user_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                            gap_minutes: int = 30) -> DataFrame:
+    """Sessions per user kept current from the event stream."""
+    out = output_folder(spark, "stream_sessions", output_dir)
+    streams.run_user_sessions(spark, Inputs(spark, data_dir).path("feature_events"), out, gap_minutes)
+    return streams.user_sessions_table(spark, out)
+
+
+def reach_for_date_range(spark: SparkSession, data_dir: str, ranges=None, output_dir: str | None = None) -> DataFrame:
+    """Uses and distinct users per feature in any ranges of dates, from a summary that takes in new event files."""
+    out = output_folder(spark, "reach", output_dir)
+    reach.update_summary(spark, Inputs(spark, data_dir).path("feature_events"), out)
+    return reach.reach(reach.read_summary(spark, out), ranges)

@@ -95,7 +95,7 @@ def ingest_new_files(spark: SparkSession, events: str | list[str], table_dir: st
     ``events`` is an event file, a folder of them or an explicit list of files.
     """
     log = Log.read(spark, table_dir)
-    changes = _changes(spark, events, log)
+    changes = file_changes(spark, events, log)
     if changes or log.stopped():
         batch = f"b{len(log.batches):08d}"
         entry = os.path.join(table_dir, "_files", batch)
@@ -106,7 +106,7 @@ def ingest_new_files(spark: SparkSession, events: str | list[str], table_dir: st
     return read_counts(spark, os.path.join(table_dir, "counts"))
 
 
-def _changes(spark: SparkSession, events: str | list[str], log: Log) -> dict[str, str | None]:
+def file_changes(spark: SparkSession, events: str | list[str], log: Log) -> dict[str, str | None]:
     """The state of each new or changed file, and None for the former files of a replaced folder."""
     known = {path: log.batches[batch][path] for path, batch in log.latest().items()}
     listed = data_files(spark, events) if isinstance(events, str) else events

@@ -14,9 +14,11 @@ from pyspark.sql import types as T
 
 from uptake.config import LEVELS
 from uptake.functions.columns import PAIR, event_date, tier_name, tier_rank, week_start
+from uptake.operators import sessions
 from uptake.operators.grains import daily_counts, pair_stats_from_weeks, weekly_counts
 from uptake.operators.history import tier_history_from_days, time_to_tier_from_history
 from uptake.plans import buckets
+from uptake.session import shared_dir
 from uptake.sources import raw, schemas
 from uptake.streaming.feeds import raw_event_stream, read_appended, read_latest, run_to_end, write_batch
 
@@ -137,6 +139,41 @@ def tier_milestones_table(spark: SparkSession, out: str) -> DataFrame:
     return buckets.read_table(spark, os.path.join(out, "milestones"), MILESTONES)
 
 
+# ---- sessions -----------------------------------------------------------------------
+
+SESSIONS = ("user_id string, session_start timestamp_ntz, session_end timestamp_ntz, uses long, "
+            "features array<string>")
+USER = ("user_id",)
+
+
+def run_user_sessions(spark: SparkSession, source: str, out: str, gap_minutes: int = 30) -> None:
+    """Keep every user's sessions; late rows lengthen, join or add sessions however old they are.
+
+    Each micro-batch is cut into stretches, which are joined with the stored
+    sessions of the users' buckets; those buckets are then replaced.  A batch
+    that is repeated after a stop counts once.  Keep ``gap_minutes`` the same
+    for all runs over one ``out``.
+    """
+    table = os.path.join(out, "sessions")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in buckets.versions(spark, table):
+            return
+        shared_dir(spark)
+        new = sessions.stretches(batch, gap_minutes).checkpoint()
+        touched = buckets.buckets_of(new, USER)
+        old = buckets.read_before(spark, table, batch_id, touched, SESSIONS)
+        merged = sessions.joined_stretches(old.unionByName(new), gap_minutes)
+        buckets.replace_buckets(merged, table, batch_id, touched, USER)
+
+    valid = raw.valid_events(raw.classify_events(raw_event_stream(spark, source)))
+    run_to_end(_start(valid, os.path.join(out, "_checkpoint"), handle))
+
+
+def user_sessions_table(spark: SparkSession, out: str) -> DataFrame:
+    return sessions.counted_features(buckets.read_table(spark, os.path.join(out, "sessions"), SESSIONS))
+
+
 # ---- daily feature users ------------------------------------------------------------
 
 FEATURE_DAY_USES = T.StructType([
