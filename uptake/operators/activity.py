@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake.config import DEFAULT_RULES, TierRules
+from uptake.config import DEFAULT_RULES, UNKNOWN_SEGMENT, TierRules
 from uptake.functions.columns import PAIR, pct, week_start
 from uptake.operators.grains import daily_counts, days_up_to, latest_day, pair_window, weekly_counts
 from uptake.operators.series import weekly_usage_from_weeks
@@ -211,3 +211,19 @@ def feature_stickiness(events: DataFrame) -> DataFrame:
         avg_daily.alias("avg_daily_users"),
         F.round(F.lit(100.0) * F.col("user_days") / (F.col("weekly_users") * 7), 1).alias("stickiness_pct"),
     )
+
+
+def usage_cube_from_days(daily: DataFrame, users: DataFrame) -> DataFrame:
+    """Uses and distinct users per month, feature and user segment, with all subtotals.
+
+    Null in a column means all its values together.  Totals over months and
+    features are first taken within each user, who then is one row in every
+    total and can be counted without a distinct count.
+    """
+    months = daily.select("user_id", F.trunc("event_date", "month").alias("month"), "feature", "daily_uses")
+    rows = months.groupingSets([["user_id", "month", "feature"], ["user_id", "month"], ["user_id", "feature"], ["user_id"]],
+                               "user_id", "month", "feature").agg(F.sum("daily_uses").alias("uses"))
+    segments = users.select("user_id", "user_type")
+    typed = rows.join(segments, "user_id", "left").withColumn("user_type", F.coalesce("user_type", F.lit(UNKNOWN_SEGMENT)))
+    return typed.groupingSets([["month", "feature", "user_type"], ["month", "feature"]], "month", "feature", "user_type").agg(
+        F.sum("uses").alias("uses"), F.count(F.lit(1)).alias("users"))

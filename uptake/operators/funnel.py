@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from uptake.config import DEFAULT_RULES, TIER_NAMES, TRIAL_SEGMENT, UNKNOWN_SEGMENT, TierRules
 from uptake.functions.columns import PAIR, days_between, pct
 from uptake.operators.history import level_dates, time_to_tier
-from uptake.operators.tiers import pair_tier_stats, pair_tiers_with_segment
+from uptake.operators.tiers import pair_tier_stats, pair_tier_stats_from_days, pair_tiers_with_segment
 
 FUNNEL_COLUMNS = (
     "feature", "total_ever_used", "reached_occasional", "reached_regular", "reached_power_user",
@@ -212,6 +212,36 @@ def early_use_lift(events: DataFrame, users: DataFrame, window_days: int = 14, r
     )
 
 
+def early_use_lift_adjusted_from_days(daily: DataFrame, users: DataFrame, window_days: int = 14,
+                                      rules: TierRules = DEFAULT_RULES, trial_segment: str = TRIAL_SEGMENT) -> DataFrame:
+    """Power-user rates of early and later trial users of a feature, compared among similar users only.
+
+    Users are similar when they signed up in the same month and used equally
+    many other features during the trial.  The rates of each such group are
+    averaged with the group's size as weight, the same for both columns, so
+    that eager users do not count for more on one side.  Groups with early or
+    late users only are left out.
+    """
+    signed = users.where((F.col("user_type") == trial_segment) & F.col("signup_date").isNotNull()).select(
+        "user_id", "signup_date")
+    since_signup = F.datediff("event_date", "signup_date")
+    tried = daily.join(signed, "user_id").groupBy(*PAIR).agg(
+        F.max(since_signup.between(0, window_days - 1).cast("int")).alias("in_trial"),
+        F.first("signup_date").alias("signup_date"))
+    others = F.sum("in_trial").over(Window.partitionBy("user_id")) - F.col("in_trial")
+    traits = tried.select(*PAIR, "signup_date", F.trunc("signup_date", "month").alias("month"), others.alias("others"))
+    pairs = pair_tier_stats_from_days(daily, rules).select(*PAIR, "first_use_date", "tier_rank").join(traits, list(PAIR))
+    lag = F.datediff("first_use_date", "signup_date")
+    early, power = lag < window_days, F.col("tier_rank") == 4
+    groups = pairs.where(lag >= 0).groupBy("feature", "month", "others").agg(
+        F.count_if(early).alias("early"), F.count_if(early & power).alias("early_power"),
+        F.count_if(~early).alias("late"), F.count_if(~early & power).alias("late_power"))
+    compared = groups.where((F.col("early") > 0) & (F.col("late") > 0)).withColumn("n", F.col("early") + F.col("late"))
+    rate = lambda side: (F.sum(F.col("n") * (F.lit(100.0) * F.col(f"{side}_power") / F.col(side))) / F.sum("n")).alias(
+        f"{side}_power_pct")
+    return compared.groupBy("feature").agg(F.sum("n").alias("compared_pairs"), rate("early"), rate("late"))
+
+
 def catalog_adoption_summary(events: DataFrame, catalog: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """Per catalog feature, including planned ones without events: reach and depth of adoption.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.columns import days_between, pct
 from uptake.operators.series import first_use
+from uptake.session import shared_dir
 
 # The sign-up flow of a new account, in order.
 SIGNUP_STEPS = ("account_started", "email_entered", "profile_completed", "account_confirmed")
@@ -46,11 +47,14 @@ def signup_step_funnel(product_events: DataFrame, steps=SIGNUP_STEPS) -> DataFra
     start = F.min(F.when(F.col("event_name") == steps[0], F.col("first_at"))).over(Window.partitionBy("user_id"))
     timed = per_account.withColumn("started_at", start)
     minutes = (F.unix_timestamp("first_at") - F.unix_timestamp("started_at")) / 60.0
-    order = F.create_map(*[x for i, s in enumerate(steps, start=1) for x in (F.lit(s), F.lit(i))])
     per_step = timed.groupBy(F.col("event_name").alias("step")).agg(
         F.count(F.lit(1)).alias("accounts"),
         F.median(minutes).alias("median_minutes_from_start"),
-    ).withColumn("step_number", order[F.col("step")].cast("long"))
+    )
+    # From the list of steps, so that one that nobody reached shows as 0.
+    listed = product_events.sparkSession.createDataFrame([(i, s) for i, s in enumerate(steps, start=1)],
+                                                         "step_number long, step string")
+    per_step = listed.join(per_step, "step", "left").withColumn("accounts", F.coalesce("accounts", F.lit(0)))
     # One row per step: a single-partition window over a handful of rows.
     ordered = Window.orderBy("step_number")
     started = F.first("accounts").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -78,3 +82,33 @@ def next_feature_adopted(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("users"), F.median("days").cast("double").alias("median_days"))
     everyone = F.sum("users").over(Window.partitionBy("feature"))
     return counts.select("feature", "next_feature", "users", pct("users", everyone).alias("share_pct"), "median_days")
+
+
+def common_adoption_paths(events: DataFrame, min_share_pct: float = 1.0) -> DataFrame:
+    """Orders of two or more features in which many users took them up, with other features allowed in between.
+
+    A path must be followed by two users at least and by ``min_share_pct``
+    percent of all users.  Paths grow by one feature at a time from paths that
+    are common themselves, since a longer path has no more users than its
+    beginning.  Equal orders are counted once, with their number of users.
+    """
+    shared_dir(events.sparkSession)
+    order = F.transform(F.array_sort(F.collect_list(F.struct("first_use_time", "feature"))), lambda step: step["feature"])
+    orders = (first_use(events).groupBy("user_id").agg(order.alias("features")).groupBy("features")
+              .agg(F.count(F.lit(1)).alias("users")).checkpoint())
+    everyone = orders.agg(F.sum("users")).first()[0] or 0
+    grown = orders.select(F.array().cast("array<string>").alias("path"), "features", "users")
+    found = None
+    while True:
+        # What follows the path's last feature, and each way to go on.
+        steps = grown.select("path", "features", "users", F.posexplode("features").alias("at", "step")).select(
+            F.array_append("path", F.col("step")).alias("path"), "users",
+            F.slice("features", F.col("at") + 2, F.size("features")).alias("features"))
+        counts = steps.groupBy("path").agg(F.sum("users").alias("followers"))
+        common = counts.where((F.col("followers") >= 2) & (100 * F.col("followers") >= min_share_pct * everyone))
+        grown = steps.join(common, "path").checkpoint()
+        paths = grown.select("path", F.col("followers").alias("users")).distinct()
+        found = paths if found is None else found.unionByName(paths)
+        if grown.isEmpty():
+            return found.where(F.size("path") >= 2).select("path", "users", (100 * F.col("users") / everyone).alias("share_pct"))
+        grown = grown.drop("followers")

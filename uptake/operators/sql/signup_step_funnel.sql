@@ -9,13 +9,13 @@ per_account AS (
 ),
 starts AS (SELECT user_id, first_at AS started_at FROM per_account WHERE step = 'account_started'),
 per_step AS (
-  SELECT p.step, s.step_number, count(*) AS accounts,
+  SELECT s.step, s.step_number, count(p.user_id) AS accounts,
          median((epoch(p.first_at) - epoch(st.started_at)) / 60.0) AS med
-  FROM per_account p JOIN steps s ON s.step = p.step LEFT JOIN starts st ON st.user_id = p.user_id
-  GROUP BY p.step, s.step_number
+  FROM steps s LEFT JOIN per_account p ON s.step = p.step LEFT JOIN starts st ON st.user_id = p.user_id
+  GROUP BY s.step, s.step_number
 )
 SELECT CAST(step_number AS BIGINT) AS step_number, step, CAST(accounts AS BIGINT) AS accounts,
-       CAST(round(100.0 * accounts / (SELECT accounts FROM per_step WHERE step_number = 1), 1) AS DOUBLE) AS pct_of_started,
-       CAST(round(100.0 * accounts / lag(accounts) OVER (ORDER BY step_number), 1) AS DOUBLE) AS step_conversion_pct,
+       CAST(round(100.0 * accounts / nullif((SELECT accounts FROM per_step WHERE step_number = 1), 0), 1) AS DOUBLE) AS pct_of_started,
+       CAST(round(100.0 * accounts / nullif(lag(accounts) OVER (ORDER BY step_number), 0), 1) AS DOUBLE) AS step_conversion_pct,
        CAST(round(med, 1) AS DOUBLE) AS median_minutes_from_start
 FROM per_step

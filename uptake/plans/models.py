@@ -38,13 +38,17 @@ def _pipeline(features) -> Pipeline:
 def train_and_score(rows: DataFrame, features, is_test, out: str, score_name: str) -> DataFrame:
     """Fit on the training rows, save the model and test AUC under ``out``, and score every row.
 
-    Rows without a label are scored only.
+    Rows without a label are scored only.  Where the training rows do not have
+    both outcomes, as in a short history, there is no model and every score is null.
     """
     spark = rows.sparkSession
     shared_dir(spark)
     # Fitting, scoring and evaluation all read the feature table: materialise it once.
     tagged = rows.withColumn("is_test", is_test).checkpoint()
-    model = _pipeline(features).fit(tagged.where(~F.col("is_test") & F.col("label").isNotNull()))
+    training = tagged.where(~F.col("is_test") & F.col("label").isNotNull())
+    if training.select("label").distinct().count() < 2:
+        return tagged.withColumn(score_name, F.lit(None).cast("double"))
+    model = _pipeline(features).fit(training)
     model.write().overwrite().save(os.path.join(out, "model"))
     scored = model.transform(tagged).withColumn(score_name, vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(rawPredictionCol=score_name, labelCol="label",
@@ -101,7 +105,8 @@ def churn_propensity(spark: SparkSession, data_dir: str, as_of: dt.date | None =
     """
     out = output_folder(spark, "churn_propensity", output_dir)
     daily = day_grain(spark, data_dir)
-    as_of = as_of or latest_date(daily) - dt.timedelta(days=CHURN_DAYS)
+    if as_of is None and (last := latest_date(daily)):
+        as_of = last - dt.timedelta(days=CHURN_DAYS)
     is_test = F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
     scored = train_and_score(churn_features(daily, as_of), CHURN_FEATURES, is_test, out, "churn_score")
     return scored.where(F.col("as_of_date") == F.lit(as_of)).select(*PAIR, "churn_score")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.config import TierRules
-from uptake.operators import (activity, approx, experience, funnel, history, onboarding, quality, series, sessions,
-                              spelling, tiers)
+from uptake.operators import (activity, approx, experience, funnel, history, levels, onboarding, outlook, quality,
+                              series, sessions, spelling, tiers)
 from uptake.operators.grains import daily_from_grain, weekly_counts
 from uptake.plans.tables import Inputs, day_grain, latest_date, output_folder, publish, write_table
 from uptake.session import shared_dir
@@ -313,6 +313,22 @@ def early_use_lift(spark: SparkSession, data_dir: str, window_days: int = 14) ->
     return funnel.early_use_lift(inputs.events(), inputs.users(), window_days)
 
 
+def early_use_lift_adjusted(spark: SparkSession, data_dir: str, window_days: int = 14) -> DataFrame:
+    return funnel.early_use_lift_adjusted_from_days(day_grain(spark, data_dir), Inputs(spark, data_dir).users(), window_days)
+
+
+def trial_paid_speed_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.speed_test_from_days(day_grain(spark, data_dir), Inputs(spark, data_dir).users())
+
+
+def tier_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.tier_outlook_from_days(day_grain(spark, data_dir))
+
+
+def common_adoption_paths(spark: SparkSession, data_dir: str, min_share_pct: float = 1.0) -> DataFrame:
+    return onboarding.common_adoption_paths(Inputs(spark, data_dir).events(), min_share_pct)
+
+
 # ---- activity --------------------------------------------------------------
 
 def feature_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,6 +389,10 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) ->
     return sessions.user_sessions(Inputs(spark, data_dir).events(), gap_minutes)
 
 
+def usage_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _published_events_report(spark, data_dir, "usage_cube", activity.usage_cube_from_days, output_dir, with_users=True)
+
+
 # ---- estimates -------------------------------------------------------------
 
 def approx_feature_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,3 +469,10 @@ def feature_launch_adoption(spark: SparkSession, data_dir: str, as_of=None) -> D
                                      warehouse.LAUNCH_EVENTS_MAPPING)
     catalog = read_table(spark, inputs.path("launch_catalog"), schemas.FEATURE_CATALOG)
     return history.feature_launch_adoption(events, catalog, as_of)
+
+
+def launch_usage_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    events = read_table(spark, inputs.path("launch_events"), schemas.LAUNCH_EVENTS).dropna()
+    catalog = read_table(spark, inputs.path("launch_catalog"), schemas.FEATURE_CATALOG)
+    return levels.usage_levels(warehouse.mapped_events(events, warehouse.LAUNCH_EVENTS_MAPPING), catalog)

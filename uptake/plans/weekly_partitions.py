@@ -37,6 +37,7 @@ from uptake.session import shared_dir
 from uptake.sources import raw
 
 COLUMNS = ("week_start", "user_id", "feature", "uses_this_week")
+COUNTS = "user_id string, feature string, uses_this_week long, week_start date"
 FILES_PER_WEEK = 4
 STAGED = "user_id string, feature string, file string, daily_uses long, week_start date, batch string"
 REFUSED = ("user_id string, feature string, event_type string, event_time string, reason string, file string, "
@@ -175,7 +176,9 @@ def _weeks(rows: DataFrame) -> set:
 
 
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*COLUMNS)
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], COUNTS).select(*COLUMNS)
+    return spark.read.schema(COUNTS).parquet(table).select(*COLUMNS)
 
 
 def read_rejected(spark: SparkSession, table_dir: str) -> DataFrame:

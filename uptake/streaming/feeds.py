@@ -18,12 +18,12 @@ NO_AGE_LIMIT = "36500d"
 
 
 def as_stream_path(spark: SparkSession, path: str) -> str:
-    """A path the file stream source accepts: folders as they are, a single file as a glob."""
+    """A path the file stream source accepts: folders as they are, a single file as a pattern that only it matches."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
-        return path + "*"
+        return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
