@@ -48,8 +48,29 @@ def test_against_all_pairs(spark, small, block):
 
 
 def test_runs_and_empty_input(spark):
-    assert runs_for(0.999, 0.8) == 5 and runs_for(0.9, 0.8) < runs_for(0.99, 0.8)
+    assert runs_for(0.999, 0.8) == 6 and runs_for(0.9, 0.8) < runs_for(0.99, 0.8)
     assert near_duplicates(spark.createDataFrame([], DOC_SCHEMA)).count() == 0
     odd = spark.createDataFrame([(None, "one two three", None, None, 1), (2, "One, two: three!", None, None, 1),
                                  (2, "One, two: three!", None, None, 1), (2, "other words", None, None, 1)], DOC_SCHEMA)
     assert sorted(map(tuple, near_duplicates(odd).collect()), key=str) == [(2, 2, 0), (2, 2, 2), (2, 2, 2), (None, 2, 2)]
+
+
+def test_near_copies_in_a_script_without_spaces(spark):
+    rnd = random.Random(4)
+    text = "".join(chr(rnd.randrange(0x4E00, 0x9FFF)) for _ in range(300))
+    rows = [(1, text), (2, text[:150] + "\uff0c" + text[151:]), (3, text[::-1]), (4, "\u201c" + text + "\u201d")]
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: 1, 2: 1, 3: 3, 4: 1}
+
+
+def test_production_setting_finds_nearly_all_links(spark):
+    """Pairs just above the threshold inside a crowd that shares a passage, so that large buckets are split."""
+    rnd, rows = random.Random(5), []
+    shared = sentence(rnd, 20)
+    for pair in range(1500):
+        words = f"{shared} {sentence(rnd, 60)}".split()
+        edited = list(words)
+        edited[40] = edited[77] = "edited"
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(edited))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), small=64).where("n_links > 0").count()
+    assert found >= 0.999 * len(rows)

@@ -17,10 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.llm.textarrays import mix, owners, slices, words
+from uptake.llm.textarrays import mix, owners, shingles, slices, words
 
 WINDOW = 13
 LEAST_EQUAL = 11
+# An item of fewer words than this is too common to be a leak inside a text; it must be the whole text.
+LEAST_PASSAGE = 5
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
 SPAN = min(mask[-1] for mask in MASKS) + 1
 
@@ -51,6 +53,13 @@ class Benchmark:
             maybe = np.zeros(1 << 20, bool)
             maybe[keys & np.uint64(len(maybe) - 1)] = True
             self.seeds.append((mask, keys[order], places[order], maybe))
+        # Items shorter than a window, by the hash of all their words.
+        self.short = []
+        for length in np.unique(np.diff(begins)).tolist():
+            if 0 < length < WINDOW:
+                keys, item = shingles(self.words, begins, length)
+                of_length = np.diff(begins)[item] == length
+                self.short.append((length, pd.DataFrame({"key": keys[of_length], "item_id": self.item_ids[item[of_length]]})))
 
     def overlaps(self, texts: list[str | None]) -> pd.DataFrame:
         """``text`` (position in the list), ``item_id`` and the most ``equal_words`` of any window they share."""
@@ -69,6 +78,13 @@ class Benchmark:
                 seed = np.searchsorted(total, hit, "right")
                 there = places[first[seed] + hit - (total[seed] - times[seed])]
                 found.append(self._confirm(hashes, owner, at[seed], there))
+        for length, items in self.short:
+            keys, text = shingles(hashes, begins, length)
+            same = np.isin(keys, items["key"])
+            if length < LEAST_PASSAGE:
+                same &= np.diff(begins)[text] == length
+            hits = pd.DataFrame({"key": keys[same], "text": text[same]}).merge(items, on="key")
+            found.append(hits[["text", "item_id"]].assign(equal_words=length))
         return pd.concat(found).groupby(["text", "item_id"], as_index=False)["equal_words"].max()
 
     def _confirm(self, hashes: np.ndarray, owner: np.ndarray, here: np.ndarray, there: np.ndarray) -> pd.DataFrame:
@@ -91,9 +107,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, block_chars: int = 8 <<
     """``doc_id, item_id, equal_words`` for each document that shares a passage with a benchmark item.
 
     A shared passage is a window of 13 words of which at least 11 are equal,
-    position by position, without regard to case and punctuation.  Texts and
-    items shorter than that share none, nor do null texts.  The benchmark is
-    taken in blocks of about ``block_chars`` characters, and each block is held
+    position by position, without regard to case and punctuation.  An item of 5
+    to 12 words must be in the text as a whole, and a still shorter one must be
+    all of the text.  Null texts share none.  The benchmark is taken in blocks of about ``block_chars`` characters, and each block is held
     against all documents.  Repeated documents give repeated rows.
     """
     spark = docs.sparkSession

@@ -30,17 +30,17 @@ STRIP = 256
 COLUMNS = 1024
 TASK_BYTES = 1 << 25
 
-_ORDERS = mix(np.arange(101, 101 + SAMPLES, dtype=np.uint64)) | np.uint64(1)
-
 
 def runs_for(recall: float, similarity: float) -> int:
     """Runs after which a pair at the threshold has met with the wanted probability.
 
     A pair passes the first split with probability ``similarity`` and a later one,
-    made by two samples, with ``1 - (1 - similarity)^2``.
+    made by two samples, with ``1 - (1 - similarity)^2``.  Two later splits are
+    allowed for, since all runs draw from the same samples and so miss the same
+    pairs more often than independent ones would.
     """
-    one_run = similarity * (1 - (1 - similarity) ** 2)
-    return min(SAMPLES, math.ceil(math.log(1 - recall) / math.log(1 - one_run)))
+    one_run = similarity * (1 - (1 - similarity) ** 2) ** 2
+    return math.ceil(math.log(1 - recall) / math.log(1 - one_run))
 
 
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
@@ -56,8 +56,10 @@ def set_id(members: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64) + np.uint64(len(members))).view(np.int64)[0])
 
 
-def _sketches(docs: DataFrame) -> DataFrame:
+def _sketches(docs: DataFrame, samples: int) -> DataFrame:
     """``doc_id, set_id, size, samples`` (null for a text without words); ``size`` counts the shingles."""
+    orders = mix(np.arange(101, 101 + samples, dtype=np.uint64)) | np.uint64(1)
+
     def sketch(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, "text", 2_000_000):
             sets = shingle_sets(list(frame["text"]))
@@ -65,13 +67,13 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 "doc_id": frame["doc_id"],
                 "set_id": pd.array([set_id(s) if len(s) else None for s in sets], "Int64"),
                 "size": [len(s) for s in sets],
-                "samples": [np.array([(s * order).min() for order in _ORDERS], np.uint64).view(np.int64)
+                "samples": [np.array([(s * order).min() for order in orders], np.uint64).view(np.int64)
                             if len(s) else None for s in sets]})
 
     return docs.mapInPandas(sketch, "doc_id long, set_id long, size long, samples array<long>")
 
 
-def _buckets(sets: DataFrame, runs: int, small: int) -> DataFrame:
+def _buckets(sets: DataFrame, runs: int, samples: int, small: int) -> DataFrame:
     """``path, set_id, n`` for every bucket of two or more sets whose pairs are to be compared."""
     rows = sets.select("set_id", F.posexplode(F.slice("samples", 1, runs)).alias("run", "sample")).select(
         F.xxhash64("run", "sample").alias("path"), "set_id")
@@ -84,8 +86,8 @@ def _buckets(sets: DataFrame, runs: int, small: int) -> DataFrame:
         if large.isEmpty():
             break
         # Two samples, chosen by the bucket's path, split each large bucket.
-        first = F.pmod("path", F.lit(SAMPLES)).cast("int")
-        second = F.pmod(first + 1 + F.pmod(F.shiftright("path", 8), F.lit(SAMPLES - 1)).cast("int"), F.lit(SAMPLES))
+        first = F.pmod("path", F.lit(samples)).cast("int")
+        second = F.pmod(first + 1 + F.pmod(F.shiftright("path", 8), F.lit(samples - 1)).cast("int"), F.lit(samples))
         split = stored(
             large.join(sets.select("set_id", "samples"), "set_id")
             .select("path", "set_id", "n", "members", F.explode(F.array(first, second)).alias("sample"), "samples")
@@ -208,13 +210,15 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     are compared in blocks of at most about two times ``block`` sets.
     """
     docs = docs.select(F.coalesce(F.col("doc_id"), F.lit(NO_ID)).alias("doc_id"), "text")
-    members = stored(_sketches(docs), "similar-sketches")
+    runs = runs_for(recall, similarity)
+    samples = max(SAMPLES, 2 * runs)
+    members = stored(_sketches(docs, samples), "similar-sketches")
     sets = members.where(F.col("set_id").isNotNull()).groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("size").alias("size"),
         F.first("samples").alias("samples"))
     sets = stored(sets, "similar-sets")
     pieces = F.ceil(F.col("n") / block)
-    rows = (_buckets(sets, runs_for(recall, similarity), small)
+    rows = (_buckets(sets, runs, samples, small)
             .withColumn("pieces", F.when(F.col("n") > small, pieces).otherwise(1).cast("int"))
             .withColumn("piece", F.pmod(F.xxhash64("set_id"), F.col("pieces")).cast("int")))
     places = rows.groupBy("set_id").agg(F.collect_list(F.struct("path", "piece", "pieces")).alias("places"))

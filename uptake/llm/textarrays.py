@@ -8,6 +8,7 @@ over characters.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,6 +20,13 @@ _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
 _inverse_powers = np.ones(1, np.uint64)
 
+# Beyond ASCII: white space and punctuation, and characters of scripts written without spaces
+# (Thai to Tibetan, Burmese, Khmer, Japanese and Chinese), each of which is a word of its own.
+_GAPS = re.compile("[\x80-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xf7\u2000-\u206f\u2190-\u2bff\u2e00-\u2e7f\u3000-\u3004"
+                   "\u3008-\u3020\u30fb\ufe10-\ufe1f\ufe30-\ufe6f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65\ufeff]")
+_UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
+
 # Bytes that belong to words: digits, lower-case letters and every byte of a non-ASCII character.
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[ord("0"):ord("9") + 1] = _IS_WORD[ord("a"):ord("z") + 1] = _IS_WORD[128:] = True
@@ -101,6 +109,12 @@ def _runs(data: np.ndarray, inside: np.ndarray, first_bytes: np.ndarray,
     return ByteHashes(data).ranges(starts, ends), np.searchsorted(starts, first_bytes)
 
 
+def _plain(text: str | None) -> str:
+    """A text in lower case whose words are told apart by ASCII symbols and spaces."""
+    text = (text or "").lower()
+    return text if text.isascii() else _UNSPACED.sub(r" \1 ", _GAPS.sub(" ", text))
+
+
 def words(texts: Iterable[str | None], most_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every lower-cased word of the texts in order, and where each text's words begin.
 
@@ -109,7 +123,7 @@ def words(texts: Iterable[str | None], most_bytes: int | None = None) -> tuple[n
     The second array has one entry more than there are texts: text ``i`` owns
     words ``begins[i]`` to ``begins[i + 1]``.
     """
-    data, first_bytes = _layout((text or "").lower() for text in texts)
+    data, first_bytes = _layout(map(_plain, texts))
     return _runs(data, _IS_WORD[data], first_bytes, most_bytes)
 
 
