@@ -21,10 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.functions.columns import PAIR
+from uptake.operators.grains import daily_counts
 from uptake.operators.propensity import (ACCOUNT_FEATURES, CHURN_DAYS, CHURN_FEATURES, PAIR_FEATURES,
                                          account_features, churn_features, pair_features_from_days)
-from uptake.plans.tables import Inputs, day_grain, latest_date, output_folder
+from uptake.operators.suggestions import (OUTCOME_DAYS, SUGGESTION_FEATURES, best_unused, taken_up, unused_features)
+from uptake.plans.reports import mapped_event_log
+from uptake.plans.tables import Inputs, day_grain, latest_date, output_folder, publish
 from uptake.session import shared_dir
+from uptake.sources import schemas
+from uptake.sources.io import read_table
 
 
 def _pipeline(features) -> Pipeline:
@@ -110,3 +115,48 @@ def churn_propensity(spark: SparkSession, data_dir: str, as_of: dt.date | None =
     is_test = F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
     scored = train_and_score(churn_features(daily, as_of), CHURN_FEATURES, is_test, out, "churn_score")
     return scored.where(F.col("as_of_date") == F.lit(as_of)).select(*PAIR, "churn_score")
+
+
+def suggest_features(events: DataFrame, catalog: DataFrame, out: str, as_of: dt.date | None = None) -> DataFrame:
+    """Up to three features for each user that it is likeliest to take up next: ``user_id, rank, feature``.
+
+    Candidates are the features of ``catalog`` launched by ``as_of`` (default: 28
+    days before the latest event) that the user has not used.  The model learns
+    from the take-ups of the 28 days before ``as_of`` and is saved in ``out``;
+    where nothing was taken up then, the most used candidates are suggested.
+    ``out/metrics`` reports the first uses of the 28 days after ``as_of``, and how
+    many of them these suggestions name and how many the most used candidates would.
+    """
+    spark = events.sparkSession
+    shared_dir(spark)
+    daily = daily_counts(events).checkpoint()
+    if as_of is None:
+        as_of = (latest_date(daily) or dt.date.max) - dt.timedelta(days=OUTCOME_DAYS)
+    known = daily.where(F.col("event_date") <= F.lit(as_of))
+    before = as_of - dt.timedelta(days=OUTCOME_DAYS)
+    outcome = taken_up(known, before).withColumn("taken", F.lit(1.0))
+    training = unused_features(known, catalog, before).join(outcome, ["user_id", "feature"], "left").withColumn(
+        "label", F.coalesce("taken", F.lit(0.0))).checkpoint()
+    rows = unused_features(known, catalog, as_of).checkpoint()
+    if training.select("label").distinct().count() == 2:
+        model = _pipeline(SUGGESTION_FEATURES).fit(training)
+        model.write().overwrite().save(os.path.join(out, "model"))
+        scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+    else:
+        scored = rows.withColumn("score", F.col("users"))
+    suggested = publish(best_unused(scored, "score"), out, "suggestions")
+    later = taken_up(daily, as_of).join(rows.select("user_id", "feature"), ["user_id", "feature"]).checkpoint()
+    named = {"first_uses": later, "suggested": later.join(suggested, ["user_id", "feature"]),
+             "most_used": later.join(best_unused(rows, "users"), ["user_id", "feature"])}
+    counts = [(name, float(found.count())) for name, found in named.items()]
+    spark.createDataFrame(counts, "metric string, value double").write.mode("overwrite").parquet(os.path.join(out, "metrics"))
+    return suggested
+
+
+def feature_suggestions(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+                        output_dir: str | None = None) -> DataFrame:
+    """Suggest features of both catalogs to every account of the warehouse, for hints inside the product."""
+    inputs = Inputs(spark, data_dir)
+    out = output_folder(spark, "feature_suggestions", output_dir)
+    launched = read_table(spark, inputs.path("launch_catalog"), schemas.FEATURE_CATALOG)
+    return suggest_features(mapped_event_log(spark, data_dir, out), inputs.catalog().unionByName(launched), out, as_of)
