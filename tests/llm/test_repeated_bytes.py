@@ -1,9 +1,12 @@
 import hashlib
+import random
 
 import numpy as np
+import pandas as pd
 
-from tests.llm.texts import DOC_SCHEMA, documents
-from uptake.llm.repeated_bytes import END, LENGTH, remove_repeats, suffix_order
+from tests.llm.texts import DOC_SCHEMA, documents, sentence
+from uptake.llm.repeated_bytes import (END, LENGTH, _anchor_rows, _pieces, _shared_anchors, _unpack, remove_repeats,
+                                         suffix_order)
 
 
 def brute(rows):
@@ -46,3 +49,20 @@ def test_repeated_rows_and_null_ids(spark):
     assert sorted(((r.doc_id, r.n_removed) for r in remove_repeats(docs).collect()), key=str) == [
         (4, 0), (4, 0), (None, len(text))]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_work_does_not_grow_with_the_number_of_buckets(spark):
+    rnd = random.Random(4)
+    shared = sentence(rnd, 30)
+    frame = pd.DataFrame({"doc_id": range(400), "batch": 0, "text": [f"{sentence(rnd, 300)} {shared}" for _ in range(400)]})
+
+    def bucket_rows(buckets):
+        anchors = _anchor_rows(frame, buckets)
+        return list(_pieces(frame, _shared_anchors(anchors), buckets))
+
+    # A passage that all documents hold travels once, and its places stay with the batch.
+    for buckets in (1, 100, 1 << 31):
+        rows = bucket_rows(buckets)
+        sent = sum(len(_unpack(r[4], np.uint8)) for r in rows if r[0] is not None)
+        held = sum(len(_unpack(r[6], np.int32)) for r in rows if r[0] is None)
+        assert sent < 400 * 100 and held >= 400 and len(rows) < 1500

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uptake.llm.tables import stored
 from uptake.llm.textarrays import ByteHashes, mix, slices
 
 LENGTH = 50
@@ -29,6 +30,7 @@ ANCHOR = 20
 STARTS = LENGTH - ANCHOR + 1
 END = 255  # never occurs in UTF-8
 NO_DOC = np.iinfo(np.int64).max
+_BITS = np.uint32(1) << np.arange(STARTS, dtype=np.uint32)
 
 
 def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -150,6 +152,12 @@ def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes % np.uint64(buckets)) << np.uint64(32) | hashes >> np.uint64(32)
 
 
+def _runs_of(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each value of a sorted array with the start and end of its run."""
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return zip(values[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(values)])
+
+
 def _pack(values: np.ndarray) -> bytes:
     return zlib.compress(values.tobytes(), 1)
 
@@ -172,9 +180,8 @@ def _anchor_rows(frame: pd.DataFrame, buckets: int) -> pd.DataFrame:
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     last = np.append(first[1:], len(keys)) - 1
     several, keys = holders[first] != holders[last], keys[first]
-    cuts = np.searchsorted(keys, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
     rows = [(b, int(frame["batch"].iloc[0]), keys[i:j].astype(np.uint32).tobytes(), several[i:j].tobytes())
-            for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+            for b, i, j in _runs_of(keys >> np.uint64(32))]
     return pd.DataFrame(rows, columns=["bucket", "batch", "anchors", "several"])
 
 
@@ -189,12 +196,15 @@ def _shared_anchors(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def _pieces(frame: pd.DataFrame, shared: pd.DataFrame, buckets: int) -> Iterator[tuple]:
-    """The text around each shared anchor, once per distinct content, with the places that hold it."""
+    """The text around each shared anchor, once per distinct content, for its bucket; and the places that hold it.
+
+    Places stay with the batch, in rows without a bucket, so a passage of many documents burdens no bucket.
+    """
     wanted = np.sort(np.concatenate([np.zeros(0, np.uint64), *(
         np.frombuffer(a, np.uint32) | np.uint64(b << 32) for b, a in zip(shared["bucket"], shared["anchors"]))]))
     if not len(wanted) or frame.empty:
         return
-    batch = int(frame["batch"].iloc[0])
+    batch, known = int(frame["batch"].iloc[0]), 0
     for part in slices([_sorted(frame)], "text", 2_000_000):
         data, bounds = lay_out(list(part["text"]))
         at, hashes, least = anchors(data, bounds)
@@ -215,21 +225,21 @@ def _pieces(frame: pd.DataFrame, shared: pd.DataFrame, buckets: int) -> Iterator
         order = np.lexsort((docs, content))
         first = np.append(True, content[order][1:] != content[order][:-1])
         piece, chosen = np.cumsum(first) - 1, order[first]
-        for b in np.unique(bucket[chosen]):
-            mine = bucket[chosen] == b
-            holders = mine[piece]
-            number = (np.cumsum(mine) - 1)[piece[holders]]
-            places = order[holders]
-            lengths = (ends - starts)[chosen[mine]]
-            yield (int(b), batch, _pack(_take(data, starts[chosen[mine]], lengths)), _pack(lengths.astype(np.uint8)),
-                   _pack(docs[chosen[mine]]), _pack(number.astype(np.int32)),
-                   _pack(part.index.to_numpy(np.int32)[row[places]]),
-                   _pack((starts - bounds[row])[places].astype(np.int32)),
-                   _pack(docs[places] > docs[chosen[mine]][number]))
+        lengths = ends - starts
+        yield (None, batch, _pack((known + piece).astype(np.int32)), _pack(lengths[order].astype(np.uint8)), None, None,
+               _pack(part.index.to_numpy(np.int32)[row[order]]), _pack((starts - bounds[row])[order].astype(np.int32)),
+               _pack(docs[order] > docs[chosen][piece]))
+        by_bucket = np.argsort(bucket[chosen], kind="stable")
+        chosen = chosen[by_bucket]
+        for b, i, j in _runs_of(bucket[chosen]):
+            mine = chosen[i:j]
+            yield (b, batch, _pack((known + by_bucket[i:j]).astype(np.int32)), _pack(lengths[mine].astype(np.uint8)),
+                   _pack(_take(data, starts[mine], lengths[mine])), _pack(docs[mine]), None, None, None)
+        known += len(chosen)
 
 
 def _earlier_strings(frame: pd.DataFrame) -> pd.DataFrame:
-    """Which strings of each place also begin in a document with a smaller id, as bits from the place on."""
+    """Which strings of each piece also begin in a document with a smaller id, as bits from its start on."""
     lengths = [_unpack(x, np.uint8).astype(np.int64) for x in frame["lengths"]]
     docs = np.concatenate([_unpack(x, np.int64) for x in frame["docs"]])
     data, length = np.concatenate([_unpack(x, np.uint8) for x in frame["pieces"]]), np.concatenate(lengths)
@@ -240,21 +250,33 @@ def _earlier_strings(frame: pd.DataFrame) -> pd.DataFrame:
     chosen, distinct = order[first], np.empty(len(order), np.int64)
     distinct[order] = np.cumsum(first) - 1
     least = smallest_holders(data, starts[chosen], length[chosen], docs[chosen])
-    bit = np.uint32(1) << np.arange(STARTS, dtype=np.uint32)
-    inside = (np.arange(STARTS) < (length - LENGTH + 1)[:, None]) @ bit
-    earlier = (least[distinct] < docs[:, None]) @ bit
+    earlier = ((least[distinct] < docs[:, None]) @ _BITS).astype(np.uint32)
     out, base = [], 0
-    for batch, own, number, rows, places, later in zip(frame["batch"], lengths, frame["number"], frame["rows"],
-                                                      frame["places"], frame["later"]):
-        piece = base + _unpack(number, np.int32)
+    for batch, own, numbers in zip(frame["batch"], lengths, frame["numbers"]):
+        bits = earlier[base:base + len(own)]
         base += len(own)
-        # A later document of the same batch repeats the whole piece.
-        bits = np.where(_unpack(later, bool), inside[piece], earlier[piece]).astype(np.uint32)
         hit = bits > 0
         if hit.any():
-            out.append((batch, _unpack(rows, np.int32)[hit].tobytes(),
-                        _unpack(places, np.int32)[hit].tobytes(), bits[hit].tobytes()))
-    return pd.DataFrame(out, columns=["batch", "rows", "places", "bits"])
+            out.append((batch, _pack(_unpack(numbers, np.int32)[hit]), _pack(bits[hit])))
+    return pd.DataFrame(out, columns=["batch", "numbers", "bits"])
+
+
+def _marked(marks: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, place in its text and bits of the strings to remove, from a batch's places and its pieces' bits."""
+    answers = marks[marks["bits"].notna()]
+    numbers = np.concatenate([np.zeros(0, np.int32), *(_unpack(x, np.int32) for x in answers["numbers"])])
+    bits = np.concatenate([np.zeros(0, np.uint32), *(_unpack(x, np.uint32) for x in answers["bits"])])
+    order = np.argsort(numbers)
+    numbers, bits = np.append(numbers[order], -1), np.append(bits[order], np.uint32(0))
+    held = marks[marks["bits"].isna()]
+    for number, lengths, rows, places, later in zip(*(held[c] for c in ("numbers", "lengths", "rows", "places", "later"))):
+        number, lengths = _unpack(number, np.int32), _unpack(lengths, np.uint8).astype(np.int64)
+        at = np.searchsorted(numbers[:-1], number)
+        earlier = np.where(numbers[at] == number, bits[at], 0)
+        # A later document of the same batch repeats the whole piece.
+        inside = (1 << (lengths - LENGTH + 1)) - 1
+        found = np.where(_unpack(later, bool), inside, earlier).astype(np.uint32)
+        yield _unpack(rows, np.int32)[found > 0], _unpack(places, np.int32)[found > 0], found[found > 0]
 
 
 def _removed(frame: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
@@ -262,11 +284,10 @@ def _removed(frame: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
     frame = _sorted(frame)
     data, bounds = lay_out(list(frame["text"]))
     begins = np.zeros(len(data) + 1, np.int32)
-    rows, places, bits = (np.frombuffer(b"".join(marks[c]), kind) for c, kind in
-                          (("rows", np.int32), ("places", np.int32), ("bits", np.uint32)))
-    at = bounds[rows] + places
-    for step in range(STARTS):
-        begins[at[(bits >> np.uint32(step)) & np.uint32(1) > 0] + step] = 1
+    for rows, places, bits in _marked(marks):
+        at = bounds[rows] + places
+        for step in range(STARTS):
+            begins[at[(bits >> np.uint32(step)) & np.uint32(1) > 0] + step] = 1
     begun = np.cumsum(begins[:-1], dtype=np.int32)
     begun[LENGTH:] -= begun[:-LENGTH].copy()
     gone = begun > 0
@@ -294,16 +315,19 @@ def remove_repeats(docs: DataFrame, batch_bytes: int = 8 << 20, anchors_per_buck
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     batches = max(1, -(-size // batch_bytes))
     buckets = max(1, -(-size // 16 // anchors_per_bucket))
-    texts = docs.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
+    texts = docs.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)))
     shared = (texts.groupBy("batch").applyInPandas(
         lambda frame: _anchor_rows(frame, buckets), "bucket long, batch long, anchors binary, several binary")
         .groupBy("bucket").applyInPandas(_shared_anchors, "batch long, bucket long, anchors binary"))
-    fields = ["bucket", "batch", "pieces", "lengths", "docs", "number", "rows", "places", "later"]
+    fields = ["bucket", "batch", "numbers", "lengths", "pieces", "docs", "rows", "places", "later"]
     kinds = ", ".join(f"{name} {'long' if name in ('bucket', 'batch') else 'binary'}" for name in fields)
-    pieces = texts.groupBy("batch").cogroup(shared.groupBy("batch")).applyInPandas(
-        lambda frame, own: pd.DataFrame(list(_pieces(frame, own, buckets)), columns=fields), kinds)
-    marks = pieces.groupBy("bucket").applyInPandas(
-        _earlier_strings, "batch long, rows binary, places binary, bits binary")
+    pieces = stored(texts.groupBy("batch").cogroup(shared.groupBy("batch")).applyInPandas(
+        lambda frame, own: pd.DataFrame(list(_pieces(frame, own, buckets)), columns=fields).astype({"bucket": "Int64"}), kinds),
+        "shared-pieces")
+    answers = pieces.where(F.col("bucket").isNotNull()).select(fields[:6]).groupBy("bucket").applyInPandas(
+        _earlier_strings, "batch long, numbers binary, bits binary")
+    places = pieces.where(F.col("bucket").isNull()).drop("bucket", "pieces", "docs")
+    marks = places.unionByName(answers, allowMissingColumns=True)
     columns = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     wanted = [c.split()[0] for c in columns.split(", ")] + ["kept"] * with_bytes
     return texts.groupBy("batch").cogroup(marks.groupBy("batch")).applyInPandas(
