@@ -1,10 +1,10 @@
 """Exact deduplication by Grace hash partitioning.
 
-Records are split by the hash of their text into more and more buckets until
-each bucket's texts fit one task's memory.  The buckets lie on disk in
-Spark's shuffle files.  A task reads one bucket into a hash table that
-compares complete texts (a Python dict: open addressing, full comparison of
-keys), so equal digests alone never make two texts equal.
+Records are dealt to buckets by the hash of their text, and a bucket that is
+too large for one task's memory is split again by another hash until it fits.
+The buckets lie on disk in Spark's shuffle files.  A task reads one bucket
+into a hash table that compares complete texts (a Python dict: open addressing,
+full comparison of keys), and this comparison alone decides which texts are equal.
 """
 
 from __future__ import annotations
@@ -18,37 +18,73 @@ from pyspark.sql import functions as F
 
 from uptake.llm.tables import stored
 
+# Copies of one text that travel as one row.
+MOST_IDS = 200_000
+
 
 def normalised(text: Column) -> Column:
     """Null as the empty text; every run of space, tab and line-break characters as one space."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _merge(table: dict, texts, ids, counts) -> None:
-    for text, doc_id, count in zip(texts, ids, counts):
-        seen = table.get(text)
-        if seen is None:
-            table[text] = [doc_id, count]
-        else:
-            seen[0], seen[1] = min(seen[0], doc_id), seen[1] + count
+def _merged_copies(texts: DataFrame, most_chars: int) -> DataFrame:
+    """Rows of equal text that meet in a task as one row: ``part`` (its number), ``text, ids``."""
 
+    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table, chars, rows = {}, 0, 0
+        for frame in frames:
+            for text, doc_id in zip(frame["text"], frame["doc_id"].tolist()):
+                ids = table.get(text)
+                if ids is None:
+                    table[text] = [doc_id]
+                    chars += len(text)
+                else:
+                    ids.append(doc_id)
+                rows += 1
+                if chars > most_chars or rows >= MOST_IDS:
+                    yield pd.DataFrame({"text": list(table), "ids": list(table.values())})
+                    table, chars, rows = {}, 0, 0
+        if table:
+            yield pd.DataFrame({"text": list(table), "ids": list(table.values())})
 
-def _frame(table: dict) -> pd.DataFrame:
-    return pd.DataFrame({"text": list(table), "keep_id": [v[0] for v in table.values()],
-                         "n": [v[1] for v in table.values()]})
+    # The numbers hold once they are written: a task that is done again changes none of them.
+    return stored(texts.mapInPandas(merge, "text string, ids array<long>").select(
+        F.monotonically_increasing_id().alias("part"), F.xxhash64("text").alias("hash"),
+        F.octet_length("text").cast("long").alias("n_bytes"), "text", "ids"), "exact-parts")
 
 
-def _bucket_count(rows: DataFrame, start: int, bucket_bytes: int) -> int:
-    """Double the partitioning until the largest bucket fits (or holds a single text)."""
-    texts = rows.groupBy("text_sha256").agg(F.max("n_bytes").alias("n_bytes"))
-    buckets = start
+def in_buckets(parts: DataFrame, bucket_bytes: int) -> DataFrame:
+    """``parts`` with a ``bucket``: at most ``bucket_bytes`` of text each, or a single text and its copies."""
+    total = parts.agg(F.sum("n_bytes")).first()[0] or 0
+    dealt = parts.withColumn("bucket", F.pmod("hash", F.lit(2 * total // bucket_bytes + 1)).cast("string"))
+    level = 0
     while True:
-        bucket = F.pmod(F.xxhash64("text_sha256"), F.lit(buckets))
-        largest = (texts.groupBy(bucket).agg(F.sum("n_bytes").alias("total"), F.count("*").alias("texts"))
-                   .where(F.col("texts") > 1).agg(F.max("total")).first()[0])
-        if largest is None or largest <= bucket_bytes:
-            return buckets
-        buckets *= max(2, 1 << int(largest // bucket_bytes).bit_length())
+        sizes = dealt.groupBy("bucket").agg(F.sum("n_bytes").alias("size"), F.min("hash").alias("lo"), F.max("hash").alias("hi"))
+        large = stored(sizes.where((F.col("size") > bucket_bytes) & (F.col("lo") != F.col("hi"))).select(
+            "bucket", F.ceil(2 * F.col("size") / bucket_bytes).alias("pieces")), "large-buckets")
+        if large.isEmpty():
+            return dealt
+        level += 1
+        piece = F.pmod(F.xxhash64("hash", F.lit(level)), F.col("pieces"))
+        dealt = dealt.join(large, "bucket", "left").withColumn(
+            "bucket", F.concat_ws(".", "bucket", piece.cast("string"))).drop("pieces")
+
+
+def _resolve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compare the texts of one bucket: for each part the id that stays, the part that holds it, and the group's size."""
+    table = {}
+    for frame in frames:
+        for text, part, least, n in zip(frame["text"], frame["part"].tolist(), frame["least"].tolist(), frame["n"].tolist()):
+            group = table.get(text)
+            if group is None:
+                table[text] = [(least, part), n, [part]]
+            else:
+                group[0] = min(group[0], (least, part))
+                group[1] += n
+                group[2].append(part)
+    rows = [(part, *keep, n, digest) for text, (keep, n, members) in table.items()
+            for digest in [hashlib.sha256(text.encode("utf-8")).hexdigest()] for part in members]
+    yield pd.DataFrame(rows, columns=["part", "keep_id", "keep_part", "group_size", "text_sha256"])
 
 
 def deduplicate(docs: DataFrame, bucket_bytes: int = 32 << 20) -> DataFrame:
@@ -56,43 +92,22 @@ def deduplicate(docs: DataFrame, bucket_bytes: int = 32 << 20) -> DataFrame:
 
     Of documents with equal normalised text the smallest ``doc_id`` stays.
     Null and empty texts are equal.  Of repeated rows with that same id only
-    one is marked ``kept``; a null id counts as larger than all others.
-    Copies within a task are merged before the shuffle, so a text that a third
-    of all documents share reaches its bucket as a few rows.
+    one is marked ``kept``; a null id counts as larger than all others.  Other
+    columns of ``docs`` are ignored.  Copies within a task are merged before the
+    shuffle, and a bucket is read in batches, so a text that a third of all
+    documents share is held in memory once.
     """
-    spark = docs.sparkSession
     last = (1 << 63) - 1
-    text = docs.select(F.coalesce(F.col("doc_id"), F.lit(last)).alias("doc_id"), normalised(docs["text"]).alias("text"))
-    members = stored(text.select("doc_id", F.sha2("text", 256).alias("text_sha256"),
-                                 F.octet_length("text").cast("long").alias("n_bytes")), "exact-members")
-    buckets = _bucket_count(members, int(spark.conf.get("spark.sql.shuffle.partitions")), bucket_bytes)
-
-    def merge_copies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, held = {}, 0
-        for frame in frames:
-            _merge(table, frame["text"], frame["doc_id"], [1] * len(frame))
-            held += int(frame["text"].str.len().sum())
-            if held > bucket_bytes:
-                yield _frame(table)
-                table, held = {}, 0
-        if table:
-            yield _frame(table)
-
-    def resolve(frame: pd.DataFrame) -> pd.DataFrame:
-        table = {}
-        _merge(table, frame["text"], frame["keep_id"], frame["n"])
-        merged = _frame(table)
-        merged["text_sha256"] = [hashlib.sha256(text.encode("utf-8")).hexdigest() for text in table]
-        return merged.rename(columns={"n": "group_size"})[["text_sha256", "keep_id", "group_size"]]
-
-    partial = text.mapInPandas(merge_copies, "text string, keep_id long, n long")
-    resolved = (partial.withColumn("bucket", F.pmod(F.xxhash64(F.sha2("text", 256)), F.lit(buckets)))
-                .groupBy("bucket").applyInPandas(resolve, "text_sha256 string, keep_id long, group_size long"))
-    # Of repeated rows of the surviving id, one stays: copies of a row are counted, then told apart by number.
-    counted = members.groupBy("doc_id", "text_sha256").agg(F.count("*").alias("times"))
-    joined = counted.join(resolved, "text_sha256")
-    expanded = joined.select("*", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("number"))
+    texts = docs.select(F.coalesce(F.col("doc_id"), F.lit(last)).alias("doc_id"), normalised(docs["text"]).alias("text"))
+    parts = _merged_copies(texts, bucket_bytes)
+
+    resolved = in_buckets(parts, bucket_bytes).select(
+        "bucket", "part", "text", F.array_min("ids").alias("least"), F.size("ids").cast("long").alias("n")).groupBy(
+        "bucket").applyInPandas(_resolve, "part long, keep_id long, keep_part long, group_size long, text_sha256 string")
+    # Of repeated rows of the surviving id, the first one in its part stays.
+    stays = F.when(F.col("part") == F.col("keep_part"), F.array_position("ids", F.col("keep_id")) - 1)
+    rows = parts.select("part", "ids").join(resolved, "part").withColumn("stays", stays).select(
+        "keep_id", "group_size", "text_sha256", "stays", F.posexplode("ids").alias("place", "doc_id"))
     given = lambda c: F.when(F.col(c) != last, F.col(c))
-    return expanded.select(
-        given("doc_id").alias("doc_id"), given("keep_id").alias("keep_id"), "group_size",
-        ((F.col("doc_id") == F.col("keep_id")) & (F.col("number") == 1)).alias("kept"), "text_sha256")
+    return rows.select(given("doc_id").alias("doc_id"), given("keep_id").alias("keep_id"), "group_size",
+                       F.coalesce(F.col("place") == F.col("stays"), F.lit(False)).alias("kept"), "text_sha256")
