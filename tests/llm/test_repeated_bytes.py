@@ -63,6 +63,6 @@ def test_work_does_not_grow_with_the_number_of_buckets(spark):
     # A passage that all documents hold travels once, and its places stay with the batch.
     for buckets in (1, 100, 1 << 31):
         rows = bucket_rows(buckets)
-        sent = sum(len(_unpack(r[4], np.uint8)) for r in rows if r[0] is not None)
-        held = sum(len(_unpack(r[6], np.int32)) for r in rows if r[0] is None)
+        sent = sum(len(_unpack(r[4], np.uint8)) for r in rows if r[0] >= 0)
+        held = sum(len(_unpack(r[6], np.int32)) for r in rows if r[0] < 0)
         assert sent < 400 * 100 and held >= 400 and len(rows) < 1500

@@ -22,7 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.llm.tables import stored
 from uptake.llm.textarrays import ByteHashes, mix, slices
 
 LENGTH = 50
@@ -30,6 +29,7 @@ ANCHOR = 20
 STARTS = LENGTH - ANCHOR + 1
 END = 255  # never occurs in UTF-8
 NO_DOC = np.iinfo(np.int64).max
+_MARKS = ["batch", "numbers", "bits", "lengths", "rows", "places", "later"]
 _BITS = np.uint32(1) << np.arange(STARTS, dtype=np.uint32)
 
 
@@ -198,7 +198,7 @@ def _shared_anchors(frame: pd.DataFrame) -> pd.DataFrame:
 def _pieces(frame: pd.DataFrame, shared: pd.DataFrame, buckets: int) -> Iterator[tuple]:
     """The text around each shared anchor, once per distinct content, for its bucket; and the places that hold it.
 
-    Places stay with the batch, in rows without a bucket, so a passage of many documents burdens no bucket.
+    The places of a batch form a bucket of their own, so a passage of many documents burdens no other one.
     """
     wanted = np.sort(np.concatenate([np.zeros(0, np.uint64), *(
         np.frombuffer(a, np.uint32) | np.uint64(b << 32) for b, a in zip(shared["bucket"], shared["anchors"]))]))
@@ -226,7 +226,7 @@ def _pieces(frame: pd.DataFrame, shared: pd.DataFrame, buckets: int) -> Iterator
         first = np.append(True, content[order][1:] != content[order][:-1])
         piece, chosen = np.cumsum(first) - 1, order[first]
         lengths = ends - starts
-        yield (None, batch, _pack((known + piece).astype(np.int32)), _pack(lengths[order].astype(np.uint8)), None, None,
+        yield (-1 - batch, batch, _pack((known + piece).astype(np.int32)), _pack(lengths[order].astype(np.uint8)), None, None,
                _pack(part.index.to_numpy(np.int32)[row[order]]), _pack((starts - bounds[row])[order].astype(np.int32)),
                _pack(docs[order] > docs[chosen][piece]))
         by_bucket = np.argsort(bucket[chosen], kind="stable")
@@ -239,7 +239,12 @@ def _pieces(frame: pd.DataFrame, shared: pd.DataFrame, buckets: int) -> Iterator
 
 
 def _earlier_strings(frame: pd.DataFrame) -> pd.DataFrame:
-    """Which strings of each piece also begin in a document with a smaller id, as bits from its start on."""
+    """Which strings of each piece also begin in a document with a smaller id, as bits from its start on.
+
+    Rows that hold the places of a batch pass as they are.
+    """
+    if frame["bucket"].iloc[0] < 0:
+        return frame.assign(bits=None)[_MARKS]
     lengths = [_unpack(x, np.uint8).astype(np.int64) for x in frame["lengths"]]
     docs = np.concatenate([_unpack(x, np.int64) for x in frame["docs"]])
     data, length = np.concatenate([_unpack(x, np.uint8) for x in frame["pieces"]]), np.concatenate(lengths)
@@ -258,7 +263,7 @@ def _earlier_strings(frame: pd.DataFrame) -> pd.DataFrame:
         hit = bits > 0
         if hit.any():
             out.append((batch, _pack(_unpack(numbers, np.int32)[hit]), _pack(bits[hit])))
-    return pd.DataFrame(out, columns=["batch", "numbers", "bits"])
+    return pd.DataFrame(out, columns=["batch", "numbers", "bits"]).reindex(columns=_MARKS).astype(object)
 
 
 def _marked(marks: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -321,13 +326,10 @@ def remove_repeats(docs: DataFrame, batch_bytes: int = 8 << 20, anchors_per_buck
         .groupBy("bucket").applyInPandas(_shared_anchors, "batch long, bucket long, anchors binary"))
     fields = ["bucket", "batch", "numbers", "lengths", "pieces", "docs", "rows", "places", "later"]
     kinds = ", ".join(f"{name} {'long' if name in ('bucket', 'batch') else 'binary'}" for name in fields)
-    pieces = stored(texts.groupBy("batch").cogroup(shared.groupBy("batch")).applyInPandas(
-        lambda frame, own: pd.DataFrame(list(_pieces(frame, own, buckets)), columns=fields).astype({"bucket": "Int64"}), kinds),
-        "shared-pieces")
-    answers = pieces.where(F.col("bucket").isNotNull()).select(fields[:6]).groupBy("bucket").applyInPandas(
-        _earlier_strings, "batch long, numbers binary, bits binary")
-    places = pieces.where(F.col("bucket").isNull()).drop("bucket", "pieces", "docs")
-    marks = places.unionByName(answers, allowMissingColumns=True)
+    pieces = texts.groupBy("batch").cogroup(shared.groupBy("batch")).applyInPandas(
+        lambda frame, own: pd.DataFrame(list(_pieces(frame, own, buckets)), columns=fields), kinds)
+    marks = pieces.groupBy("bucket").applyInPandas(
+        _earlier_strings, ", ".join(f"{name} {'long' if name == 'batch' else 'binary'}" for name in _MARKS))
     columns = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     wanted = [c.split()[0] for c in columns.split(", ")] + ["kept"] * with_bytes
     return texts.groupBy("batch").cogroup(marks.groupBy("batch")).applyInPandas(
