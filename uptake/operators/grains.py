@@ -17,19 +17,26 @@ from pyspark.sql import functions as F
 from uptake.functions.columns import PAIR, days_between, event_date, week_start
 
 
+def active_days(events: DataFrame) -> DataFrame:
+    """``user_id, feature, event_date, daily_uses`` for every active day."""
+    return events.groupBy("user_id", "feature", event_date("event_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("daily_uses"))
+
+
 def daily_counts(events: DataFrame) -> DataFrame:
-    """``user_id, feature, event_date, daily_uses`` for every active day, partitioned by user."""
-    return (
-        events.groupBy("user_id", "feature", event_date("event_time").alias("event_date"))
-        .agg(F.count(F.lit(1)).alias("daily_uses"))
-        .repartition("user_id")
-    )
+    """``active_days``, partitioned by user."""
+    return active_days(events).repartition("user_id")
 
 
-def daily_from_grain(grain: DataFrame) -> DataFrame:
-    """Day rows (as ``daily_counts``) from the valid part of ``classified_day_grain``."""
+def active_days_from_grain(grain: DataFrame) -> DataFrame:
+    """Day rows (as ``active_days``) from the valid part of ``classified_day_grain``."""
     valid = grain.where(F.col("reason").isNull() & F.col("user_id").isNotNull() & F.col("feature").isNotNull())
-    return valid.select("user_id", "feature", "event_date", F.col("n").alias("daily_uses")).repartition("user_id")
+    return valid.select("user_id", "feature", "event_date", F.col("n").alias("daily_uses"))
+
+
+def daily_from_grain(grain: DataFrame) -> DataFrame:
+    """``active_days_from_grain``, partitioned by user."""
+    return active_days_from_grain(grain).repartition("user_id")
 
 
 def weekly_counts(daily: DataFrame) -> DataFrame:

@@ -196,13 +196,17 @@ def pair_gap_weeks(events: DataFrame) -> DataFrame:
 
 
 def dense_weekly_trend(events: DataFrame) -> DataFrame:
+    """``dense_weekly_trend_from_weeks`` over events."""
+    return dense_weekly_trend_from_weeks(active_weeks(events))
+
+
+def dense_weekly_trend_from_weeks(weekly: DataFrame) -> DataFrame:
     """Calendar-true weekly series: every Monday from a pair's first to last active week.
 
     Each active week emits itself plus a zero row for each empty week before
     the next active one (``lead`` + ``explode(sequence)``), so the spine is
     built without a join and its size equals the output.
     """
-    weekly = active_weeks(events)
     w = pair_window("week_start")
     nxt = F.lead("week_start").over(w)
     filled = weekly.select(*PAIR, "week_start", "uses_this_week", nxt.alias("next_start")).select(
