@@ -36,6 +36,10 @@ def plan_of(df, capsys):
     return capsys.readouterr().out
 
 
+def test_tier_outlook_deals_users_to_a_fixed_number_of_tasks(spark, data_dir, capsys):
+    assert "REPARTITION_BY_NUM" in plan_of(reports.tier_outlook(spark, data_dir), capsys)
+
+
 def test_dense_weeks_need_one_shuffle_by_user(spark, data_dir, capsys):
     plan = plan_of(reports.dense_weekly_trend(spark, data_dir), capsys)
     assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
