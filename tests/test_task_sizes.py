@@ -36,6 +36,12 @@ def plan_of(df, capsys):
     return capsys.readouterr().out
 
 
+def test_loaded_events_are_written_in_small_tasks(spark, data_dir, scratch):
+    assert reports.load_feature_events(spark, data_dir, f"{scratch}/out").count() == FILES * 10
+    assert len(data_files(f"{scratch}/out/feature_events_by_status/status=valid")) >= FILES / 4
+    assert not any(spark.conf.get(key, None) == value for key, value in SMALL_TASKS.items())
+
+
 def test_csv_exports_are_imported_in_small_tasks(spark, data_dir, scratch):
     spark.read.parquet(f"{data_dir}/feature_events.parquet").repartition(FILES).write.option("header", "true").csv(f"{scratch}/csv")
     assert reports.import_csv_events(spark, f"{scratch}/csv", f"{scratch}/out").count() == FILES * 10
