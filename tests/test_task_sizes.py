@@ -48,6 +48,12 @@ def test_csv_exports_are_imported_in_small_tasks(spark, data_dir, scratch):
     assert len(data_files(f"{scratch}/out/feature_events_by_status/status=valid")) >= FILES / 4
 
 
+def test_repaired_events_are_loaded_in_small_tasks(spark, data_dir, scratch):
+    repaired = reports.repaired_feature_log(spark, data_dir, f"{scratch}/out")
+    assert repaired.where("feature = 'search'").count() == FILES * 10
+    assert len(data_files(f"{scratch}/out/feature_events_by_status/status=valid")) >= FILES / 4
+
+
 def test_tier_outlook_deals_users_to_a_fixed_number_of_tasks(spark, data_dir, capsys):
     assert "REPARTITION_BY_NUM" in plan_of(reports.tier_outlook(spark, data_dir), capsys)
 
