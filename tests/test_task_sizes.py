@@ -61,3 +61,9 @@ def test_tier_outlook_deals_users_to_a_fixed_number_of_tasks(spark, data_dir, ca
 def test_dense_weeks_need_one_shuffle_by_user(spark, data_dir, capsys):
     plan = plan_of(reports.dense_weekly_trend(spark, data_dir), capsys)
     assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_quality_report_is_counted_before_it_is_returned(spark, data_dir, capsys):
+    report = reports.event_quality_report(spark, data_dir)
+    assert "HashAggregate" not in plan_of(report, capsys)
+    assert dict(report.collect())["duplicate_rows"] == FILES * 10 - 50
