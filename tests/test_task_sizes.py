@@ -5,9 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from uptake.plans import reports
+from uptake.plans import incremental, reports
 from uptake.session import SMALL_TASKS
-from uptake.sources import schemas
+from uptake.sources import raw, schemas
 
 FILES = 24
 
@@ -67,3 +67,21 @@ def test_quality_report_is_counted_before_it_is_returned(spark, data_dir, capsys
     report = reports.event_quality_report(spark, data_dir)
     assert "HashAggregate" not in plan_of(report, capsys)
     assert dict(report.collect())["duplicate_rows"] == FILES * 10 - 50
+
+
+@pytest.fixture()
+def checkpoints(spark, monkeypatch):
+    """The tables that are checkpointed during a test."""
+    kind, seen = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *args: seen.append(df) or checkpoint(df, *args))
+    return seen
+
+
+def test_merged_batches_are_kept_once_before_the_merge(spark, data_dir, scratch, checkpoints):
+    events = raw.read_feature_events(spark, f"{data_dir}/feature_events.parquet")
+    for batch in range(2):
+        incremental.merge_batch(spark, events, batch, f"{scratch}/state")
+    pairs = incremental.current_pairs(spark, f"{scratch}/state")
+    assert pairs.count() == 50 and pairs.agg(F.sum("total_uses")).first()[0] == 2 * FILES * 10
+    assert len(checkpoints) == 2

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from uptake.functions.columns import PAIR
 from uptake.plans.storage import list_data_files, list_folders, read_text, write_text_at_once
-from uptake.session import shared_dir
 
 BUCKETS = 64
 DAYS = "user_id string, feature string, event_date date, daily_uses long"
@@ -65,6 +64,12 @@ def read_before(spark: SparkSession, root: str, version: int, touched: list[int]
     return _read(spark, root, {name: at for name, at in _held(spark, root, version).items() if name in names}, schema)
 
 
+def written_buckets(spark: SparkSession, root: str, version: int) -> list[int]:
+    """The buckets that merge ``version`` wrote, from its index."""
+    return [int(name.removeprefix("bucket=")) for name, folder in _index(spark, root, version).items()
+            if folder.startswith(f"{version}-")]
+
+
 def buckets_of(rows: DataFrame, keys: tuple[str, ...] = PAIR) -> list[int]:
     """The buckets that have rows here, at most ``BUCKETS`` numbers."""
     return [row[0] for row in rows.select(bucket(keys)).distinct().collect()]
@@ -88,12 +93,11 @@ def replace_buckets(rows: DataFrame, root: str, version: int, touched: list[int]
 def merge_days(new_days: DataFrame, root: str, version: int) -> DataFrame:
     """Add day counts to those stored in ``root``; return all days of the buckets they fall into.
 
-    Repeating a finished version adds nothing and returns the same buckets.
+    ``new_days`` is read twice, so it should be checkpointed or stored.  Repeating a finished version adds nothing and returns the same buckets.
     """
     spark = new_days.sparkSession
     if version not in versions(spark, root):
-        shared_dir(spark)
-        new = new_days.select("user_id", "feature", "event_date", "daily_uses").checkpoint()
+        new = new_days.select("user_id", "feature", "event_date", "daily_uses")
         touched = buckets_of(new)
         old = read_before(spark, root, version, touched, DAYS)
         days = old.unionByName(new).groupBy(*PAIR, "event_date").agg(F.sum("daily_uses").alias("daily_uses"))

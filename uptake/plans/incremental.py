@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uptake.config import DEFAULT_RULES, TierRules
 from uptake.functions.columns import PAIR, tier_name, tier_rank
-from uptake.operators.grains import daily_from_grain, pair_stats_from_weeks, weekly_counts
+from uptake.operators.grains import active_days_from_grain, pair_stats_from_weeks, weekly_counts
 from uptake.plans import buckets
 from uptake.session import shared_dir
 from uptake.sources import raw
@@ -40,11 +40,13 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, batch_no: int, state_
     grain = raw.classified_day_grain(raw.classify_events(raw_batch)).checkpoint()
     (raw.rejected_from_grain(grain).write.mode("overwrite")
      .parquet(os.path.join(state_dir, "rejected", f"batch={batch_no}")))
-    days = buckets.merge_days(daily_from_grain(grain), os.path.join(state_dir, "days"), batch_no)
+    stored_days = os.path.join(state_dir, "days")
+    days = buckets.merge_days(active_days_from_grain(grain), stored_days, batch_no)
     stats = pair_stats_from_weeks(weekly_counts(days.repartition("user_id")))
     tier = tier_name(tier_rank("total_uses", "active_weeks", rules)).alias("adoption_tier")
     pairs = stats.select(*PAIR, "total_uses", "active_days", "active_weeks", "first_use_date", "last_use_date", tier)
-    buckets.replace_buckets(pairs, os.path.join(state_dir, "pairs"), batch_no, buckets.buckets_of(days))
+    buckets.replace_buckets(pairs, os.path.join(state_dir, "pairs"), batch_no,
+                            buckets.written_buckets(raw_batch.sparkSession, stored_days, batch_no))
 
 
 def current_pairs(spark: SparkSession, state_dir: str) -> DataFrame:

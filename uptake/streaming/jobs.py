@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from uptake.config import LEVELS
 from uptake.functions.columns import PAIR, event_date, tier_name, tier_rank, week_start
 from uptake.operators import sessions
-from uptake.operators.grains import daily_counts, pair_stats_from_weeks, weekly_counts
+from uptake.operators.grains import active_days, pair_stats_from_weeks, weekly_counts
 from uptake.operators.history import tier_history_from_days, time_to_tier_from_history
 from uptake.plans import buckets
 from uptake.session import shared_dir
@@ -95,10 +95,12 @@ def _run_over_days(spark: SparkSession, source: str, out: str, table: str,
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = buckets.merge_days(daily_counts(batch), os.path.join(out, "days"), batch_id)
+        stored_days = os.path.join(out, "days")
+        days = buckets.merge_days(active_days(batch).checkpoint(), stored_days, batch_id)
         buckets.replace_buckets(derive(days.repartition("user_id")), os.path.join(out, table), batch_id,
-                                buckets.buckets_of(days))
+                                buckets.written_buckets(spark, stored_days, batch_id))
 
+    shared_dir(spark)
     valid = raw.valid_events(raw.classify_events(raw_event_stream(spark, source)))
     run_to_end(_start(valid, os.path.join(out, "_checkpoint"), handle))
 
