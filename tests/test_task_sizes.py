@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from uptake.plans import incremental, reports
+from uptake.plans import incremental, lifecycle, reports
 from uptake.session import SMALL_TASKS
 from uptake.sources import raw, schemas
 
@@ -85,3 +85,9 @@ def test_merged_batches_are_kept_once_before_the_merge(spark, data_dir, scratch,
     pairs = incremental.current_pairs(spark, f"{scratch}/state")
     assert pairs.count() == 50 and pairs.agg(F.sum("total_uses")).first()[0] == 2 * FILES * 10
     assert len(checkpoints) == 2
+
+
+def test_batch_run_builds_its_tables_from_the_staged_grain(spark, data_dir, scratch, checkpoints):
+    rows = dict(lifecycle.lifecycle_batch_run(spark, data_dir, f"{scratch}/out").collect())
+    assert rows["first_use_summary"] == 50 and rows["adoption_funnel"] == 1
+    assert not checkpoints

@@ -4,9 +4,8 @@ One run reads the event export once: its classified day grain (valid
 rows counted per user, feature and day; refused rows counted per distinct
 raw row and reason) is written to a staging table, about the size of the
 day grain rather than of the export.  The quarantine is expanded from it
-row for row, and the day grain is checkpointed (reliably, in the session's
-checkpoint folder) with its user partitioning; the six result tables are
-built from it.  Each table is replaced whole, and a manifest
+row for row.  The six result tables are built from it too, each with a
+single shuffle of the day rows by user.  Each table is replaced whole, and a manifest
 records finished tables under a run key, so a restarted run skips finished
 tables and rewrites the rest: no table holds rows twice or rows of an older
 run.
@@ -23,7 +22,6 @@ from uptake.operators import funnel, series, tiers
 from uptake.operators.grains import daily_from_grain, weekly_counts
 from uptake.plans.storage import file_states, is_committed, record, recorded
 from uptake.plans.tables import Inputs, output_folder, write_table
-from uptake.session import shared_dir
 from uptake.sources import raw
 
 # The tables one run writes, in order.
@@ -42,7 +40,6 @@ def input_run_key(spark: SparkSession, paths: list[str]) -> str:
 def lifecycle_batch_run(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                         run_key: str | None = None) -> DataFrame:
     """Write every adoption table for the exports in ``data_dir``; return ``table_name, rows``."""
-    shared_dir(spark)  # the checkpoint folder must be set before checkpointing
     inputs = Inputs(spark, data_dir)
     out = output_folder(spark, "lifecycle", output_dir)
     key = run_key or input_run_key(spark, [inputs.path("feature_events"), inputs.path("app_users")])
@@ -55,18 +52,11 @@ def lifecycle_batch_run(spark: SparkSession, data_dir: str, output_dir: str | No
     grain = spark.read.parquet(staging)
     users = inputs.users()
 
-    daily = None
-
-    def day_grain():
-        nonlocal daily
-        if daily is None:
-            daily = daily_from_grain(grain).checkpoint()
-        return daily
+    d = daily_from_grain(grain)
 
     def build(name: str) -> DataFrame:
         if name == "rejected_events":
             return raw.rejected_from_grain(grain)
-        d = day_grain()
         if name == "first_use_summary":
             return series.first_use_summary_from_days(d)
         if name == "weekly_usage":
