@@ -1,6 +1,9 @@
 """Large tables take more tasks, not larger ones."""
 
+import json
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +57,57 @@ def test_repaired_events_are_loaded_in_small_tasks(spark, data_dir, scratch):
     assert len(data_files(f"{scratch}/out/feature_events_by_status/status=valid")) >= FILES / 4
 
 
+LOGGED_RUN = """
+import sys
+from pyspark.sql import SparkSession
+from uptake.plans import reports
+
+job, *folders = sys.argv[1:]
+for folder in folders:
+    spark = SparkSession.builder.master("local[1]").config(map={
+        "spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "4", "spark.buffer.pageSize": "1m",
+        "spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{folder}/log",
+        "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false"}).getOrCreate()
+    getattr(reports, job)(spark, folder, f"{folder}/out")
+    spark.stop()
+"""
+
+
+def most_memory_of_a_task(log):
+    """Bytes that sorts, joins and aggregates held at most in one task of a session."""
+    (name,) = (name for name in os.listdir(log) if not name.startswith("."))
+    with open(f"{log}/{name}") as lines:
+        ended = [event for event in map(json.loads, lines) if event["Event"] == "SparkListenerTaskEnd"]
+    return max(event["Task Metrics"]["Peak Execution Memory"] for event in ended)
+
+
+@pytest.fixture()
+def memory_by_rows(spark, data_dir, scratch):
+    """Runs a job over two exports of one file each, and returns the most memory of a task for 1,000 and 100,000 rows."""
+    folders = [f"{scratch}/{rows}_rows" for rows in (1_000, 100_000)]
+    for folder, rows in zip(folders, (1_000, 100_000), strict=True):
+        time = F.when(F.col("id") % 10 == 0, "no time").otherwise("2025-01-06 10:00:00")
+        (spark.range(0, rows, numPartitions=1)
+         .select(F.format_string("user_%06d", "id").alias("user_id"), F.lit("serach").alias("feature"),
+                 F.lit("engagement").alias("event_type"), time.alias("event_time"))
+         .write.parquet(f"{folder}/feature_events.parquet"))
+        spark.read.parquet(f"{data_dir}/feature_catalog.parquet").write.parquet(f"{folder}/feature_catalog.parquet")
+        os.mkdir(f"{folder}/log")
+
+    def run(job):
+        subprocess.run([sys.executable, "-c", LOGGED_RUN, job, *folders], check=True,
+                       cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+        for folder, rows in zip(folders, (1_000, 100_000), strict=True):
+            assert spark.read.parquet(f"{folder}/out/rejected_events").count() == rows / 10
+        return [most_memory_of_a_task(f"{folder}/log") for folder in folders]
+
+    return run
+
+
+def test_loading_events_takes_no_memory_for_each_row(memory_by_rows):
+    assert memory_by_rows("load_feature_events") == [0, 0]
+
+
 def test_tier_outlook_deals_users_to_a_fixed_number_of_tasks(spark, data_dir, capsys):
     assert "REPARTITION_BY_NUM" in plan_of(reports.tier_outlook(spark, data_dir), capsys)
 
