@@ -108,6 +108,11 @@ def test_loading_events_takes_no_memory_for_each_row(memory_by_rows):
     assert memory_by_rows("load_feature_events") == [0, 0]
 
 
+def test_repairing_events_takes_no_memory_for_each_row(memory_by_rows):
+    few, many = memory_by_rows("repaired_feature_log")
+    assert many == few
+
+
 def test_tier_outlook_deals_users_to_a_fixed_number_of_tasks(spark, data_dir, capsys):
     assert "REPARTITION_BY_NUM" in plan_of(reports.tier_outlook(spark, data_dir), capsys)
 
