@@ -62,12 +62,13 @@ import sys
 from pyspark.sql import SparkSession
 from uptake.plans import reports
 
-job, *folders = sys.argv[1:]
+job, broadcast, *folders = sys.argv[1:]
 for folder in folders:
     spark = SparkSession.builder.master("local[1]").config(map={
         "spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "4", "spark.buffer.pageSize": "1m",
         "spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{folder}/log",
-        "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false"}).getOrCreate()
+        "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast}).getOrCreate()
     getattr(reports, job)(spark, folder, f"{folder}/out")
     spark.stop()
 """
@@ -94,8 +95,8 @@ def memory_by_rows(spark, data_dir, scratch):
         spark.read.parquet(f"{data_dir}/feature_catalog.parquet").write.parquet(f"{folder}/feature_catalog.parquet")
         os.mkdir(f"{folder}/log")
 
-    def run(job):
-        subprocess.run([sys.executable, "-c", LOGGED_RUN, job, *folders], check=True,
+    def run(job, broadcast="10m"):
+        subprocess.run([sys.executable, "-c", LOGGED_RUN, job, broadcast, *folders], check=True,
                        cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
         for folder, rows in zip(folders, (1_000, 100_000), strict=True):
             assert spark.read.parquet(f"{folder}/out/rejected_events").count() == rows / 10
@@ -113,6 +114,11 @@ def test_repairing_events_takes_no_memory_for_each_row(memory_by_rows):
     assert many == few
 
 
+def test_repairs_too_large_to_broadcast_take_no_memory_for_each_event(memory_by_rows):
+    few, many = memory_by_rows("repaired_feature_log", broadcast="-1")
+    assert many == few
+
+
 def test_tier_outlook_deals_users_to_a_fixed_number_of_tasks(spark, data_dir, capsys):
     assert "REPARTITION_BY_NUM" in plan_of(reports.tier_outlook(spark, data_dir), capsys)
 
